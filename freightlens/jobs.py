@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlens.plans import clients as cl
+from freightlens.plans import intercompany as ic
 from freightlens.plans import orders as o
+from freightlens.plans import receivables as r
+from freightlens.plans import sales as s
 from freightlens.plans import views as v
 from freightlens.sources.tables import read_table, read_tables
 
@@ -163,3 +167,145 @@ def materialize_order_views(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_freight_orders(spark: SparkSession, base: str) -> DataFrame:
     return v.ingest_freight_orders(spark, *_t(spark, base, "freight_orders"))
+
+
+# Receivables ------------------------------------------------------------------------------------
+
+def link_payments(spark: SparkSession, base: str) -> DataFrame:
+    return r.link_payments(*_t(spark, base, "ledger_entries")).select(
+        "invoice_record_id", "payment_record_id", "invoice", "payment_voucher")
+
+
+def invoice_payments(spark: SparkSession, base: str) -> DataFrame:
+    return r.invoice_payments(*_t(spark, base, "ledger_entries"))
+
+
+def aging_buckets(spark: SparkSession, base: str) -> DataFrame:
+    return r.aging_buckets(*_t(spark, base, "ledger_entries"))
+
+
+def settlement_status(spark: SparkSession, base: str) -> DataFrame:
+    return r.settlement_status(*_t(spark, base, "ledger_entries"))
+
+
+def net_credit_notes(spark: SparkSession, base: str) -> DataFrame:
+    return r.net_credit_notes(*_t(spark, base, "ledger_entries"))
+
+
+def fx_revaluation(spark: SparkSession, base: str) -> DataFrame:
+    return r.fx_revaluation(*_t(spark, base, "ledger_entries"))
+
+
+def invoice_shipments(spark: SparkSession, base: str) -> DataFrame:
+    return r.invoice_shipments(*_t(spark, base, "shipments"))
+
+
+def normalize_invoice_no(spark: SparkSession, base: str) -> DataFrame:
+    return r.normalize_invoice_numbers(*_t(spark, base, "ledger_entries"))
+
+
+def advance_only_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return r.advance_only_accounts(*_t(spark, base, "ledger_entries"))
+
+
+def journal_balances(spark: SparkSession, base: str) -> DataFrame:
+    return r.journal_balances(*_t(spark, base, "ledger_entries"))
+
+
+def unbooked_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return r.unbooked_receipts(*_t(spark, base, "ledger_entries"))
+
+
+def receivables_view(spark: SparkSession, base: str) -> DataFrame:
+    return r.receivables_view(*_t(spark, base, "ledger_entries", "invoices", "shipments"))
+
+
+def guarded_invoice_dates(spark: SparkSession, base: str) -> DataFrame:
+    return r.guarded_invoice_dates(*_t(spark, base, "invoices"))
+
+
+# Intercompany -----------------------------------------------------------------------------------
+
+def ic_vendor_side(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_vendor_side(*_t(spark, base, "ledger_entries"))
+
+
+def ic_client_side(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_client_side(*_t(spark, base, "ledger_entries"))
+
+
+def ic_adjustments(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_adjustments(*_t(spark, base, "ledger_entries"))
+
+
+def ic_document_links(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_document_links(*_t(spark, base, "ledger_entries", "invoices"))
+
+
+def ic_accruals(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_accruals(*_t(spark, base, "journal"))
+
+
+def ic_loans(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_loans(*_t(spark, base, "journal"))
+
+
+def ic_payments(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_payments(*_t(spark, base, "journal"))
+
+
+# Sales ------------------------------------------------------------------------------------------
+
+def sales_roster(spark: SparkSession, base: str) -> DataFrame:
+    return s.sales_roster(*_t(spark, base, "journal"))
+
+
+def gl_to_usd(spark: SparkSession, base: str) -> DataFrame:
+    return s.gl_to_usd(*_t(spark, base, "journal", "fx_rates"))
+
+
+def manager_at_posting(spark: SparkSession, base: str) -> DataFrame:
+    return s.manager_at_posting(*_t(spark, base, "journal", "shipments", "manager_changes"))
+
+
+def client_dormancy(spark: SparkSession, base: str) -> DataFrame:
+    return s.client_dormancy(*_t(spark, base, "shipments")).drop("operational_date")
+
+
+def client_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    return s.client_lifecycle(*_t(spark, base, "shipments")).select("shipment_id", "age", "lifecycle")
+
+
+def gp_contribution(spark: SparkSession, base: str) -> DataFrame:
+    return s.gp_contribution(*_t(spark, base, "journal", "shipments", "manager_changes", "fx_rates"))
+
+
+def gp_by_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    journal, shipments, changes, fx = _t(spark, base, "journal", "shipments", "manager_changes", "fx_rates")
+    return s.gp_by_lifecycle(s.gp_contribution(journal, shipments, changes, fx), shipments)
+
+
+def commission_shipments(spark: SparkSession, base: str) -> DataFrame:
+    return s.commission_shipments(*_t(spark, base, "shipments"))
+
+
+def settlement_lines(spark: SparkSession, base: str) -> DataFrame:
+    return s.settlement_lines(*_t(spark, base, "ledger_entries"))
+
+
+def commission_invoices(spark: SparkSession, base: str) -> DataFrame:
+    return s.commission_invoices(*_t(spark, base, "invoices", "ledger_entries"), slim=True)
+
+
+def gp_per_shipment(spark: SparkSession, base: str) -> DataFrame:
+    return s.gp_per_shipment(*_t(spark, base, "journal", "shipments", "fx_rates"))
+
+
+# Clients ----------------------------------------------------------------------------------------
+
+def client_shipments(spark: SparkSession, base: str) -> DataFrame:
+    return cl.client_shipments(*_t(spark, base, "shipments"))
+
+
+def volume_measure(spark: SparkSession, base: str) -> DataFrame:
+    return cl.volume_measure(*_t(spark, base, "shipments"))
