@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlens import config
+
+from freightlens.plans import access as ac
 from freightlens.plans import clients as cl
 from freightlens.plans import intercompany as ic
 from freightlens.plans import orders as o
 from freightlens.plans import receivables as r
+from freightlens.plans import measures as m
 from freightlens.plans import sales as s
+from freightlens.plans import tracking as tr
 from freightlens.plans import views as v
 from freightlens.sources.tables import read_table, read_tables
 
@@ -309,3 +314,115 @@ def client_shipments(spark: SparkSession, base: str) -> DataFrame:
 
 def volume_measure(spark: SparkSession, base: str) -> DataFrame:
     return cl.volume_measure(*_t(spark, base, "shipments"))
+
+
+# Tracking ---------------------------------------------------------------------------------------
+
+def tracker_scope(spark: SparkSession, base: str) -> DataFrame:
+    return tr.tracker_scope(*_t(spark, base, "tracker"))
+
+
+def cargo_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return tr.cargo_metrics(*_t(spark, base, "tracker"))
+
+
+def shipment_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return tr.shipment_rollup(*_t(spark, base, "tracker"))
+
+
+def canonical_carrier(spark: SparkSession, base: str) -> DataFrame:
+    return tr.canonical_carrier(*_t(spark, base, "tracker"))
+
+
+def feed_errors(spark: SparkSession, base: str) -> DataFrame:
+    return tr.feed_errors(*_t(spark, base, "tracker"))
+
+
+def last_date_change(spark: SparkSession, base: str) -> DataFrame:
+    return tr.last_date_change(*_t(spark, base, "tracker", "date_changes"))
+
+
+def change_recency(spark: SparkSession, base: str) -> DataFrame:
+    return tr.change_recency(*_t(spark, base, "tracker", "date_changes"))
+
+
+def shipment_links(spark: SparkSession, base: str) -> DataFrame:
+    return tr.shipment_links(*_t(spark, base, "tracker"))
+
+
+def tracker_quality(spark: SparkSession, base: str) -> DataFrame:
+    return tr.tracker_quality(*_t(spark, base, "tracker"))
+
+
+def travel_time(spark: SparkSession, base: str) -> DataFrame:
+    return tr.travel_time(*_t(spark, base, "tracker"))
+
+
+def container_view(spark: SparkSession, base: str) -> DataFrame:
+    return tr.container_view(*_t(spark, base, "tracker"))
+
+
+def sku_view(spark: SparkSession, base: str) -> DataFrame:
+    return tr.sku_view(*_t(spark, base, "tracker"))
+
+
+def tracker_view(spark: SparkSession, base: str) -> DataFrame:
+    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile="client")
+
+
+def tracker_view_app(spark: SparkSession, base: str) -> DataFrame:
+    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile="app")
+
+
+def tracker_view_demo(spark: SparkSession, base: str) -> DataFrame:
+    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile="demo")
+
+
+def packing_list_uploads(spark: SparkSession, base: str) -> DataFrame:
+    return tr.packing_list_uploads(*_t(spark, base, "tracker"))
+
+
+# Measures ---------------------------------------------------------------------------------------
+
+DEFAULT_TOKEN = "|42|1007|"
+
+
+def tenant_filter(spark: SparkSession, base: str) -> DataFrame:
+    return m.tenant_filter(*_t(spark, base, "tracker"), DEFAULT_TOKEN).select("shipment_id", "client_id",
+                                                                               "container_no")
+
+
+def client_shipment_count(spark: SparkSession, base: str) -> DataFrame:
+    return m.client_shipment_count(*_t(spark, base, "tracker"), DEFAULT_TOKEN)
+
+
+def date_role(spark: SparkSession, base: str) -> DataFrame:
+    return m.date_role(*_t(spark, base, "tracker"), role="auto", date_choice="eta").select(
+        "shipment_id", "container_no", "chosen_date")
+
+
+def container_counts(spark: SparkSession, base: str) -> DataFrame:
+    return m.container_counts(*_t(spark, base, "tracker"))
+
+
+def cargo_totals(spark: SparkSession, base: str) -> DataFrame:
+    return m.cargo_totals(*_t(spark, base, "tracker"))
+
+
+def list_measures(spark: SparkSession, base: str) -> DataFrame:
+    return m.list_measures(*_t(spark, base, "tracker"))
+
+
+def scoped_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    return m.scoped_subtotals(*_t(spark, base, "tracker"))
+
+
+def select_fields(spark: SparkSession, base: str) -> DataFrame:
+    labels = ["Office", "Client ID", "Service", "Shipments", "Containers", "Weight", "Volume", "Packages"]
+    return m.select_fields(*_t(spark, base, "tracker"), labels)
+
+
+# Access -----------------------------------------------------------------------------------------
+
+def ic_entitlements(spark: SparkSession, base: str) -> DataFrame:
+    return ac.ic_entitlements(spark, *_t(spark, base, "ledger_entries"), config.IC_GRANTS)
