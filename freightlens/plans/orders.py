@@ -158,12 +158,14 @@ def company_office(company_id: Column, offices=config.COMPANY_OFFICES, base: int
     return F.get(arr, F.pmod(company_id - F.lit(base), F.lit(len(offices))).cast("int"))
 
 
-def select_payload(lines: DataFrame, links: DataFrame, fos: DataFrame, companies: DataFrame | None = None) -> DataFrame:
+def select_payload(lines: DataFrame, links: DataFrame, fos: DataFrame, companies: DataFrame | None = None,
+                   carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Pick the shipment document of the ordering company's office for each (line, order) pair.
 
     Local (the order's office) wins over remote; with neither, both are null.
     ``companies`` may map company_id to office; by default the office comes
-    from the company id.
+    from the company id. ``carry`` names further freight-order columns to keep,
+    so callers need not join the orders a second time.
     """
     if companies is None:
         line_office = lines.select("line_id", company_office(F.col("company_id")).alias("company_office"))
@@ -171,14 +173,17 @@ def select_payload(lines: DataFrame, links: DataFrame, fos: DataFrame, companies
         line_office = lines.select("line_id", "company_id").join(
             companies.select("company_id", F.col("office").alias("company_office")), "company_id", "left"
         ).drop("company_id")
-    pairs = link_pairs(links).join(fos.select("fo_id", "office", "remote_office", "payload", "remote_payload"),
-                                   "fo_id", "inner").join(line_office, "line_id", "left")
+    fo_cols = ["fo_id", "office", "remote_office", "payload", "remote_payload"]
+    fo_cols += [c for c in carry if c not in fo_cols]
+    pairs = link_pairs(links).join(fos.select(*fo_cols), "fo_id", "inner").join(line_office, "line_id", "left")
     local = F.col("company_office") == F.col("office")
     remote = F.col("company_office") == F.col("remote_office")
+    kept = [c for c in carry if c not in ("fo_id", "line_id")]
     return pairs.select(
         "line_id", "fo_id",
         F.when(local, "local").when(remote, "remote").alias("source"),
         F.when(local, F.col("payload")).when(remote, F.col("remote_payload")).alias("payload"),
+        *kept,
     )
 
 
@@ -621,10 +626,15 @@ BUCKETS = ("acknowledgment_exception", "booking_exception", "transit_exception",
            "delivery_exception")
 
 
+def bucket_array() -> Column:
+    """The five bucket colours of a pair, with a missing colour as '' so membership tests are never null."""
+    return F.array(*[F.coalesce(F.col(b), F.lit("")) for b in BUCKETS])
+
+
 def rollup_flags(pairs: DataFrame) -> DataFrame:
     """Per line: whether any bucket is red or green, and whether each bucket is dark green somewhere."""
     def any_of(colour: str) -> Column:
-        return F.bool_or(F.array_contains(F.array(*[F.col(b) for b in BUCKETS]), colour))
+        return F.bool_or(F.array_contains(bucket_array(), colour))
 
     return pairs.groupBy("line_id").agg(
         any_of("red").alias("_any_red"), any_of("green").alias("_any_green"),
