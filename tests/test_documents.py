@@ -23,10 +23,15 @@ def test_named_milestones_fallbacks(spark):
                                                                        {"name": "POD Date", "value": "2025-03-10"},
                                                                        {"name": "D/O Date", "value": "09/03/2025"}])},
         {"fo_id": 4, "payload": None},
+        # custom dates hold the actual date, so crd takes it over the estimate
+        {"fo_id": 5, "payload": doc(custom_dates=[{"name": CRD_E, "value": "2025-04-01"},
+                                                  {"name": CRD_A, "value": "2025-04-04"}])},
     ])
     r = by_id(o.named_milestones(fos))
     assert r[1]["crd_actual"] == d("2025-01-05") and r[1]["crd_estimated"] == d("2025-01-03")
-    assert r[1]["crd"] == d("2025-01-05")
+    # crd searches custom dates first; they lack the actual date, so the estimate stands in
+    assert r[1]["crd"] == d("2025-01-03")
+    assert r[5]["crd"] == d("2025-04-04") and r[5]["crd_actual"] == d("2025-04-04")
     assert r[2]["crd_actual"] is None and r[2]["crd"] == d("2025-02-01")
     assert r[3]["pod_date"] == d("2025-03-09") and r[3]["do_date"] is None
     assert all(v is None for k, v in r[4].asDict().items() if k != "fo_id")
