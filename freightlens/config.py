@@ -58,3 +58,12 @@ COST_ACCOUNTS = (500000, 599999)
 
 # Intercompany report grants: (email, entity); entity ALL means every pair.
 IC_GRANTS = (("global@example.com", "ALL"), ("local@example.com", "GAE1"))
+
+# Fixed hub that names land shipments' ports, countries and regions.
+LAND_HUB = "Jebel Ali"
+
+# Base (office) currency of customs values; rates to it and to USD are in the rate table.
+BASE_CURRENCY = "AED"
+
+# Largest dimension, in rows, that a job broadcasts to every task.
+BROADCAST_MAX_ROWS = 1_000_000

@@ -100,3 +100,17 @@ def semi(l: DataFrame, r: DataFrame, on) -> DataFrame:
 
 def anti(l: DataFrame, r: DataFrame, on) -> DataFrame:
     return l.join(r, on, "left_anti")
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The dimension is checkpointed first (into the cluster's checkpoint
+    folder) when one is configured, so counting it and then joining it
+    computes it once, and a lost executor re-reads it instead of recomputing
+    its lineage. The bound keeps a table that grew with the data from being
+    shipped whole to every task.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
+    return F.broadcast(df) if df.count() <= max_rows else df

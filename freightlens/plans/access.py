@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens import config
+from freightlens.operators.relational import broadcast_if_bounded
 
 
-def geo_entitlements(roles: DataFrame, offices: DataFrame, extra: DataFrame | None = None) -> DataFrame:
+def geo_entitlements(roles: DataFrame, offices: DataFrame, extra: DataFrame | None = None,
+                     max_offices: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Offices each user may see.
 
     ``roles``: (email, level, regions array<string>, offices array<string>).
     Level 0 sees every office, level 1 the offices of its regions, level 2
     its listed offices. ``offices``: (office, region), the office dimension,
-    bounded by the company's footprint and broadcast. ``extra``: manual
-    (email, office) grants.
+    bounded by the company's footprint and broadcast when it has at most
+    ``max_offices`` rows. ``extra``: manual (email, office) grants. A global
+    user is entitled to every office, so that block is the product of the
+    global users and the office dimension, which is the result itself.
     """
-    dim = F.broadcast(offices.select("office", "region").distinct())
+    dim = broadcast_if_bounded(offices.select("office", "region").distinct(), max_offices)
     everyone = roles.filter(F.col("level") == 0).select("email").distinct().crossJoin(dim.select("office"))
     regional = (roles.filter(F.col("level") == 1).select("email", F.explode("regions").alias("region"))
                 .join(dim, "region").select("email", "office"))
@@ -43,18 +47,20 @@ def ic_entities(ledger: DataFrame) -> DataFrame:
 
 
 def ic_entitlements(spark: SparkSession, ledger: DataFrame,
-                    grants: Sequence[tuple[str, str]] | DataFrame = config.IC_GRANTS) -> DataFrame:
+                    grants: Sequence[tuple[str, str]] | DataFrame = config.IC_GRANTS,
+                    max_entities: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
     """Ordered entity pairs each user may see in the intercompany report.
 
     The entity set is the group's legal entities (tens of codes, not a data
-    volume), so it is broadcast. Global users (entity 'ALL') get every ordered
+    volume), so it is broadcast when it has at most ``max_entities`` rows.
+    The result is a set of ordered pairs by definition. Global users (entity 'ALL') get every ordered
     pair; a local user gets the pairs with its entity on either side, built as
     two equi-joins rather than a filtered product.
     """
     if not isinstance(grants, DataFrame):
         grants = spark.createDataFrame(list(grants), "email string, entity string")
     grants = grants.distinct()
-    ent = F.broadcast(ic_entities(ledger))
+    ent = broadcast_if_bounded(ic_entities(ledger), max_entities)
     a = ent.select(F.col("entity").alias("entity_a"))
     b = ent.select(F.col("entity").alias("entity_b"))
     everyone = grants.filter(F.col("entity") == "ALL").select("email").crossJoin(a).crossJoin(b)

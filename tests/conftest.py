@@ -17,8 +17,8 @@ def spark():
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "8g",
     })
-    # spark.checkpoint.dir is fixed at start-up; use the cluster\'s folder, else a local one for this run
-
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or os.path.join(scratch, "checkpoints"))
+    # spark.checkpoint.dir is fixed at start-up; use the cluster's folder, else a local one for this run
+    folder = session.conf.get("spark.checkpoint.dir", None) or os.path.join(scratch, "checkpoints")
+    session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
