@@ -187,14 +187,16 @@ def daily_rates(fx: DataFrame, to_currency: str) -> DataFrame:
     """Rate to ``to_currency`` per currency and calendar day, carrying the last known rate forward.
 
     Rates are missing on some days, so each day takes the latest rate on or
-    before it. The rate table is a fixed daily series (currencies x days),
+    before it, up to the last day of the table. The rate table is a fixed daily series (currencies x days),
     so the gap filling runs on a bounded input: the days of one currency
     form one window partition.
     """
     known = (fx.filter(F.col("to_currency") == to_currency)
              .groupBy(F.col("from_currency").alias("currency"), "rate_date").agg(F.max("value").alias("rate")))
-    spans = known.groupBy("currency").agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"))
-    days = spans.select("currency", F.explode(F.sequence("lo", "hi")).alias("rate_date"))
+    # Each currency's series runs from its first rate to the last day the table covers for any currency.
+    last_day = fx.select(F.max("rate_date")).scalar()
+    spans = known.groupBy("currency").agg(F.min("rate_date").alias("lo"))
+    days = spans.select("currency", F.explode(F.sequence(F.col("lo"), last_day)).alias("rate_date"))
     w = Window.partitionBy("currency").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, 0)
     filled = days.join(known, ["currency", "rate_date"], "left").withColumn(
         "rate", F.last("rate", ignorenulls=True).over(w))
