@@ -192,39 +192,84 @@ def with_document(df: DataFrame, payload: str = "payload") -> DataFrame:
     return df.withColumn("doc", parse(F.col(payload), SHIPMENT_DOC))
 
 
-def document_dates(doc: Column) -> dict[str, Column]:
-    """Every date family read from a parsed shipment document."""
-    d = {k: text_date(doc[k]) for k in ("ptd", "etd", "etd_feed", "pta", "eta", "eta_feed", "pickup_date",
-                                         "loading_date", "arrival_date", "delivery_date")}
-    crd_estimated = milestone(doc, "Cargo Ready Date Estimated", custom_first=True)
-    out = {
-        "pta": d["pta"], "ptd": d["ptd"], "eta": d["eta"], "etd": d["etd"],
-        "eta_feed": d["eta_feed"], "etd_feed": d["etd_feed"],
-        "committed_eta": F.coalesce(d["pta"], d["eta"]),
-        "best_eta": F.coalesce(d["eta_feed"], d["eta"], d["pta"]),
-        "eta_source": F.when((doc["eta_preference"] == "eta_tracking") & d["eta"].isNotNull(), "Tracking")
-        .when((doc["eta_preference"] == "eta_standard") & d["eta"].isNotNull(), "Manual"),
-        "committed_etd": F.coalesce(d["ptd"], d["etd"]),
-        "best_etd": F.coalesce(d["etd_feed"], d["etd"], d["ptd"]),
-        "etd_source": F.when((doc["etd_preference"] == "etd_tracking") & d["etd"].isNotNull(), "Tracking")
-        .when((doc["etd_preference"] == "etd_standard") & d["etd"].isNotNull(), "Manual"),
-        "pickup": d["pickup_date"],
-        "departure": d["loading_date"],
-        "arrival": d["arrival_date"],
-        "delivery": d["delivery_date"],
-        "crd_actual": milestone(doc, "Cargo Ready Date Actual"),
-        "crd_estimated": crd_estimated,
-        "crd": F.coalesce(milestone(doc, "Cargo Ready Date Actual", custom_first=True), crd_estimated),
-        # Cargo-ready date of the lead-time segments: templates first for both names.
-        "crd_t": F.coalesce(milestone(doc, "Cargo Ready Date Actual"), milestone(doc, "Cargo Ready Date Estimated")),
+CRD_ACTUAL = "Cargo Ready Date Actual"
+CRD_ESTIMATED = "Cargo Ready Date Estimated"
+
+# Leaf columns used only to build others; dropped once the layers are built.
+_HELPERS = ("_crd_actual_custom", "_crd_estimated_templates", "_equipment", "_eta_preference", "_etd_preference")
+
+
+def document_leaves(doc: Column) -> dict[str, Column]:
+    """Every direct read of a parsed shipment document: dates, named milestones and arrays.
+
+    These form the first layer, so each read is evaluated once per row even
+    when several rules use it.
+    """
+    date = {k: text_date(doc[k]) for k in ("ptd", "etd", "etd_feed", "pta", "eta", "eta_feed")}
+    package_types = F.array_distinct(F.transform(doc["cargo"], lambda c: c["package_type"]))
+    return {
+        **date,
+        "pickup": text_date(doc["pickup_date"]),
+        "departure": text_date(doc["loading_date"]),
+        "arrival": text_date(doc["arrival_date"]),
+        "delivery": text_date(doc["delivery_date"]),
+        "_eta_preference": doc["eta_preference"],
+        "_etd_preference": doc["etd_preference"],
+        "crd_actual": milestone(doc, CRD_ACTUAL),
+        "_crd_actual_custom": milestone(doc, CRD_ACTUAL, custom_first=True),
+        "crd_estimated": milestone(doc, CRD_ESTIMATED, custom_first=True),
+        "_crd_estimated_templates": milestone(doc, CRD_ESTIMATED),
         "cleared_origin": milestone(doc, "Goods Cleared at Origin Customs"),
         "cleared_destination": milestone(doc, "Goods Cleared at Destination Customs"),
         "pod_date": milestone(doc, "POD Date"),
         "do_date": milestone(doc, "D/O Date"),
         "do_expiry": milestone(doc, "D/O Expiry Date"),
+        **actual_dates(doc),
+        "_equipment": text_array(doc["equipment"]),
+        "container_list": join_in_order(F.transform(doc["equipment_details"], lambda e: e["equipment_no"]), " | "),
+        "package_types": sorted_join(package_types, ", "),
+    }
+
+
+def document_rules() -> dict[str, Column]:
+    """Second layer: date families, combined cargo-ready dates and container counts, over the leaves."""
+    c = F.col
+    return {
+        "committed_eta": F.coalesce(c("pta"), c("eta")),
+        "best_eta": F.coalesce(c("eta_feed"), c("eta"), c("pta")),
+        "eta_source": F.when((c("_eta_preference") == "eta_tracking") & c("eta").isNotNull(), "Tracking")
+        .when((c("_eta_preference") == "eta_standard") & c("eta").isNotNull(), "Manual"),
+        "committed_etd": F.coalesce(c("ptd"), c("etd")),
+        "best_etd": F.coalesce(c("etd_feed"), c("etd"), c("ptd")),
+        "etd_source": F.when((c("_etd_preference") == "etd_tracking") & c("etd").isNotNull(), "Tracking")
+        .when((c("_etd_preference") == "etd_standard") & c("etd").isNotNull(), "Manual"),
+        "crd": F.coalesce(c("_crd_actual_custom"), c("crd_estimated")),
+        # Cargo-ready date of the lead-time segments: templates first for both names.
+        "crd_t": F.coalesce(c("crd_actual"), c("_crd_estimated_templates")),
+        "n20": container_count(c("_equipment"), " x 20 ft"),
+        "n40": container_count(c("_equipment"), " x 40 ft"),
+        "equipment_label": join_in_order(c("_equipment"), " + "),
     }
-    out.update(actual_dates(doc))
-    return out
+
+
+def document_totals() -> dict[str, Column]:
+    """Third layer: container total and TEU from the counts (each defaults to 0)."""
+    n20, n40 = F.coalesce(F.col("n20"), F.lit(0)), F.coalesce(F.col("n40"), F.lit(0))
+    return {"containers": (n20 + n40).cast("int"), "teu": (n20 + F.lit(2) * n40).cast("int")}
+
+
+def with_document_facts(df: DataFrame) -> DataFrame:
+    """Add every date family, milestone and equipment column read from the parsed ``doc``.
+
+    Built as three projections: a rule that reads a costly value (a parsed
+    array, a milestone search) refers to it by column, and Catalyst keeps a
+    costly value that is used more than once in its own projection, so the
+    document is searched once per row and value.
+    """
+    layers = (document_leaves(F.col("doc")), document_rules(), document_totals())
+    for layer in layers:
+        df = df.select(*[c for c in df.columns if c not in layer], *[v.alias(k) for k, v in layer.items()])
+    return df.drop(*_HELPERS)
 
 
 def actual_dates(doc: Column) -> dict[str, Column]:
@@ -248,28 +293,13 @@ def actual_dates(doc: Column) -> dict[str, Column]:
     }
 
 
-def equipment_columns(doc: Column) -> dict[str, Column]:
-    """Container counts, TEU and the container, equipment and package-type lists of a document."""
-    equipment = text_array(doc["equipment"])
-
-    def count_of(marker: str) -> Column:
-        items = F.filter(equipment, lambda x: F.contains(x, F.lit(marker)))
-        total = F.aggregate(items, F.lit(None).cast("int"),
-                            lambda acc, x: F.when(leading_int(x).isNull(), acc)
-                            .otherwise(F.coalesce(acc, F.lit(0)) + leading_int(x)))
-        return F.when(F.size(items) > 0, total)
-
-    n20, n40 = count_of(" x 20 ft"), count_of(" x 40 ft")
-    package_types = F.array_distinct(F.transform(doc["cargo"], lambda c: c["package_type"]))
-    return {
-        "n20": n20,
-        "n40": n40,
-        "containers": (F.coalesce(n20, F.lit(0)) + F.coalesce(n40, F.lit(0))).cast("int"),
-        "teu": (F.coalesce(n20, F.lit(0)) + F.lit(2) * F.coalesce(n40, F.lit(0))).cast("int"),
-        "container_list": join_in_order(F.transform(doc["equipment_details"], lambda e: e["equipment_no"]), " | "),
-        "equipment_label": join_in_order(equipment, " + "),
-        "package_types": sorted_join(package_types, ", "),
-    }
+def container_count(equipment: Column, marker: str) -> Column:
+    """Sum of the leading counts of equipment items containing ``marker``; null when none does."""
+    items = F.filter(equipment, lambda x: F.contains(x, F.lit(marker)))
+    counts = F.transform(items, leading_int)
+    total = F.aggregate(counts, F.lit(None).cast("int"),
+                        lambda acc, n: F.when(n.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0)) + n))
+    return F.when(F.size(items) > 0, total)
 
 
 def attribute_columns(doc: Column) -> dict[str, Column]:
@@ -406,14 +436,10 @@ def freight_order_facts(fos: DataFrame, as_of=config.AS_OF, payload: str = "payl
     This is the shared enrichment behind the per-order jobs and both views:
     the document is parsed once and every later column is a projection.
     """
-    parsed = with_document(fos, payload)
+    parsed = with_document_facts(with_document(fos, payload))
     doc = F.col("doc")
-    cols: dict[str, Column] = {}
-    cols.update(document_dates(doc))
-    cols.update(equipment_columns(doc))
-    cols["op_status"] = doc["operational_status"]
-    cols["doc_shipment_id"] = doc["id"].try_cast("bigint")
-    cols["doc_serial_no"] = doc["serial_no"]
+    cols = {"op_status": doc["operational_status"], "doc_shipment_id": doc["id"].try_cast("bigint"),
+            "doc_serial_no": doc["serial_no"]}
     attrs = attribute_columns(doc)
     base = parsed.select(*[c for c in parsed.columns if c not in attrs and c not in cols],
                          *[v.alias(k) for k, v in cols.items()],
@@ -435,11 +461,9 @@ def freight_order_facts(fos: DataFrame, as_of=config.AS_OF, payload: str = "payl
 
 
 def named_milestones(fos: DataFrame) -> DataFrame:
-    doc = F.col("doc")
-    d = document_dates(doc)
     keep = ["crd_actual", "crd_estimated", "crd", "cleared_origin", "cleared_destination", "pod_date", "do_date",
             "do_expiry"]
-    return with_document(fos.select("fo_id", "payload")).select("fo_id", *[d[k].alias(k) for k in keep])
+    return with_document_facts(with_document(fos.select("fo_id", "payload"))).select("fo_id", *keep)
 
 
 def actual_dates_job(fos: DataFrame) -> DataFrame:
@@ -449,24 +473,21 @@ def actual_dates_job(fos: DataFrame) -> DataFrame:
 
 
 def date_families(fos: DataFrame) -> DataFrame:
-    d = document_dates(F.col("doc"))
     keep = ["committed_eta", "best_eta", "eta_source", "committed_etd", "best_etd", "etd_source", "departure",
             "arrival", "delivery"]
-    return with_document(fos.select("fo_id", "payload")).select("fo_id", *[d[k].alias(k) for k in keep])
+    return with_document_facts(with_document(fos.select("fo_id", "payload"))).select("fo_id", *keep)
 
 
 def equipment_summary(fos: DataFrame) -> DataFrame:
-    e = equipment_columns(F.col("doc"))
     keep = ["n20", "n40", "containers", "teu", "container_list", "equipment_label", "package_types"]
-    return with_document(fos.select("fo_id", "payload").filter(F.col("payload").isNotNull())).select(
-        "fo_id", *[e[k].alias(k) for k in keep])
+    return with_document_facts(with_document(fos.select("fo_id", "payload").filter(F.col("payload").isNotNull()))
+                               ).select("fo_id", *keep)
 
 
 def _fo_dates(fos: DataFrame) -> DataFrame:
-    d = document_dates(F.col("doc"))
-    return with_document(fos.select("fo_id", "job_no", "pre_alert_at", "payload")).select(
-        "fo_id", "job_no", "pre_alert_at", F.col("doc")["operational_status"].alias("op_status"),
-        *[v.alias(k) for k, v in d.items()])
+    parsed = with_document(fos.select("fo_id", "job_no", "pre_alert_at", "payload")).withColumn(
+        "op_status", F.col("doc")["operational_status"])
+    return with_document_facts(parsed).drop("doc", "payload")
 
 
 def exception_booking(fos: DataFrame, as_of=config.AS_OF, thresholds: dict = config.BOOKING_THRESHOLDS) -> DataFrame:
