@@ -67,3 +67,8 @@ BASE_CURRENCY = "AED"
 
 # Largest dimension, in rows, that a job broadcasts to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+
+# First day of the report calendar, and its week start (Spark weekday numbering: Monday 0 ... Sunday 6;
+# the reports start weeks on Thursday).
+CALENDAR_START = dt.date(2022, 1, 1)
+CALENDAR_WEEK_START = 3

@@ -426,3 +426,34 @@ def select_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def ic_entitlements(spark: SparkSession, base: str) -> DataFrame:
     return ac.ic_entitlements(spark, *_t(spark, base, "ledger_entries"), config.IC_GRANTS)
+
+
+# Report helpers ---------------------------------------------------------------------------------
+
+def calendar(spark: SparkSession, base: str) -> DataFrame:
+    return m.calendar(*_t(spark, base, "tracker"))
+
+
+def job_attributes(spark: SparkSession, base: str) -> DataFrame:
+    tracker = tracker_scope(spark, base)
+    return m.first_non_blank(tracker, ["job_no", "client_id"],
+                             ["house_no", "master_no", "carrier", "vessel", "eta", "etd", "container_no"])
+
+
+def tracker_flags(spark: SparkSession, base: str) -> DataFrame:
+    return m.tracker_flags(*_t(spark, base, "tracker"))
+
+
+def date_audit(spark: SparkSession, base: str) -> DataFrame:
+    return m.date_audit(*_t(spark, base, "tracker"))
+
+
+def sku_attributes(spark: SparkSession, base: str) -> DataFrame:
+    tracker = read_table(spark, base, "tracker")
+    return m.sku_parent_attributes(tr.sku_view(tracker), tracker)
+
+
+def client_skus(spark: SparkSession, base: str) -> DataFrame:
+    tracker = read_table(spark, base, "tracker")
+    visible = m.tenant_filter(tr.tracker_scope(tracker), DEFAULT_TOKEN)
+    return m.propagate_filter(visible, tr.sku_view(tracker), ["job_no", "client_id", "container_no"])

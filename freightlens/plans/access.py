@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens import config
+from freightlens.functions.text import normalize_person_name, present
 from freightlens.operators.relational import broadcast_if_bounded
 
 
@@ -103,3 +104,52 @@ def ocr_turnaround(requests: DataFrame) -> DataFrame:
                      F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("string"), F.lit(" hours"))
     return per.select("job_no", "requests", "last_request", "last_response", "any_success", hours.alias("hours"),
                       F.when(seconds.isNotNull(), label).alias("turnaround"))
+
+
+def category_entitlements(roles: DataFrame, catalog: DataFrame, all_access: DataFrame | None = None,
+                          max_categories: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Line-of-business (or service-group) names each user may see.
+
+    ``roles``: (email, category_ids array<bigint>); ``catalog``:
+    (category_id, name); ``all_access``: (email) of users who see every
+    category. Ids expand by an equi-join on the catalog; the catalog is a
+    short master, broadcast when it has at most ``max_categories`` rows.
+    """
+    names = broadcast_if_bounded(catalog.select("category_id", "name").distinct(), max_categories)
+    listed = (roles.select("email", F.explode("category_ids").alias("category_id"))
+              .join(names, "category_id").select("email", F.col("name").alias("category")))
+    out = listed
+    if all_access is not None:
+        out = out.unionByName(all_access.select("email").distinct().crossJoin(
+            names.select(F.col("name").alias("category"))))
+    return out.filter(F.col("category").isNotNull()).distinct()
+
+
+def portal_entitlements(users: DataFrame, offices: DataFrame, max_offices: int = config.BROADCAST_MAX_ROWS
+                        ) -> DataFrame:
+    """Offices each portal user may see: global users every office, active listed users their own.
+
+    ``users``: (email, office, active, is_global); ``offices``: (office).
+    Inactive users get nothing.
+    """
+    dim = broadcast_if_bounded(offices.select("office").distinct(), max_offices)
+    active = users.filter(F.coalesce(F.col("active"), F.lit(False)))
+    everyone = active.filter(F.coalesce(F.col("is_global"), F.lit(False))).select("email").distinct().crossJoin(dim)
+    own = active.filter(~F.coalesce(F.col("is_global"), F.lit(False))).select("email", "office")
+    return everyone.unionByName(own).filter(present(F.col("office"))).distinct()
+
+
+def sales_entitlements(roster: DataFrame, users: DataFrame, all_access: DataFrame | None = None,
+                       max_sellers: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Seller numbers each user may see in the gross-profit report.
+
+    ``roster``: (normalized, seller_no) from ``sales_roster``; ``users``:
+    (email, name). A seller sees its own number, matched on the normalised
+    name; users in ``all_access`` (email) see every number.
+    """
+    own = (users.select("email", normalize_person_name(F.col("name")).alias("normalized"))
+           .join(roster.select("normalized", "seller_no"), "normalized").select("email", "seller_no"))
+    if all_access is None:
+        return own.distinct()
+    numbers = broadcast_if_bounded(roster.select("seller_no").distinct(), max_sellers)
+    return own.unionByName(all_access.select("email").distinct().crossJoin(numbers)).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens import config
@@ -204,3 +204,116 @@ def visibility_window(tracker: DataFrame, visibility: DataFrame, default_from=No
     cutoff = F.col("visible_from") if default_from is None else F.coalesce(F.col("visible_from"),
                                                                           as_date(default_from))
     return rows.filter(F.col("created") >= cutoff)
+
+
+# --------------------------------------------------------------------------------------------
+# Calendar
+# --------------------------------------------------------------------------------------------
+
+
+def calendar(tracker: DataFrame, start=config.CALENDAR_START, week_start: int = config.CALENDAR_WEEK_START
+             ) -> DataFrame:
+    """One row per day from ``start`` to the latest ETA of the tracker (feed first), for date roles.
+
+    Weeks begin on ``week_start`` (Monday 0 ... Sunday 6) and are clamped to
+    the year, so week 1 always holds 1 January: the week start is
+    ``greatest(day - pmod(weekday - week_start, 7), 1 January)`` and the
+    week end ``least(that + 6, 31 December)``. ``monday_week`` numbers
+    Monday weeks the same way. ``week_no`` counts the calendar's weeks
+    within each year, starting at 1. The day range is one row exploded into
+    at most a few thousand days; the latest ETA is a single aggregate.
+    """
+    last = tracker.select(F.max(F.coalesce(F.col("eta_feed"), F.col("eta")))).scalar()
+    span = tracker.sparkSession.range(1).select(
+        F.explode(F.sequence(as_date(start), F.greatest(last, as_date(start)))).alias("date"))
+    d = F.col("date")
+    year_start, year_end = F.trunc(d, "year"), F.last_day(F.make_date(F.year(d), F.lit(12), F.lit(1)))
+
+    def start_of_week(first: int) -> Column:
+        return F.date_sub(d, F.pmod(F.weekday(d) - F.lit(first), F.lit(7)).cast("int"))
+
+    ws = start_of_week(week_start)
+    jan1_offset = F.weekday(year_start)
+    days = span.select(
+        "date", F.year(d).alias("year"), F.month(d).alias("month"),
+        F.upper(F.date_format(d, "MMM-yyyy")).alias("month_label"),
+        (F.year(d) * 100 + F.month(d)).alias("month_key"),
+        F.greatest(ws, year_start).alias("week_start"),
+        F.least(F.date_add(ws, 6), year_end).alias("week_end"),
+        (F.floor((F.dayofyear(d) - 1 + jan1_offset) / 7) + 1).cast("int").alias("monday_week"),
+    )
+    week_no = F.dense_rank().over(Window.partitionBy("year").orderBy("week_start"))
+    return days.withColumn("week_no", week_no.cast("int")).withColumn(
+        "week_key", (F.col("year") * 100 + F.col("week_no")).cast("int"))
+
+
+# --------------------------------------------------------------------------------------------
+# Attributes shown as measures, filter propagation and audit extracts
+# --------------------------------------------------------------------------------------------
+
+
+def first_non_blank(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Per group, the first non-blank value of each column in sort order (the minimum).
+
+    Blank text counts as missing, so an empty string never hides a value.
+    """
+    def value(c: str) -> Column:
+        col = F.col(c)
+        return F.min(F.when(present(col), col)) if dict(df.dtypes)[c] == "string" else F.min(col)
+
+    return df.groupBy(*by).agg(*[value(c).alias(c) for c in cols])
+
+
+def propagate_filter(parent: DataFrame, child: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Child rows whose key appears among the (filtered) parent rows, never multiplied by repeats."""
+    return child.join(parent.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def sku_parent_attributes(skus: DataFrame, tracker: DataFrame) -> DataFrame:
+    """SKU rows with their tracker row's house number and mode; the container is blank for air.
+
+    The tracker is reduced to one row per (job, client, container) with the
+    largest house number and mode before the join, so SKUs are not multiplied.
+    """
+    parent = tracker.groupBy("job_no", "client_id", "container_no").agg(
+        F.max("house_no").alias("house_no"), F.max(F.substring_index("service", "_", 1)).alias("mode"))
+    keys = [skus["job_no"].eqNullSafe(parent["job_no"]), skus["client_id"].eqNullSafe(parent["client_id"]),
+            skus["container_no"].eqNullSafe(parent["container_no"])]
+    joined = skus.join(parent, keys, "left")
+    return joined.select(
+        *[skus[c] for c in skus.columns if c != "container_no"],
+        F.when(parent["mode"] == "AIR", F.lit("")).otherwise(skus["container_no"]).alias("container_no"),
+        parent["house_no"], parent["mode"])
+
+
+def tracker_flags(tracker: DataFrame, watchlist: Sequence[str] = ()) -> DataFrame:
+    """Row flags of the tracking fact.
+
+    Blank house or master number, watch-list membership (by job), a stable
+    row id, a display status (feed first) and feed-first ETA and ETD with
+    the manual date as fallback, and whether the feed tracks the row.
+    """
+    listed = F.col("job_no").isin(list(watchlist)) if watchlist else F.lit(False)
+    key = F.concat_ws("\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
+                                   ("shipment_id", "job_no", "container_no", "updated_at")])
+    return tracker.select(
+        "shipment_id", "job_no", "container_no",
+        (~present(F.col("house_no"))).alias("blank_house_no"),
+        (~present(F.col("master_no"))).alias("blank_master_no"),
+        F.coalesce(listed, F.lit(False)).alias("watched"),
+        F.sha2(key, 256).alias("row_id"),
+        F.coalesce(F.col("operational_status"), F.lit("Initialized")).alias("display_status"),
+        F.coalesce(F.col("eta_feed"), F.col("eta")).alias("eta_shown"),
+        F.coalesce(F.col("etd_feed"), F.col("etd")).alias("etd_shown"),
+        present(F.col("feed_id")).alias("tracked"),
+    )
+
+
+def date_audit(tracker: DataFrame, arrival_from=config.TRACKER_SINCE, arrival_to=config.AS_OF) -> DataFrame:
+    """Manual against feed dates, and house against master booking numbers, for rows arriving in a range."""
+    rows = tracker.filter((F.col("arrival") >= as_date(arrival_from)) & (F.col("arrival") <= as_date(arrival_to)))
+    return rows.select(
+        "shipment_id", "job_no", "container_no", "house_no", "master_no", "arrival",
+        "eta", "eta_feed", F.datediff("eta_feed", "eta").alias("eta_gap"),
+        "etd", "etd_feed", F.datediff("etd_feed", "etd").alias("etd_gap"),
+    )
