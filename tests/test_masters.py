@@ -1,7 +1,5 @@
 """Master-data look-up jobs on hand-built orders and masters (all values are made up for the test)."""
 
-import datetime as dt
-
 from freightlens.plans import masters as ms
 from tests.rows import d, dec, doc, table
 

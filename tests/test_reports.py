@@ -1,7 +1,5 @@
 """Calendar, report helpers and entitlements on hand-built rows (all values are made up for the test)."""
 
-import datetime as dt
-
 from freightlens.plans import access as ac
 from freightlens.plans import measures as m
 from tests.rows import d, table
