@@ -41,9 +41,20 @@ def distinct_links(links: DataFrame) -> DataFrame:
     return links.dropDuplicates()
 
 
+def pair_quantities(links: DataFrame) -> DataFrame:
+    """Shipped quantity per (line_id, fo_id) pair, exact duplicate link rows counted once.
+
+    This one aggregate feeds the pair keys, the pair quantities and the
+    per-line balances, so a plan that needs all three reads and shuffles the
+    links once per shape and Spark reuses the exchange.
+    """
+    rows = links.filter(F.col("line_id").isNotNull() & F.col("fo_id").isNotNull())
+    return distinct_links(rows).groupBy("line_id", "fo_id").agg(F.sum("quantity").cast(DEC).alias("quantity"))
+
+
 def link_pairs(links: DataFrame, lines: DataFrame | None = None, fos: DataFrame | None = None) -> DataFrame:
     """Distinct (line_id, fo_id) pairs, optionally only those whose line and freight order exist."""
-    pairs = links.select("line_id", "fo_id").distinct()
+    pairs = pair_quantities(links).select("line_id", "fo_id")
     if lines is not None:
         pairs = pairs.join(lines.select("line_id"), "line_id", "left_semi")
     if fos is not None:
@@ -64,9 +75,9 @@ def convert_uom(lines: DataFrame, factors: dict[str, int] = config.UOM_FACTORS)
 
 
 def shipped_per_line(links: DataFrame) -> DataFrame:
-    """Shipped quantity and number of linked freight orders per line."""
-    return distinct_links(links).groupBy("line_id").agg(
-        F.sum("quantity").cast(DEC).alias("shipped"), F.count_distinct("fo_id").alias("links")
+    """Shipped quantity and number of linked freight orders per line (pairs are unique, so a count)."""
+    return pair_quantities(links).groupBy("line_id").agg(
+        F.sum("quantity").cast(DEC).alias("shipped"), F.count(F.lit(1)).alias("links")
     )
 
 
@@ -159,13 +170,14 @@ def company_office(company_id: Column, offices=config.COMPANY_OFFICES, base: int
 
 
 def select_payload(lines: DataFrame, links: DataFrame, fos: DataFrame, companies: DataFrame | None = None,
-                   carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                   carry: list[str] | tuple[str, ...] = (), with_quantity: bool = False) -> DataFrame:
     """Pick the shipment document of the ordering company's office for each (line, order) pair.
 
     Local (the order's office) wins over remote; with neither, both are null.
     ``companies`` may map company_id to office; by default the office comes
     from the company id. ``carry`` names further freight-order columns to keep,
-    so callers need not join the orders a second time.
+    so callers need not join the orders a second time; ``with_quantity``
+    keeps the pair's shipped quantity.
     """
     if companies is None:
         line_office = lines.select("line_id", company_office(F.col("company_id")).alias("company_office"))
@@ -175,7 +187,8 @@ def select_payload(lines: DataFrame, links: DataFrame, fos: DataFrame, companies
         ).drop("company_id")
     fo_cols = ["fo_id", "office", "remote_office", "payload", "remote_payload"]
     fo_cols += [c for c in carry if c not in fo_cols]
-    pairs = link_pairs(links).join(fos.select(*fo_cols), "fo_id", "inner").join(line_office, "line_id", "left")
+    keys = pair_quantities(links) if with_quantity else link_pairs(links)
+    pairs = keys.join(fos.select(*fo_cols), "fo_id", "inner").join(line_office, "line_id", "left")
     local = F.col("company_office") == F.col("office")
     remote = F.col("company_office") == F.col("remote_office")
     kept = [c for c in carry if c not in ("fo_id", "line_id")]
@@ -183,7 +196,7 @@ def select_payload(lines: DataFrame, links: DataFrame, fos: DataFrame, companies
         "line_id", "fo_id",
         F.when(local, "local").when(remote, "remote").alias("source"),
         F.when(local, F.col("payload")).when(remote, F.col("remote_payload")).alias("payload"),
-        *kept,
+        *kept, *(["quantity"] if with_quantity else []),
     )
 
 

@@ -11,6 +11,10 @@ def build_session(master: str | None = None, app_name: str = "freightlens", shuf
 
     AQE stays on so that joins against small aggregates become broadcast joins
     only after their measured size is known, and skewed join partitions split.
+    Coalesced shuffle partitions may be as small as 256 KB: stages that parse
+    JSON documents are CPU-bound, so a few megabytes of shuffled rows should
+    still spread over all cores. On large inputs the advisory partition size
+    decides instead.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -19,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "freightlens", shuf
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
