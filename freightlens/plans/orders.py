@@ -710,7 +710,10 @@ def exception_rollup(lines: DataFrame, links: DataFrame, fos: DataFrame, as_of=c
 
 
 def usd_rates(fx: DataFrame, fx_date=config.FX_DATE) -> DataFrame:
-    """Latest rate to USD on or before ``fx_date``, one row per currency (a bounded dimension)."""
+    """Latest rate to USD on or before ``fx_date``, one row per currency (a bounded dimension).
+
+    When that day holds several different rates, the largest wins.
+    """
     return (fx.filter((F.col("to_currency") == "USD") & (F.col("rate_date") <= as_date(fx_date)))
             .groupBy("from_currency")
             .agg(F.max(F.struct("rate_date", "value"))["value"].alias("rate"))

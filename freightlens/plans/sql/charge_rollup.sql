@@ -1,6 +1,9 @@
--- Charges per shipment in USD by category at the latest rate on or before 2025-12-31.
-WITH rates AS (SELECT from_currency AS currency, arg_max(value, rate_date) AS rate FROM (SELECT DISTINCT * FROM fx_rates)
-               WHERE to_currency = 'USD' AND rate_date <= DATE '2025-12-31' GROUP BY from_currency),
+-- Charges per shipment in USD by category at the latest rate on or before 2025-12-31
+-- (the largest rate when that day holds several).
+WITH f AS (SELECT DISTINCT * FROM fx_rates WHERE to_currency = 'USD' AND rate_date <= DATE '2025-12-31'),
+rates AS (SELECT from_currency AS currency, max(value) AS rate FROM f
+          WHERE (from_currency, rate_date) IN (SELECT (from_currency, max(rate_date)) FROM f GROUP BY from_currency)
+          GROUP BY from_currency),
 i AS (SELECT c.shipment_id,
         CASE upper(trim(c.charge)) WHEN 'OCEAN FREIGHT' THEN 'freight' WHEN 'AIR FREIGHT' THEN 'freight'
           WHEN 'INLAND HAULAGE' THEN 'freight' WHEN 'THC ORIGIN' THEN 'origin' WHEN 'PICKUP' THEN 'origin'

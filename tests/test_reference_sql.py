@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL, at sf0.01."""
+"""Each job with reference SQL returns the same rows as that SQL, on sf0.01 and on the odd tables."""
 
 import pytest
 
@@ -8,15 +8,17 @@ from tests.compare import diff, duck
 from tests.conftest import data_dir
 
 SQL = reference_sql()
+FOLDERS = ("sf0.01", "odd")
 
 
 @pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+def cons():
+    return {folder: duck(data_dir(folder)) for folder in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, con, name):
-    result = getattr(jobs, name)(spark, data_dir("sf0.01"))
-    problem = diff(result, con, SQL[name])
+def test_matches_reference_sql(spark, cons, name, folder):
+    result = getattr(jobs, name)(spark, data_dir(folder))
+    problem = diff(result, cons[folder], SQL[name])
     assert problem is None, problem
