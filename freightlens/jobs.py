@@ -319,7 +319,8 @@ def volume_measure(spark: SparkSession, base: str) -> DataFrame:
 # Tracking ---------------------------------------------------------------------------------------
 
 def tracker_scope(spark: SparkSession, base: str) -> DataFrame:
-    return tr.tracker_scope(*_t(spark, base, "tracker"))
+    return tr.tracker_scope(*_t(spark, base, "tracker")).select(
+        "shipment_id", "job_no", "container_no", "created", "operational_status", "line_of_business")
 
 
 def cargo_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -435,7 +436,7 @@ def calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def job_attributes(spark: SparkSession, base: str) -> DataFrame:
-    tracker = tracker_scope(spark, base)
+    tracker = tr.tracker_scope(read_table(spark, base, "tracker"))
     return m.first_non_blank(tracker, ["job_no", "client_id"],
                              ["house_no", "master_no", "carrier", "vessel", "eta", "etd", "container_no"])
 
