@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from freightlens import config
 from freightlens.functions.dates import as_date, completed_months
 from freightlens.functions.text import normalize_person_name
-from freightlens.operators.relational import intervals, join_interval
+from freightlens.operators.relational import broadcast_if_bounded, intervals, join_interval
 from freightlens.plans.receivables import settlement_lines_filter
 
 DEC = "decimal(18,4)"
@@ -153,8 +153,13 @@ def gp_per_shipment(journal: DataFrame, shipments: DataFrame, fx: DataFrame) ->
 
 def gp_contribution(journal: DataFrame, shipments: DataFrame, changes: DataFrame, fx: DataFrame,
                     since=config.GP_SINCE, as_of=config.AS_OF) -> DataFrame:
-    """Revenue and cost entries since ``since`` credited to a rostered seller or manager, with lifecycle."""
-    roster = sales_roster(journal)
+    """Revenue and cost entries since ``since`` credited to a rostered seller or manager, with lifecycle.
+
+    The roster (one row per seller) is computed once, checkpointed and
+    broadcast when within ``config.BROADCAST_MAX_ROWS``; both the seller and
+    the manager look-up read that one result.
+    """
+    roster = broadcast_if_bounded(sales_roster(journal), config.BROADCAST_MAX_ROWS)
     rows = with_usd(journal.filter(revenue_or_cost() & (F.col("accounting_date") >= as_date(since))), fx)
     rows = with_manager_at_posting(rows, shipments, changes)
     rows = (rows.withColumn("seller_key", normalize_person_name(F.col("seller")))
