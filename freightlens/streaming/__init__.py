@@ -3,7 +3,7 @@
 Every job here is a bounded batch over full extracts: the source systems
 deliver complete tables and late rows (postings up to a year after the
 voucher date, tracker updates months after creation) are picked up by the
-next full recompute, which ``freightlens.sources.materialize`` writes as an
-atomic replacement. There is no watermark, window or state to keep, so this
+next full recompute, which ``freightlens.sources.materialize`` writes as a
+new complete version. There is no watermark, window or state to keep, so this
 package holds no streaming operators.
 """
