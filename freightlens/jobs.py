@@ -458,3 +458,7 @@ def client_skus(spark: SparkSession, base: str) -> DataFrame:
     tracker = read_table(spark, base, "tracker")
     visible = m.tenant_filter(tr.tracker_scope(tracker), DEFAULT_TOKEN)
     return m.propagate_filter(visible, tr.sku_view(tracker), ["job_no", "client_id", "container_no"])
+
+
+def aging_summary(spark: SparkSession, base: str) -> DataFrame:
+    return r.aging_summary(r.receivables_view(*_t(spark, base, "ledger_entries", "invoices", "shipments")))

@@ -334,3 +334,28 @@ def guarded_invoice_dates(invoices: DataFrame, max_year: int = 2100) -> DataFram
     issue, due = guarded_date(F.col("issue_date"), max_year), guarded_date(F.col("due_date"), max_year)
     failed = ((F.col("issue_date").isNotNull() & issue.isNull()) | (F.col("due_date").isNotNull() & due.isNull()))
     return invoices.select("invoice_id", issue.alias("issue"), due.alias("due"), failed.alias("parse_failed"))
+
+
+def aging_summary(view: DataFrame) -> DataFrame:
+    """Open receivables per company, account and due bucket, with the account's overdue share.
+
+    ``view`` is ``receivables_view``. The open amount of a row is its
+    reporting total (revaluation included) less what is settled in reporting
+    currency. Rows without a due date (advances, some journals) fall in 'No
+    due date'; overdue means any bucket other than 'Not reached' and 'No due
+    date'. The per-bucket aggregate is tiny (buckets per account), so the
+    account totals join back without skew even for a very large account.
+    """
+    open_amount = (F.col("reporting_total") - F.coalesce(F.col("settled_reporting"), F.lit(0))).cast(DEC)
+    bucket = F.coalesce(F.col("due_bucket"), F.lit("No due date"))
+    per = view.groupBy(*ACCOUNT, bucket.alias("due_bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(open_amount).cast(DEC).alias("open_reporting"),
+        F.count_if(F.col("bad_debt")).alias("bad_debt_rows"))
+    overdue = ~F.col("due_bucket").isin("Not reached", "No due date")
+    account = per.groupBy(*ACCOUNT).agg(
+        F.sum("open_reporting").cast(DEC).alias("account_open"),
+        F.coalesce(F.sum(F.when(overdue, F.col("open_reporting"))), F.lit(0)).cast(DEC).alias("account_overdue"))
+    share = F.try_divide(F.col("account_overdue").cast("double"), F.col("account_open").cast("double"))
+    return per.join(account, ACCOUNT).select(
+        *ACCOUNT, "due_bucket", "rows", "open_reporting", "bad_debt_rows", "account_open", "account_overdue",
+        F.round(share, 6).alias("overdue_share"))
