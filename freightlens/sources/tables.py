@@ -8,6 +8,8 @@ a column, and lets Catalyst prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEC = "decimal(18,4)"
 RATE = "decimal(18,8)"
@@ -89,3 +91,22 @@ def scan_query(spark: SparkSession, base: str, sql: str, *names: str) -> DataFra
     for name in names:
         read_table(spark, base, name).createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def conform(df: DataFrame, schema: str, fills: dict[str, object] | None = None,
+            drops: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Retype ``df`` to a declared schema, drop helper columns and fill nulls, at the edge of a job.
+
+    Each declared column is ``try_cast`` to its type, so a value that does
+    not convert becomes null instead of failing the job; a declared column
+    the frame lacks is added as a typed null. Columns named in ``drops`` are
+    removed, undeclared columns are kept, and ``fills`` maps a column to the
+    value that replaces its nulls (for example an unknown SKU as 'NA').
+    """
+    declared = StructType.fromDDL(schema)
+    names = {f.name for f in declared.fields}
+    typed = [(F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+             for f in declared.fields]
+    rest = [c for c in df.columns if c not in names and c not in drops]
+    out = df.select(*typed, *rest)
+    return out.fillna(fills) if fills else out
