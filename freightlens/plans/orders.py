@@ -726,6 +726,7 @@ def charge_category(charge: Column, categories: dict = config.CHARGE_CATEGORIES)
 
 def priced_items(costs: DataFrame, fx: DataFrame, fx_date=config.FX_DATE,
                  categories: dict = config.CHARGE_CATEGORIES) -> DataFrame:
+    # One row per currency: at most the ISO 4217 codes (under 200 rows), whatever the data volume.
     rates = F.broadcast(usd_rates(fx, fx_date))
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate"))
     priced = F.col("currency").isNotNull() & rate.isNotNull()
@@ -927,6 +928,7 @@ def country_sla(fos: DataFrame, country_days: DataFrame | None = None) -> DataFr
         "fo_id", "origin_country", text_date(doc["delivery_date"]).alias("delivery"), crd.alias("crd_actual"))
     rows = rows.filter(F.col("delivery").isNotNull())
     if country_days is not None:
+        # A master of countries: at most one row per ISO country code.
         rows = rows.join(F.broadcast(country_days.select(F.col("country").alias("origin_country"), "days")),
                          "origin_country", "left")
     else:

@@ -51,8 +51,9 @@ def same_day_usd_rates(fx: DataFrame) -> DataFrame:
 def with_usd(journal: DataFrame, fx: DataFrame) -> DataFrame:
     """Add ``usd`` (amount x same-day rate, else the reporting amount, 3 decimals) and ``rated``.
 
-    The FX table is a fixed-size daily series (currencies x days), so it is
-    broadcast.
+    The FX table is a daily series per currency: its size is bounded by the
+    ISO currencies (under 200) times the days covered (about 73,000 rows per
+    year), independent of the journal, so it is broadcast.
     """
     rates = F.broadcast(same_day_usd_rates(fx))
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate"))
