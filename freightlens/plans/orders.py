@@ -841,18 +841,23 @@ def committed_expr(buffer: int = config.COMMITTED_BUFFER_DAYS) -> Column:
     return F.when(ok, total).otherwise(0).cast("int")
 
 
+def day_targets(master: DataFrame, key: str, out_key: str, out_days: str) -> DataFrame:
+    """A day-target master reduced to one row per key (the largest days), so its join never multiplies rows."""
+    return master.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(out_key)).agg(
+        F.max("days").cast("int").alias(out_days))
+
+
 def _pairs_with_masters(lines, links, fos, supplier_days, country_days) -> DataFrame:
     pairs = link_pairs(links).join(lines.select("line_id", "status", "supplier_id", "requisition_approved",
                                                 "po_approved", "need_by"), "line_id")
     fo = _fo_dates(fos).join(fos.select("fo_id", F.col("origin_country")), "fo_id")
     rows = pairs.join(fo, "fo_id")
     if supplier_days is not None:
-        rows = rows.join(supplier_days.select("supplier_id", F.col("days").alias("supplier_days")), "supplier_id", "left")
+        rows = rows.join(day_targets(supplier_days, "supplier_id", "supplier_id", "supplier_days"), "supplier_id", "left")
     else:
         rows = rows.withColumn("supplier_days", F.lit(None).cast("int"))
     if country_days is not None:
-        rows = rows.join(country_days.select(F.col("country").alias("origin_country"),
-                                             F.col("days").alias("country_days")), "origin_country", "left")
+        rows = rows.join(day_targets(country_days, "country", "origin_country", "country_days"), "origin_country", "left")
     else:
         rows = rows.withColumn("country_days", F.lit(None).cast("int"))
     return rows
@@ -917,7 +922,7 @@ def _with_transit_days(rows: DataFrame, fos: DataFrame, transit_days: DataFrame
     mode = fos.select("fo_id", before_first(F.coalesce(parse(F.col("payload"), SHIPMENT_DOC)["service"],
                                                        F.col("service")), "_").alias("mode"))
     return (rows.join(mode, "fo_id", "left")
-            .join(transit_days.select("mode", F.col("days").alias("transit_days")), "mode", "left"))
+            .join(day_targets(transit_days, "mode", "mode", "transit_days"), "mode", "left"))
 
 
 def country_sla(fos: DataFrame, country_days: DataFrame | None = None) -> DataFrame:
@@ -928,8 +933,8 @@ def country_sla(fos: DataFrame, country_days: DataFrame | None = None) -> DataFr
         "fo_id", "origin_country", text_date(doc["delivery_date"]).alias("delivery"), crd.alias("crd_actual"))
     rows = rows.filter(F.col("delivery").isNotNull())
     if country_days is not None:
-        # A master of countries: at most one row per ISO country code.
-        rows = rows.join(F.broadcast(country_days.select(F.col("country").alias("origin_country"), "days")),
+        # One row per country after reduction: at most the ISO country codes.
+        rows = rows.join(F.broadcast(day_targets(country_days, "country", "origin_country", "days")),
                          "origin_country", "left")
     else:
         rows = rows.withColumn("days", F.lit(None).cast("int"))
