@@ -85,3 +85,19 @@ def test_collapse_prefers_dated_line(spark):
     assert (r["primary_line_id"], r["other_po_nos"], r["line_count"], r["total_shipped"]) == (2, "B", 2, dec("3"))
     q = o.quantity_label(lines, links).collect()[0]
     assert q["label"] == "A - None - 2, B - None - 1" or q["links"] == 2
+
+
+def test_day_target_masters_never_multiply_pairs(spark):
+    lines = table(spark, "po_lines", [{"line_id": 1, "supplier_id": "S1", "status": "Open"},
+                                      {"line_id": 2, "supplier_id": "S2", "status": "Cancelled"}])
+    links = table(spark, "po_links", [{"line_id": 1, "fo_id": 9, "company_id": 1, "quantity": dec("1")},
+                                      {"line_id": 2, "fo_id": 9, "company_id": 1, "quantity": dec("1")}])
+    fos = table(spark, "freight_orders", [{"fo_id": 9, "origin_country": "CN",
+                                           "payload": doc(delivery_date="2025-03-01")}])
+    # the supplier and the country are each listed twice; the larger target wins
+    suppliers = spark.createDataFrame([("S1", 10), ("S1", 12), ("S2", 5)], "supplier_id string, days int")
+    countries = spark.createDataFrame([("CN", 30), ("CN", 20)], "country string, days int")
+    r = {x["line_id"]: x for x in o.committed_lead_time(lines, links, fos, suppliers, countries).collect()}
+    assert len(r) == 2
+    assert (r[1]["supplier_days"], r[1]["country_days"], r[1]["committed_lead_time"]) == (12, 30, 57)
+    assert r[2]["committed_lead_time"] == 0  # cancelled lines get no commitment
