@@ -182,64 +182,107 @@ def sku_view(tracker: DataFrame, since=config.TRACKER_SINCE) -> DataFrame:
     )
 
 
-def canonical_carrier(tracker: DataFrame, airlines: DataFrame | None = None,
-                      carriers: DataFrame | None = None) -> DataFrame:
-    """Master carrier name per tracker row.
+def carrier_dimension(airlines: DataFrame | None, carriers: DataFrame | None) -> DataFrame | None:
+    """One row per carrier code: airline name, subcontractor name and master carrier name.
 
-    Air rows look the code up among ``airlines`` (code, name), other modes
-    among ``carriers`` (code, name, master_name), reduced to one row per code
-    first. The result is the master name, else the looked-up name, else 'NA'.
+    ``airlines``: (code, name); ``carriers``: (code, name, master_name). Each
+    master may repeat a code; the smallest name per code is kept.
     """
-    rows = tracker.select("shipment_id", "container_no", "service", F.col("carrier").alias("code"))
-    air = mode_of(F.col("service")) == "AIR"
+    parts = []
     if airlines is not None:
-        a = airlines.groupBy("code").agg(F.min("name").alias("airline_name"))
-        rows = rows.join(a, "code", "left")
-    else:
-        rows = rows.withColumn("airline_name", F.lit(None).cast("string"))
+        parts.append(airlines.select("code", F.col("name").alias("airline_name"),
+                                     F.lit(None).cast("string").alias("carrier_name"),
+                                     F.lit(None).cast("string").alias("master_name")))
     if carriers is not None:
-        c = carriers.groupBy("code").agg(F.min("name").alias("carrier_name"), F.min("master_name").alias("master_name"))
-        rows = rows.join(c, "code", "left")
-    else:
-        rows = rows.withColumn("carrier_name", F.lit(None).cast("string")).withColumn(
-            "master_name", F.lit(None).cast("string"))
+        parts.append(carriers.select("code", F.lit(None).cast("string").alias("airline_name"),
+                                     F.col("name").alias("carrier_name"), F.col("master_name")))
+    if not parts:
+        return None
+    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return stacked.filter(F.col("code").isNotNull()).groupBy("code").agg(
+        F.min("airline_name").alias("airline_name"), F.min("carrier_name").alias("carrier_name"),
+        F.min("master_name").alias("master_name"))
+
+
+def with_carrier(rows: DataFrame, airlines: DataFrame | None = None, carriers: DataFrame | None = None,
+                 out: str = "carrier_name") -> DataFrame:
+    """Add the master carrier name of each row's ``carrier`` code.
+
+    Air rows take the airline's name; other modes the master carrier, else
+    the subcontractor's name; anything unresolved is 'NA'. The dimension has
+    one row per code, so rows are never multiplied.
+    """
+    dim = carrier_dimension(airlines, carriers)
+    air = mode_of(F.col("service")) == "AIR"
+    if dim is None:
+        return rows.withColumn(out, F.lit("NA"))
+    dim = dim.withColumnRenamed("code", "_code")
+    joined = rows.join(dim, F.trim(rows["carrier"]) == dim["_code"], "left")
     name = F.when(air, F.col("airline_name")).otherwise(F.coalesce(F.col("master_name"), F.col("carrier_name")))
-    return rows.select("shipment_id", "container_no", "code", F.coalesce(name, F.lit("NA")).alias("carrier"))
+    resolved = joined.withColumn("_resolved", F.coalesce(name, F.lit("NA")))
+    return resolved.drop("_code", "airline_name", "carrier_name", "master_name").withColumnRenamed("_resolved", out)
 
 
-def shipment_links(tracker: DataFrame, share_template: str = "https://track.example.com/share/",
-                   attachments: DataFrame | None = None,
-                   document_template: str = "https://files.example.com/docs/") -> DataFrame:
-    """Share link per container (per job for air and land) and house/master bill links.
+def canonical_carrier(tracker: DataFrame, airlines: DataFrame | None = None,
+                      carriers: DataFrame | None = None) -> DataFrame:
+    """Master carrier name per tracker row from the airline or subcontractor code (see ``with_carrier``)."""
+    rows = tracker.select("shipment_id", "container_no", "service", "carrier")
+    return with_carrier(rows, airlines, carriers, out="_carrier").select(
+        "shipment_id", "container_no", F.col("carrier").alias("code"), F.col("_carrier").alias("carrier"))
+
+
+def with_links(rows: DataFrame, share_template: str = "https://track.example.com/share/",
+               attachments: DataFrame | None = None,
+               document_template: str = "https://files.example.com/docs/") -> DataFrame:
+    """Add the share link, house and master bill links and the booking number of each row.
 
-    ``attachments`` (job_no, kind, document_id, shared) supplies bill-of-lading
-    documents; only customer-shared ones are linked, one per job and kind.
+    The share link points at the container, or at the job for air and land
+    and rows without a container. ``attachments`` (job_no, kind, document_id,
+    shared) supplies bill-of-lading documents; only customer-shared ones are
+    linked, reduced to one document per job and kind before the join.
     """
     by_job = mode_of(F.col("service")).isin("AIR", "LAND") | ~present(F.col("container_no"))
     target = F.when(by_job, F.col("job_no")).otherwise(F.col("container_no"))
-    rows = tracker.select("shipment_id", "job_no", "container_no", "service", "master_no", "house_no").distinct()
     rows = rows.withColumn("share_link", F.concat(F.lit(share_template), target))
     if attachments is not None:
-        shared = attachments.filter(F.col("shared")).groupBy("job_no").agg(
+        shared = attachments.filter(F.coalesce(F.col("shared"), F.lit(False))).groupBy(
+            F.col("job_no").alias("_job")).agg(
             F.max(F.when(F.col("kind") == "house_bill", F.col("document_id"))).alias("_hb"),
             F.max(F.when(F.col("kind") == "master_bill", F.col("document_id"))).alias("_mb"))
-        rows = rows.join(shared, "job_no", "left").withColumn(
+        rows = rows.join(shared, rows["job_no"] == shared["_job"], "left").withColumn(
             "house_bill_link", F.concat(F.lit(document_template), F.col("_hb"))).withColumn(
-            "master_bill_link", F.concat(F.lit(document_template), F.col("_mb"))).drop("_hb", "_mb")
+            "master_bill_link", F.concat(F.lit(document_template), F.col("_mb"))).drop("_job", "_hb", "_mb")
+    else:
+        rows = rows.withColumn("house_bill_link", F.lit(None).cast("string")).withColumn(
+            "master_bill_link", F.lit(None).cast("string"))
     return rows.withColumn("booking_no", F.coalesce(F.col("house_no"), F.col("master_no")))
 
 
+def shipment_links(tracker: DataFrame, share_template: str = "https://track.example.com/share/",
+                   attachments: DataFrame | None = None,
+                   document_template: str = "https://files.example.com/docs/") -> DataFrame:
+    """Share link per container (per job for air and land) and house/master bill links per distinct row."""
+    rows = tracker.select("shipment_id", "job_no", "container_no", "service", "master_no", "house_no").distinct()
+    return with_links(rows, share_template, attachments, document_template)
+
+
 PROFILES = ("client", "app", "demo")
 
 
 def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, profile: str = "client",
-                 since=config.TRACKER_SINCE, as_of=config.AS_OF, aliases: DataFrame | None = None) -> DataFrame:
+                 since=config.TRACKER_SINCE, as_of=config.AS_OF, aliases: DataFrame | None = None,
+                 airlines: DataFrame | None = None, carriers: DataFrame | None = None,
+                 attachments: DataFrame | None = None) -> DataFrame:
     """The enriched tracking fact in one of three profiles.
 
     ``client`` applies the client scope and the per-job roll-ups; ``app``
     applies only the cut-off and adds quality flags and staff; ``demo``
     applies the scope and replaces client names with ``aliases``
-    (client_id, alias) where given.
+    (client_id, alias) where given. Every profile adds the master carrier
+    name (``with_carrier`` over ``airlines`` and ``carriers``) and the share
+    and bill-of-lading links (``with_links`` over ``attachments``); each
+    enrichment joins a dimension with one row per key, so the fact's rows,
+    repeated ones included, are kept one for one.
     """
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
@@ -259,6 +302,7 @@ def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, p
     rows = rows.join(dc, ["shipment_id", "office"], "left").withColumn(
         "change_band", recency_band(F.col("last_change"), as_of))
     rows = rows.join(feed_errors(tracker).select("job_no", "office", "fields", "reasons"), ["job_no", "office"], "left")
+    rows = with_links(with_carrier(rows, airlines, carriers), attachments=attachments)
     rows = rows.withColumn("tracking_state", F.when(F.col("loading").isNull(), "Initialized").otherwise("Loaded"))
     rows = rows.withColumn("local_handling", F.col("origin_port") == F.col("destination_port"))
     if profile == "client":
