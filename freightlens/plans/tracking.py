@@ -21,6 +21,7 @@ from freightlens.functions.dates import as_date, days
 from freightlens.functions.docs import CARGO, CO2, EQUIPMENT, FEED_ERRORS, PACKING_LISTS, parse, parse_list
 from freightlens.functions.text import present
 from freightlens.operators.relational import concat_agg
+from freightlens.plans.masters import one_port_per_code
 
 DEC = "decimal(18,4)"
 
@@ -266,21 +267,44 @@ def shipment_links(tracker: DataFrame, share_template: str = "https://track.exam
     return with_links(rows, share_template, attachments, document_template)
 
 
+def with_port_names(rows: DataFrame, ports: DataFrame | None) -> DataFrame:
+    """Add upper-cased names and countries of the origin, destination and discharge ports.
+
+    ``ports``: (mode, code, name, country, region), reduced to one row per
+    (mode, code) first, so the three look-ups never multiply rows. Without
+    a master the names are null.
+    """
+    roles = ("origin_port", "destination_port", "discharge_port")
+    if ports is None:
+        for role in roles:
+            rows = rows.withColumn(f"{role}_name", F.lit(None).cast("string")).withColumn(
+                f"{role}_country", F.lit(None).cast("string"))
+        return rows
+    dim = one_port_per_code(ports)
+    rows = rows.withColumn("_mode", F.upper(mode_of(F.col("service"))))
+    for role in roles:
+        named = dim.select(F.col("mode").alias("_mode"), F.col("code").alias(role),
+                           F.upper("name").alias(f"{role}_name"), F.upper("country").alias(f"{role}_country"))
+        rows = rows.join(named, ["_mode", role], "left")
+    return rows.drop("_mode")
+
+
 PROFILES = ("client", "app", "demo")
 
 
 def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, profile: str = "client",
                  since=config.TRACKER_SINCE, as_of=config.AS_OF, aliases: DataFrame | None = None,
                  airlines: DataFrame | None = None, carriers: DataFrame | None = None,
-                 attachments: DataFrame | None = None) -> DataFrame:
+                 attachments: DataFrame | None = None, ports: DataFrame | None = None) -> DataFrame:
     """The enriched tracking fact in one of three profiles.
 
     ``client`` applies the client scope and the per-job roll-ups; ``app``
     applies only the cut-off and adds quality flags and staff; ``demo``
     applies the scope and replaces client names with ``aliases``
     (client_id, alias) where given. Every profile adds the master carrier
-    name (``with_carrier`` over ``airlines`` and ``carriers``) and the share
-    and bill-of-lading links (``with_links`` over ``attachments``); each
+    name (``with_carrier`` over ``airlines`` and ``carriers``), the share
+    and bill-of-lading links (``with_links`` over ``attachments``) and the
+    port names and countries (``with_port_names`` over ``ports``); each
     enrichment joins a dimension with one row per key, so the fact's rows,
     repeated ones included, are kept one for one.
     """
@@ -302,7 +326,7 @@ def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, p
     rows = rows.join(dc, ["shipment_id", "office"], "left").withColumn(
         "change_band", recency_band(F.col("last_change"), as_of))
     rows = rows.join(feed_errors(tracker).select("job_no", "office", "fields", "reasons"), ["job_no", "office"], "left")
-    rows = with_links(with_carrier(rows, airlines, carriers), attachments=attachments)
+    rows = with_port_names(with_links(with_carrier(rows, airlines, carriers), attachments=attachments), ports)
     rows = rows.withColumn("tracking_state", F.when(F.col("loading").isNull(), "Initialized").otherwise("Loaded"))
     rows = rows.withColumn("local_handling", F.col("origin_port") == F.col("destination_port"))
     if profile == "client":
