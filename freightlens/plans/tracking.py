@@ -20,7 +20,7 @@ from freightlens import config
 from freightlens.functions.dates import as_date, days
 from freightlens.functions.docs import CARGO, CO2, EQUIPMENT, FEED_ERRORS, PACKING_LISTS, parse, parse_list
 from freightlens.functions.text import present
-from freightlens.operators.relational import concat_agg
+from freightlens.operators.relational import broadcast_if_bounded, concat_agg
 from freightlens.plans.masters import one_port_per_code
 
 DEC = "decimal(18,4)"
@@ -68,9 +68,25 @@ def _values(col: str) -> Column:
     return F.when(present(F.col(col)), F.col(col))
 
 
+ROLLUP_COLUMNS = ("job_no", "client_id", "package_count", "arrival", "container_no", "container_type", "vessel",
+                  "eta", "eta_feed", "etd", "etd_feed")
+
+
+def distinct_rows(df: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """The ``keep`` columns of the distinct rows of ``df`` (exact repeats counted once).
+
+    Rows are told apart by ``keep`` plus a SHA-256 digest of every other
+    column, so the shuffle that removes repeats carries the kept columns and
+    32 bytes instead of the whole row with its long JSON texts.
+    """
+    rest = [c for c in df.columns if c not in keep]
+    digest = F.sha2(F.to_json(F.struct(*rest)), 256)
+    return df.select(*keep, digest.alias("_row")).distinct()
+
+
 def shipment_rollup(tracker: DataFrame) -> DataFrame:
-    """Per (job, client): package total, latest arrival, container/type/vessel lists, automatic dates."""
-    rows = tracker.distinct().filter(F.col("job_no").isNotNull())
+    """Per (job, client) over distinct rows: package total, latest arrival, container/type/vessel lists, dates."""
+    rows = distinct_rows(tracker.filter(F.col("job_no").isNotNull()), ROLLUP_COLUMNS)
     return rows.groupBy("job_no", "client_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("package_count").cast("bigint").alias("packages"),
         F.max("arrival").alias("latest_arrival"),
@@ -211,13 +227,14 @@ def with_carrier(rows: DataFrame, airlines: DataFrame | None = None, carriers: D
 
     Air rows take the airline's name; other modes the master carrier, else
     the subcontractor's name; anything unresolved is 'NA'. The dimension has
-    one row per code, so rows are never multiplied.
+    one row per code, so rows are never multiplied; it is size-checked and
+    broadcast, so the rows are not shuffled for it.
     """
     dim = carrier_dimension(airlines, carriers)
     air = mode_of(F.col("service")) == "AIR"
     if dim is None:
         return rows.withColumn(out, F.lit("NA"))
-    dim = dim.withColumnRenamed("code", "_code")
+    dim = broadcast_if_bounded(dim.withColumnRenamed("code", "_code"), config.BROADCAST_MAX_ROWS)
     joined = rows.join(dim, F.trim(rows["carrier"]) == dim["_code"], "left")
     name = F.when(air, F.col("airline_name")).otherwise(F.coalesce(F.col("master_name"), F.col("carrier_name")))
     resolved = joined.withColumn("_resolved", F.coalesce(name, F.lit("NA")))
@@ -232,31 +249,43 @@ def canonical_carrier(tracker: DataFrame, airlines: DataFrame | None = None,
         "shipment_id", "container_no", F.col("carrier").alias("code"), F.col("_carrier").alias("carrier"))
 
 
+def bill_links(attachments: DataFrame, document_template: str = "https://files.example.com/docs/") -> DataFrame:
+    """House and master bill links per job from customer-shared attachments, one row per job.
+
+    ``attachments``: (job_no, kind, document_id, shared); of several shared
+    documents of one kind the largest id is linked.
+    """
+    shared = attachments.filter(F.coalesce(F.col("shared"), F.lit(False)) & F.col("job_no").isNotNull())
+    per_job = shared.groupBy("job_no").agg(
+        F.max(F.when(F.col("kind") == "house_bill", F.col("document_id"))).alias("_hb"),
+        F.max(F.when(F.col("kind") == "master_bill", F.col("document_id"))).alias("_mb"))
+    return per_job.select("job_no", F.concat(F.lit(document_template), F.col("_hb")).alias("house_bill_link"),
+                          F.concat(F.lit(document_template), F.col("_mb")).alias("master_bill_link"))
+
+
+def share_columns(share_template: str = "https://track.example.com/share/") -> dict[str, Column]:
+    """Share link (container, or job for air, land and rows without a container) and booking number."""
+    by_job = mode_of(F.col("service")).isin("AIR", "LAND") | ~present(F.col("container_no"))
+    target = F.when(by_job, F.col("job_no")).otherwise(F.col("container_no"))
+    return {"share_link": F.concat(F.lit(share_template), target),
+            "booking_no": F.coalesce(F.col("house_no"), F.col("master_no"))}
+
+
 def with_links(rows: DataFrame, share_template: str = "https://track.example.com/share/",
                attachments: DataFrame | None = None,
                document_template: str = "https://files.example.com/docs/") -> DataFrame:
     """Add the share link, house and master bill links and the booking number of each row.
 
-    The share link points at the container, or at the job for air and land
-    and rows without a container. ``attachments`` (job_no, kind, document_id,
-    shared) supplies bill-of-lading documents; only customer-shared ones are
-    linked, reduced to one document per job and kind before the join.
+    Bill links come from ``bill_links`` (one row per job), so rows are never
+    multiplied; without attachments they are null.
     """
-    by_job = mode_of(F.col("service")).isin("AIR", "LAND") | ~present(F.col("container_no"))
-    target = F.when(by_job, F.col("job_no")).otherwise(F.col("container_no"))
-    rows = rows.withColumn("share_link", F.concat(F.lit(share_template), target))
     if attachments is not None:
-        shared = attachments.filter(F.coalesce(F.col("shared"), F.lit(False))).groupBy(
-            F.col("job_no").alias("_job")).agg(
-            F.max(F.when(F.col("kind") == "house_bill", F.col("document_id"))).alias("_hb"),
-            F.max(F.when(F.col("kind") == "master_bill", F.col("document_id"))).alias("_mb"))
-        rows = rows.join(shared, rows["job_no"] == shared["_job"], "left").withColumn(
-            "house_bill_link", F.concat(F.lit(document_template), F.col("_hb"))).withColumn(
-            "master_bill_link", F.concat(F.lit(document_template), F.col("_mb"))).drop("_job", "_hb", "_mb")
+        links = bill_links(attachments, document_template).withColumnRenamed("job_no", "_job")
+        rows = rows.join(links, rows["job_no"] == links["_job"], "left").drop("_job")
     else:
         rows = rows.withColumn("house_bill_link", F.lit(None).cast("string")).withColumn(
             "master_bill_link", F.lit(None).cast("string"))
-    return rows.withColumn("booking_no", F.coalesce(F.col("house_no"), F.col("master_no")))
+    return rows.select("*", *[v.alias(k) for k, v in share_columns(share_template).items()])
 
 
 def shipment_links(tracker: DataFrame, share_template: str = "https://track.example.com/share/",
@@ -280,7 +309,8 @@ def with_port_names(rows: DataFrame, ports: DataFrame | None) -> DataFrame:
             rows = rows.withColumn(f"{role}_name", F.lit(None).cast("string")).withColumn(
                 f"{role}_country", F.lit(None).cast("string"))
         return rows
-    dim = one_port_per_code(ports)
+    # Ports of the world are a bounded dimension: computed once, size-checked and broadcast to all three look-ups.
+    dim = broadcast_if_bounded(one_port_per_code(ports), config.BROADCAST_MAX_ROWS)
     rows = rows.withColumn("_mode", F.upper(mode_of(F.col("service"))))
     for role in roles:
         named = dim.select(F.col("mode").alias("_mode"), F.col("code").alias(role),
@@ -319,29 +349,44 @@ def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, p
     rows = rows.select("*", *[v.alias(k) for k, v in cargo.items() if k != "mode"],
                        mode_of(F.col("service")).alias("mode"), travel_days().alias("travel_days"),
                        *[v.alias(k) for k, v in quality.items()])
+    # Key-based enrichments are assembled on the distinct (shipment, office, job, client) keys, a table far
+    # smaller than the fact, and joined to the fact once: at scale they grow with the data and could not be
+    # broadcast, and one join on these keys replaces a shuffle of the wide fact per enrichment.
+    keys = rows.select("shipment_id", "office", "job_no", "client_id").distinct()
     names = shipments.select("shipment_id", "client", "origin", "destination", "sales_user", "account_manager",
                              "operations_user")
-    rows = rows.join(names, "shipment_id", "left")
-    dc = last_date_change(tracker, changes)
-    rows = rows.join(dc, ["shipment_id", "office"], "left").withColumn(
+    enrich = keys.join(names, "shipment_id", "left")
+    enrich = enrich.join(last_date_change(tracker, changes), ["shipment_id", "office"], "left").withColumn(
         "change_band", recency_band(F.col("last_change"), as_of))
-    rows = rows.join(feed_errors(tracker).select("job_no", "office", "fields", "reasons"), ["job_no", "office"], "left")
-    rows = with_port_names(with_links(with_carrier(rows, airlines, carriers), attachments=attachments), ports)
-    rows = rows.withColumn("tracking_state", F.when(F.col("loading").isNull(), "Initialized").otherwise("Loaded"))
-    rows = rows.withColumn("local_handling", F.col("origin_port") == F.col("destination_port"))
+    enrich = enrich.join(feed_errors(tracker).select("job_no", "office", "fields", "reasons"), ["job_no", "office"],
+                         "left")
+    if attachments is not None:
+        enrich = enrich.join(bill_links(attachments), "job_no", "left")
+    else:
+        enrich = enrich.withColumn("house_bill_link", F.lit(None).cast("string")).withColumn(
+            "master_bill_link", F.lit(None).cast("string"))
     if profile == "client":
         roll = shipment_rollup(tracker_scope(tracker, since)).drop("rows")
         roll = roll.select("job_no", "client_id", *[F.col(c).alias(f"job_{c}") for c in roll.columns
                                                     if c not in ("job_no", "client_id")])
-        rows = rows.join(roll, ["job_no", "client_id"], "left")
-    if profile != "app":
-        rows = rows.drop("sales_user", "account_manager", "operations_user")
+        enrich = enrich.join(roll, ["job_no", "client_id"], "left")
     if profile == "demo":
         if aliases is not None:
-            rows = rows.join(aliases.select("client_id", "alias"), "client_id", "left").withColumn(
-                "client", F.coalesce(F.col("alias"), F.lit("Client"))).drop("alias")
+            enrich = enrich.join(aliases.groupBy("client_id").agg(F.min("alias").alias("alias")), "client_id",
+                                 "left").withColumn("client", F.coalesce(F.col("alias"), F.lit("Client"))).drop("alias")
         else:
-            rows = rows.withColumn("client", F.concat(F.lit("Client "), F.col("client_id").cast("string")))
+            enrich = enrich.withColumn("client", F.concat(F.lit("Client "), F.col("client_id").cast("string")))
+    if profile != "app":
+        enrich = enrich.drop("sales_user", "account_manager", "operations_user")
+    key_names = ["shipment_id", "office", "job_no", "client_id"]
+    enrich = enrich.select(*[F.col(k).alias(f"_k_{k}") for k in key_names],
+                           *[c for c in enrich.columns if c not in key_names])
+    on = [rows[k].eqNullSafe(enrich[f"_k_{k}"]) for k in key_names]
+    rows = rows.join(enrich, on, "left").drop(*[f"_k_{k}" for k in key_names])
+    rows = with_port_names(with_carrier(rows, airlines, carriers), ports)
+    rows = rows.select("*", *[v.alias(k) for k, v in share_columns().items()])
+    rows = rows.withColumn("tracking_state", F.when(F.col("loading").isNull(), "Initialized").otherwise("Loaded"))
+    rows = rows.withColumn("local_handling", F.col("origin_port") == F.col("destination_port"))
     return rows.drop("cargo", "equipment_details", "packing_lists", "co2", "feed_missing_data")
 
 
