@@ -791,12 +791,20 @@ def invoice_rollup(costs: DataFrame, invoices: DataFrame, categories: dict = con
 # --------------------------------------------------------------------------------------------
 
 
-def collapse_to_freight_order(lines: DataFrame, links: DataFrame, fos: DataFrame) -> DataFrame:
-    """One row per live freight order, led by its line with the earliest need-by date."""
+def collapse_to_freight_order(lines: DataFrame, links: DataFrame, fos: DataFrame,
+                              carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """One row per live freight order, led by its line with the earliest need-by date.
+
+    ``carry`` names further line columns to take from the primary line. They
+    ride in the same ``min(struct)`` that picks it (the unique line id
+    decides before any carried field), so no second join on the primary line
+    id is needed.
+    """
     live = fos.filter(F.col("deleted_at").isNull()).select("fo_id")
-    rows = (distinct_links(links).join(lines.select("line_id", "po_no", "need_by"), "line_id")
+    extra = [c for c in carry if c not in ("line_id", "po_no", "need_by")]
+    rows = (distinct_links(links).join(lines.select("line_id", "po_no", "need_by", *extra), "line_id")
             .join(live, "fo_id", "left_semi"))
-    primary = F.min(F.struct(F.col("need_by").isNull().alias("n"), "need_by", "line_id", "po_no"))
+    primary = F.min(F.struct(F.col("need_by").isNull().alias("n"), "need_by", "line_id", "po_no", *extra))
     agg = rows.groupBy("fo_id").agg(
         primary.alias("p"), F.count_distinct("line_id").alias("line_count"),
         F.collect_set("po_no").alias("_po_nos"), F.sum("quantity").cast(DEC).alias("total_shipped"),
@@ -806,6 +814,7 @@ def collapse_to_freight_order(lines: DataFrame, links: DataFrame, fos: DataFrame
         "fo_id", F.col("p")["line_id"].alias("primary_line_id"), F.col("p")["po_no"].alias("primary_po_no"),
         F.col("p")["need_by"].alias("primary_need_by"), "line_count",
         sorted_join(others, ", ").alias("other_po_nos"), "total_shipped",
+        *[F.col("p")[c].alias(c) for c in extra],
     )
 
 
