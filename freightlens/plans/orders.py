@@ -7,8 +7,8 @@ what has shipped, what is outstanding, what is late, and why.
 
 Scale notes:
 
-* The shipment document is parsed once per freight order (or per link pair,
-  when the document depends on the ordering office) and read with field
+* The shipment document is parsed once per freight order and document
+  (local or remote office) and read in layered projections with field
   access and higher-order functions; nothing leaves the JVM.
 * Per-line and per-order roll-ups are aggregates with map-side combining
   (``min(struct)`` instead of a sorted window for "first by need-by date").
@@ -18,14 +18,12 @@ Scale notes:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.functions.dates import as_date, days, text_date
-from freightlens.functions.docs import SHIPMENT_DOC, first_named, is_json_object, leading_int, milestone, parse, text_array
+from freightlens.functions.docs import SHIPMENT_DOC, first_named, leading_int, milestone, parse, text_array
 from freightlens.functions.text import after_first, before_first, join_in_order, lookup, plain_decimal, sorted_join
 from freightlens.operators.relational import position_in_group
 
