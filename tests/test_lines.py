@@ -101,3 +101,17 @@ def test_day_target_masters_never_multiply_pairs(spark):
     assert len(r) == 2
     assert (r[1]["supplier_days"], r[1]["country_days"], r[1]["committed_lead_time"]) == (12, 30, 57)
     assert r[2]["committed_lead_time"] == 0  # cancelled lines get no commitment
+
+
+def test_null_keys_spread_but_never_match(spark):
+    from pyspark.sql import functions as F
+
+    from freightlens.operators.relational import left_join_spreading_nulls
+
+    fact = spark.createDataFrame([(i, None if i % 2 else i % 5) for i in range(40)], "row long, key long")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(5)] + [(None, "null key")], "key long, value string")
+    got = left_join_spreading_nulls(fact, dim, "key", ["row"], buckets=8)
+    plain = fact.join(dim, "key", "left")
+    assert sorted(map(tuple, got.select("row", "key", "value").collect())) == \
+        sorted(map(tuple, plain.select("row", "key", "value").collect()))
+    assert got.filter(F.col("key").isNull() & F.col("value").isNotNull()).count() == 0
