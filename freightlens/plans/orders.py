@@ -25,7 +25,7 @@ from freightlens import config
 from freightlens.functions.dates import as_date, days, text_date
 from freightlens.functions.docs import SHIPMENT_DOC, first_named, leading_int, milestone, parse, text_array
 from freightlens.functions.text import after_first, before_first, join_in_order, lookup, plain_decimal, sorted_join
-from freightlens.operators.relational import position_in_group
+from freightlens.operators.relational import left_join_spreading_nulls, position_in_group
 
 DEC = "decimal(18,4)"
 
@@ -770,9 +770,10 @@ def first_invoice_id(invoice_ids: Column) -> Column:
 
 def invoice_rollup(costs: DataFrame, invoices: DataFrame, categories: dict = config.CHARGE_CATEGORIES) -> DataFrame:
     live = invoices.filter(~F.coalesce(F.col("voided"), F.lit(False))).select("invoice_id", "serial_no")
-    items = costs.select("shipment_id", charge_category(F.col("charge"), categories).alias("category"),
+    items = costs.select("cost_id", "shipment_id", charge_category(F.col("charge"), categories).alias("category"),
                          first_invoice_id(F.col("invoice_ids")).alias("invoice_id"))
-    matched = items.join(live, "invoice_id", "left")
+    # Items without an invoice id are spread over the join instead of meeting in one task.
+    matched = left_join_spreading_nulls(items, live, "invoice_id", ["cost_id"])
     ancillary = F.coalesce(F.col("category") == "ancillary", F.lit(False))
     agg = matched.groupBy("shipment_id").agg(
         F.array_sort(F.collect_set(F.when(~ancillary, F.col("serial_no")))).alias("_main"),

@@ -20,7 +20,7 @@ from freightlens import config
 from freightlens.functions.dates import as_date, days
 from freightlens.functions.docs import CARGO, CO2, EQUIPMENT, FEED_ERRORS, PACKING_LISTS, parse, parse_list
 from freightlens.functions.text import present
-from freightlens.operators.relational import broadcast_if_bounded, concat_agg
+from freightlens.operators.relational import broadcast_if_bounded, concat_agg, left_join_spreading_nulls
 from freightlens.plans.masters import one_port_per_code
 
 DEC = "decimal(18,4)"
@@ -280,8 +280,8 @@ def with_links(rows: DataFrame, share_template: str = "https://track.example.com
     multiplied; without attachments they are null.
     """
     if attachments is not None:
-        links = bill_links(attachments, document_template).withColumnRenamed("job_no", "_job")
-        rows = rows.join(links, rows["job_no"] == links["_job"], "left").drop("_job")
+        rows = left_join_spreading_nulls(rows, bill_links(attachments, document_template), "job_no",
+                                         ["shipment_id", "container_no"])
     else:
         rows = rows.withColumn("house_bill_link", F.lit(None).cast("string")).withColumn(
             "master_bill_link", F.lit(None).cast("string"))
