@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens import config
+from freightlens.operators.relational import left_join_spreading_nulls
 from freightlens.plans.orders import attribute_columns, link_pairs, with_document
 
 DEC = "decimal(18,4)"
@@ -77,8 +78,9 @@ def resolve_geography(fos: DataFrame, tracker: DataFrame, ports: DataFrame, coun
     names = countries.filter(F.col("code").isNotNull()).groupBy(
         F.col("code").alias("destination_country_code")).agg(F.max("name").alias("c_name"))
     rows = (rows.join(origin, ["mode", "origin_port"], "left").join(dest, ["mode", "destination_port"], "left")
-            .join(names, "destination_country_code", "left")
-            .join(discharge_per_job(tracker), "job_no", "left"))
+            .join(names, "destination_country_code", "left"))
+    # Orders without a job yet are spread over the per-job join instead of meeting in one task.
+    rows = left_join_spreading_nulls(rows, discharge_per_job(tracker), "job_no", ["fo_id"])
 
     looked_up = F.col("mode").isin("SEA", "AIR")
     land = F.col("mode") == "LAND"
