@@ -130,3 +130,15 @@ def left_join_spreading_nulls(fact: DataFrame, dim: DataFrame, key: str, spread_
     left = fact.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
     right = dim.withColumn("_salt", F.lit(0))
     return left.join(right, [key, "_salt"], "left").drop("_salt")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed into the cluster's checkpoint folder, when one is configured.
+
+    For a result that a plan reads twice: it is computed once and both reads
+    use the stored copy, which also survives the loss of the executors that
+    computed it. Without a checkpoint folder the plan is returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
