@@ -20,8 +20,8 @@ taken whole; the composition is linear in their length.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ class _Arcs(dict):
 class PieceTransducer:
     """The compiled transducer of one model, given as the bytes of its file."""
 
-    def __init__(self, model: bytes, pairs_held: int = 500_000):
+    def __init__(self, model: bytes, pairs_held: int = 500_000, words_held: int = 600_000):
         from sentencepiece import SentencePieceProcessor
 
         source = SentencePieceProcessor(model_proto=model)
@@ -80,7 +80,7 @@ class PieceTransducer:
         self.arcs = _Arcs(self.ids)
         self.stable: dict[tuple[int, int], bool] = {}
         self.pairs_held = pairs_held
-        self.memo = Memo(self.shortest_paths)
+        self.memo = Memo(self.shortest_paths, words_held)
 
     def merges(self, text: str) -> list[str]:
         """``text`` after the model's merges: the best-scored neighbours first, the leftmost of equals."""
@@ -104,8 +104,8 @@ class PieceTransducer:
             known = self.stable[a, b] = self.merges(left + right) == [left, right]
         return known
 
-    def shortest_paths(self, words: list[str]) -> list[tuple[int, ...]]:
-        """For each word (spaces written as ``▁``), the ids on the one path of finite weight through it.
+    def shortest_paths(self, words: list[str]) -> list[bytes]:
+        """For each word (spaces written as ``▁``), the ids, as 32-bit numbers, on the one path of finite weight through it.
 
         Words are taken in order, so that each keeps the states of the
         beginning that it shares with the word before.
@@ -139,7 +139,8 @@ class PieceTransducer:
                 else:
                     path.append(state[end])
                 end = back[end]
-            paths[word] = tuple(reversed(path))  # tuples of numbers cost the garbage collector nothing
+            path.reverse()
+            paths[word] = array("i", path).tobytes()
             before = word
         return [paths[w] for w in words]
 
@@ -158,14 +159,14 @@ class PieceTransducer:
             run += SPACE
         return words + [run[:-1]] if len(run) > 1 else words
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [self.normalise(t) for t in texts]
         known = self.memo.of(words)
-        return [list(chain.from_iterable(map(known.__getitem__, w))) for w in words]
+        return [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
 
-    def decode(self, pieces: list[int]) -> str:
+    def decode(self, pieces: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, pieces)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.bytes.__getitem__, pieces.tolist())).decode("utf-8", "replace")[1:]
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "encoded") -> DataFrame:
@@ -184,7 +185,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
             restored = [t is not None and transducer.decode(p) == t for t, p in zip(given, found)]
             sizes = np.array([len(p) for p in found], np.int64)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            flat = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))
+            flat = np.concatenate([np.zeros(0, np.int32), *found])
             pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=texts.is_null() if texts.null_count else None)
             return struct(pieces=pieces, n_pieces=sizes, restored=restored)
 
