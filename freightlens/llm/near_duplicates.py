@@ -9,8 +9,8 @@ members count once.
 In a bucket, each set is a point whose coordinates count its shingles in ``GROUPS`` hash
 groups. The points are packed into the leaves of an R-tree. The overlap of two sets
 is at most the sum of their coordinates' minima, and that of a set and anything in a leaf at most
-the same sum with the leaf's upper corner, so most leaves and points fall away unread.
-For the rest the overlap is counted. Pairs that are already linked through others are passed over:
+the same sum with the leaf's upper corner, so most leaves and points fall away. Only for sets that may
+still be linked are the shingles themselves sent, once each, and their overlaps counted. Pairs that are already linked through others are passed over:
 the result is every component, and no link between components is lost.
 
 Words are runs of anything but ASCII white space, A-Z without case. A text
@@ -65,52 +65,68 @@ def linked(common: np.ndarray, a: int, b: np.ndarray, percent: int) -> np.ndarra
     return 100 * common >= percent * (a + b - common)
 
 
+def point(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each hash group."""
+    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+
+
 class CountTree:
     """Sets as points of group counts, packed by size into leaves with an upper corner each."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.percent = percent
-        self.order = np.argsort([len(s) for s in sets], kind="stable")
-        sets = [sets[i] for i in self.order]
-        self.sizes = np.array([len(s) for s in sets])
-        self.of = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.members = np.concatenate(sets)
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        groups = (self.members % np.uint64(GROUPS)).astype(np.int64)
-        self.points = np.bincount(owner * GROUPS + groups, minlength=len(sets) * GROUPS).reshape(-1, GROUPS)
-        self.leaves = np.arange(0, len(sets), LEAF)
-        self.corners = np.maximum.reduceat(self.points, self.leaves)
-        self.smallest = self.sizes[self.leaves]
-        _, self.numbers = np.unique(self.members, return_inverse=True)
-        self.mark = np.zeros(self.numbers.max() + 1, np.int64)
-
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Links that join all that belongs together, as indexes of the given sets."""
-        root = np.arange(len(self.sizes))
-        for a in range(len(root) - 1):
-            size, point = self.sizes[a], self.points[a]
-            first = a // LEAF
-            bound = np.minimum(self.corners[first:], point).sum(axis=1)
-            leaves = first + np.flatnonzero(linked(bound, size, np.maximum(self.smallest[first:], bound), self.percent))
-            if not len(leaves):
-                continue
-            near = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-            near = near[(near > a) & (near < len(root))]
-            near = near[root[near] != root[a]]
-            near = near[linked(np.minimum(self.points[near], point).sum(axis=1), size, self.sizes[near], self.percent)]
-            if not len(near):
-                continue
-            own = self.numbers[self.of[a]:self.of[a + 1]]
-            self.mark[own] = 1
-            sizes = self.sizes[near]
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            places = np.repeat(self.of[near] - starts, sizes) + np.arange(sizes.sum())
-            common = np.add.reduceat(self.mark[self.numbers[places]], starts)
-            self.mark[own] = 0
-            for b in near[linked(common, size, sizes, self.percent)].tolist():
-                if root[a] != root[b]:
-                    root[root == root[b]] = root[a]
-                    yield int(self.order[a]), int(self.order[b])
+    def __init__(self, points: np.ndarray, percent: int):
+        sizes = points.sum(axis=1)
+        self.order = np.argsort(sizes, kind="stable")
+        self.points, self.sizes, self.percent = points[self.order], sizes[self.order], percent
+        leaves = np.arange(0, len(points), LEAF)
+        self.corners, self.smallest = np.maximum.reduceat(self.points, leaves), self.sizes[leaves]
+        self.root = np.arange(len(points))
+
+    def near(self, a: int) -> np.ndarray:
+        """Points after ``a``, not yet joined with it, whose sets can be similar to its own."""
+        size, point, first = self.sizes[a], self.points[a], a // LEAF
+        bound = np.minimum(self.corners[first:], point).sum(axis=1)
+        leaves = first + np.flatnonzero(linked(bound, size, np.maximum(self.smallest[first:], bound), self.percent))
+        found = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
+        found = found[(found > a) & (found < len(self.root))]
+        found = found[self.root[found] != self.root[a]]
+        return found[linked(np.minimum(self.points[found], point).sum(axis=1), size, self.sizes[found], self.percent)]
+
+    def join(self, a: int, b: int) -> bool:
+        """Note that two points belong together; false if that was known."""
+        if self.root[a] == self.root[b]:
+            return False
+        self.root[self.root == self.root[b]] = self.root[a]
+        return True
+
+
+def possible_links(points: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Index pairs that join all points whose sets may be linked, directly or through others."""
+    tree = CountTree(points, percent)
+    for a in range(len(points) - 1):
+        for b in tree.near(a).tolist():
+            if tree.join(a, b):
+                yield int(tree.order[a]), int(tree.order[b])
+
+
+def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links, as indexes of ``sets``, that join all sets that belong together."""
+    tree = CountTree(np.array([point(s) for s in sets]), percent)
+    of = np.concatenate([[0], np.cumsum(tree.sizes)])
+    members = np.unique(np.concatenate([sets[i] for i in tree.order]), return_inverse=True)[1]
+    mark = np.zeros(members.max() + 1, np.int64)
+    for a in range(len(sets) - 1):
+        near = tree.near(a)
+        if not len(near):
+            continue
+        own = members[of[a]:of[a + 1]]
+        mark[own] = 1
+        sizes = tree.sizes[near]
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        common = np.add.reduceat(mark[members[np.repeat(of[near] - starts, sizes) + np.arange(sizes.sum())]], starts)
+        mark[own] = 0
+        for b in near[linked(common, tree.sizes[a], sizes, percent)].tolist():
+            if tree.join(a, b):
+                yield int(tree.order[a]), int(tree.order[b])
 
 
 def pack(shingles: np.ndarray) -> bytes:
@@ -152,6 +168,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
         keys = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
         return keys, np.repeat(np.array([n for n, _ in sets], np.int64), [len(h) for h in heads])
 
+    def possible(ids, points):
+        points = np.frombuffer(b"".join(points), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        yield from ((int(ids[a]), int(ids[b])) for a, b in possible_links(points, percent))
+
+    def verified(ids, packed):
+        yield from ((int(ids[a]), int(ids[b])) for a, b in links([unpack(p) for p in packed], percent))
+
     summary = _sets(source, size, "id long, n_shingles long, vertex long", summaries).checkpoint()
     first = summary.filter("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"))
 
@@ -160,41 +183,47 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     keys = keys.withColumn("other", F.min("vertex").over(bucket) != F.max("vertex").over(bucket)).filter("other")
     keys = keys.select("key", "vertex").distinct()
     keys = keys.withColumn("members", F.bit_xor(F.xxhash64("vertex")).over(bucket)).withColumn("n", F.count("*").over(bucket))
-    meeting = keys.select("members", "n", "vertex").distinct().join(first, "vertex")
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    own, other = F.pmod(F.xxhash64("vertex"), tiles).cast("int"), F.explode(F.sequence(F.lit(0), tiles - 1))
-    meeting = meeting.select("members", "id", own.alias("own"), other.alias("other")).select(
-        F.xxhash64("members", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "id")
+    meeting = tiled(keys.select("members", "n", "vertex").distinct().join(first, "vertex"), "members")
 
+    points = _sets(source, size, "id long, point binary", lambda ids, sets: (ids, [point(s).astype("<u4").tobytes() for s in sets]))
+    near = connected_components(_by_bucket(meeting.join(points, "id"), "point", possible))
+    near = near.withColumn("n", F.count("*").over(Window.partitionBy("component"))).withColumnRenamed("vertex", "id")
     sets = _sets(source, size, "id long, shingles binary", lambda ids, sets: (ids, [pack(s) for s in sets]))
-    links = meeting.join(sets, "id").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_links(percent), "a long, b long")
-    component = connected_components(links)
+    found = _by_bucket(tiled(near, "component").join(sets, "id"), "shingles", verified)
+    component = connected_components(found)
     found = summary.join(first.withColumnRenamed("id", "vertex_id"), "vertex", "left").join(
         component.withColumnRenamed("vertex", "vertex_id"), "vertex_id", "left")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "vertex_id", "id").alias("component_id"))
 
 
-def _links(percent: int):
-    def compare(ids: list[int], packed: list[bytes]) -> Iterator[tuple[int, int]]:
-        if len(ids) > 1:
-            for a, b in CountTree([unpack(p) for p in packed], percent).links():
-                yield ids[a], ids[b]
+def tiled(rows: DataFrame, group: str) -> DataFrame:
+    """``bucket`` and ``id`` for rows of groups with ``n`` members.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, ids, packed = None, [], []
+    A group of more than ``TILE`` members becomes a bucket for every two of its tiles, so that
+    all pairs still meet, but never all members.
+    """
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    rows = rows.select(group, "id", F.pmod(F.xxhash64("id"), tiles).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+    return rows.select(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "id")
 
-        def batch_of(found):
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
+def _by_bucket(rows: DataFrame, value: str, pairs) -> DataFrame:
+    """Links ``(a, b)`` that ``pairs(ids, values)`` finds in each bucket with more than one row; a task holds one bucket at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, ids, values = None, [], []
         for batch in batches:
             found = []
-            for bucket, doc, shingles in zip(*(batch.column(c).to_pylist() for c in ("bucket", "id", "shingles"))):
-                if bucket != at:
-                    found += compare(ids, packed)
-                    at, ids, packed = bucket, [], []
+            for key, doc, content in zip(*(batch.column(c).to_pylist() for c in ("bucket", "id", value))):
+                if key != at:
+                    found += pairs(np.array(ids), values) if len(ids) > 1 else []
+                    at, ids, values = key, [], []
                 ids.append(doc)
-                packed.append(shingles)
-            yield batch_of(found)
-        yield batch_of(list(compare(ids, packed)))
+                values.append(content)
+            yield _pairs(found)
+        yield _pairs(list(pairs(np.array(ids), values)) if len(ids) > 1 else [])
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long")
+
 
-    return run
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
