@@ -8,6 +8,7 @@ number or the length of a batch's texts (only on the longest single text).
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batch: pa.RecordBatch, text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -58,6 +59,8 @@ def annotate(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], pa.Array]
             for part in text_slices(batch, text):
                 yield pa.RecordBatch.from_arrays([*part.columns, say(part.column(text))],
                                                  names=[*part.schema.names, into])
+        del say
+        gc.collect()  # what a judge remembers refers to itself, and the next task in this process needs the room
 
     return docs.mapInArrow(run, schema)
 

@@ -31,10 +31,10 @@ from freightlens.llm.columns import text_slices
 from freightlens.llm.components import connected_components
 from freightlens.llm.words import NOT_SPACE, mix, sequence_hashes, split, whole_windows
 
-GROUPS = 64
+GROUPS, MOST_GROUPS = 64, 4096
 LEAF = 32
-#: Members of a bucket that are compared in one task; larger buckets are compared in tiles.
-TILE = 8192
+#: Points, and shingles, that are compared in one task; larger buckets are compared in tiles.
+TILE_POINTS, TILE_SHINGLES = 8192, 1_000_000
 _SET_BITS = np.uint64(2**40 - 1)
 
 
@@ -65,9 +65,14 @@ def linked(common: np.ndarray, a: int, b: np.ndarray, percent: int) -> np.ndarra
     return 100 * common >= percent * (a + b - common)
 
 
-def point(shingles: np.ndarray) -> np.ndarray:
+def groups_for(size: int) -> int:
+    """Number of hash groups that tells sets of this size apart: about one for eight shingles, a power of two."""
+    return min(max(GROUPS, 1 << (max(size, 1) - 1).bit_length() >> 3), MOST_GROUPS)
+
+
+def point(shingles: np.ndarray, groups: int) -> np.ndarray:
     """How many shingles fall into each hash group."""
-    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32)
 
 
 class CountTree:
@@ -99,18 +104,27 @@ class CountTree:
         return True
 
 
-def possible_links(points: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Index pairs that join all points whose sets may be linked, directly or through others."""
-    tree = CountTree(points, percent)
-    for a in range(len(points) - 1):
-        for b in tree.near(a).tolist():
-            if tree.join(a, b):
-                yield int(tree.order[a]), int(tree.order[b])
+def possible_links(points: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Index pairs that join all points whose sets may be linked, directly or through others.
+
+    Larger sets have points of more groups. A set is compared with those of as many groups and, folded to its
+    own number, with those of twice as many; others differ too much in size.
+    """
+    groups = np.array([len(p) for p in points])
+    for width in np.unique(groups).tolist():
+        own, wider = np.flatnonzero(groups == width), np.flatnonzero(groups == 2 * width)
+        folded = [points[i][:width] + points[i][width:] for i in wider]
+        chosen = np.concatenate([own, wider])
+        tree = CountTree(np.array([points[i] for i in own] + folded), percent)
+        for a in np.flatnonzero(tree.order < len(own)).tolist():
+            for b in tree.near(a).tolist():
+                if tree.join(a, b):
+                    yield int(chosen[tree.order[a]]), int(chosen[tree.order[b]])
 
 
 def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links, as indexes of ``sets``, that join all sets that belong together."""
-    tree = CountTree(np.array([point(s) for s in sets]), percent)
+    tree = CountTree(np.array([point(s, GROUPS) for s in sets]), percent)
     of = np.concatenate([[0], np.cumsum(tree.sizes)])
     members = np.unique(np.concatenate([sets[i] for i in tree.order]), return_inverse=True)[1]
     mark = np.zeros(members.max() + 1, np.int64)
@@ -169,40 +183,40 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
         return keys, np.repeat(np.array([n for n, _ in sets], np.int64), [len(h) for h in heads])
 
     def possible(ids, points):
-        points = np.frombuffer(b"".join(points), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        points = [np.frombuffer(p, np.int32) for p in points]
         yield from ((int(ids[a]), int(ids[b])) for a, b in possible_links(points, percent))
 
     def verified(ids, packed):
         yield from ((int(ids[a]), int(ids[b])) for a, b in links([unpack(p) for p in packed], percent))
 
     summary = _sets(source, size, "id long, n_shingles long, vertex long", summaries).checkpoint()
-    first = summary.filter("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"))
+    first = summary.filter("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
 
     bucket = Window.partitionBy("key")
     keys = _sets(source, size, "key long, vertex long", prefixes).repartition("key")
     keys = keys.withColumn("other", F.min("vertex").over(bucket) != F.max("vertex").over(bucket)).filter("other")
     keys = keys.select("key", "vertex").distinct()
     keys = keys.withColumn("members", F.bit_xor(F.xxhash64("vertex")).over(bucket)).withColumn("n", F.count("*").over(bucket))
-    meeting = tiled(keys.select("members", "n", "vertex").distinct().join(first, "vertex"), "members")
+    meeting = tiled(keys.select("members", "n", "vertex").distinct().join(first, "vertex"), "members", TILE_POINTS)
 
-    points = _sets(source, size, "id long, point binary", lambda ids, sets: (ids, [point(s).astype("<u4").tobytes() for s in sets]))
+    points = _sets(source, size, "id long, point binary", lambda ids, sets: (ids, [point(s, groups_for(len(s))).tobytes() for s in sets]))
     near = connected_components(_by_bucket(meeting.join(points, "id"), "point", possible))
-    near = near.withColumn("n", F.count("*").over(Window.partitionBy("component"))).withColumnRenamed("vertex", "id")
+    near = near.withColumnRenamed("vertex", "id").join(first, "id").withColumn("n", F.sum("size").over(Window.partitionBy("component")))
     sets = _sets(source, size, "id long, shingles binary", lambda ids, sets: (ids, [pack(s) for s in sets]))
-    found = _by_bucket(tiled(near, "component").join(sets, "id"), "shingles", verified)
+    found = _by_bucket(tiled(near, "component", TILE_SHINGLES).join(sets, "id"), "shingles", verified)
     component = connected_components(found)
-    found = summary.join(first.withColumnRenamed("id", "vertex_id"), "vertex", "left").join(
+    found = summary.join(first.select("vertex", F.col("id").alias("vertex_id")), "vertex", "left").join(
         component.withColumnRenamed("vertex", "vertex_id"), "vertex_id", "left")
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "vertex_id", "id").alias("component_id"))
 
 
-def tiled(rows: DataFrame, group: str) -> DataFrame:
-    """``bucket`` and ``id`` for rows of groups with ``n`` members.
+def tiled(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """``bucket`` and ``id`` for rows of groups with a total size of ``n``.
 
-    A group of more than ``TILE`` members becomes a bucket for every two of its tiles, so that
+    A group larger than ``most`` becomes a bucket for every two of its tiles, so that
     all pairs still meet, but never all members.
     """
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    tiles = F.ceil(F.col("n") / most).cast("int")
     rows = rows.select(group, "id", F.pmod(F.xxhash64("id"), tiles).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
     return rows.select(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "id")
 

@@ -57,7 +57,7 @@ class _Arcs(dict):
 class PieceTransducer:
     """The compiled transducer of one model, given as the bytes of its file."""
 
-    def __init__(self, model: bytes, pairs_held: int = 500_000, words_held: int = 600_000):
+    def __init__(self, model: bytes, pairs_held: int = 300_000, words_held: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         source = SentencePieceProcessor(model_proto=model)
