@@ -7,8 +7,8 @@ base ``BASE`` after the other, so a prediction costs two short softmaxes instead
 over the whole vocabulary. A document's score is the sum of the
 log-probabilities of all its tokens, each masked in turn.
 
-Training goes over every document. Each task starts from the same weights, masks every
-``STRIDE``-th token and descends over its rows; Spark then averages the tasks' weights,
+Training goes over every document. Each task starts from the same weights, masks one token
+in eight at random and descends over its rows; Spark then averages the tasks' weights,
 in pieces, by the number of predictions behind them. Only the average, of
 fixed size, comes to the driver.
 
@@ -31,7 +31,8 @@ BASE = 64
 RARE = 1024
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
-STRIDE = 8
+#: Share of tokens that are masked in a round of training.
+MASKED = 1 / 8
 BATCH = 4096
 
 
@@ -150,10 +151,11 @@ def _averaged(docs: DataFrame, vocabulary: Vocabulary, start: WindowNetwork, tex
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = WindowNetwork({k: w.copy() for k, w in start.weights.items()}), 0
+        draw = np.random.default_rng(3)
         for batch in batches:
             for part in text_slices(batch, text):
                 numbers, places, _ = vocabulary.read(part.column(text))
-                places = places[seen % STRIDE::STRIDE]
+                places = places[draw.random(len(places)) < MASKED]
                 for i in range(0, len(places), BATCH // 4):
                     network.step(numbers, places[i:i + BATCH // 4])
                 seen += len(places)
