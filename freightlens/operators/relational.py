@@ -116,19 +116,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def left_join_spreading_nulls(fact: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str],
-                              buckets: int = 256) -> DataFrame:
+def left_join_spreading_nulls(fact: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left join on ``key`` where many fact rows may have a null key.
 
     A null key never matches, yet a hash join would send every such row to
     the one partition that null hashes to. Null-key rows therefore get a
-    deterministic salt from ``spread_by`` (0 to ``buckets`` - 1) and the join
+    deterministic salt from ``spread_by``, a full hash, and the join
     runs on (key, salt) with salt 0 on the dimension side: matches are
     exactly those of the plain join, and the unmatched rows spread evenly.
     """
-    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)))
-    left = fact.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int"))
-    right = dim.withColumn("_salt", F.lit(0))
+    salt = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in spread_by]))
+    left = fact.withColumn("_salt", F.coalesce(salt, F.lit(0).cast("long")))
+    right = dim.withColumn("_salt", F.lit(0).cast("long"))
     return left.join(right, [key, "_salt"], "left").drop("_salt")
 
 

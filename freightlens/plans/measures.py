@@ -199,7 +199,7 @@ def visibility_window(tracker: DataFrame, visibility: DataFrame, default_from=No
     after aggregation, so it joins without multiplying rows.
     """
     cols = [c for c in ("scope_from", "organisation_from", "company_from") if c in visibility.columns]
-    per_client = visibility.groupBy("client_id").agg(F.least(*[F.min(c) for c in cols]).alias("visible_from"))
+    per_client = visibility.groupBy("client_id").agg(F.array_min(F.array(*[F.min(c) for c in cols])).alias("visible_from"))
     rows = tracker.join(per_client, "client_id", "left")
     cutoff = F.col("visible_from") if default_from is None else F.coalesce(F.col("visible_from"),
                                                                           as_date(default_from))
@@ -265,8 +265,12 @@ def first_non_blank(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Da
 
 
 def propagate_filter(parent: DataFrame, child: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows whose key appears among the (filtered) parent rows, never multiplied by repeats."""
-    return child.join(parent.select(*keys).distinct(), list(keys), "left_semi")
+    """Child rows whose key appears among the (filtered) parent rows, never multiplied by repeats.
+
+    A missing part of a key matches a missing one: an item without a container belongs to the parent row without one.
+    """
+    kept = parent.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    return child.join(kept, [child[k].eqNullSafe(kept[f"_{k}"]) for k in keys], "left_semi")
 
 
 def sku_parent_attributes(skus: DataFrame, tracker: DataFrame) -> DataFrame:

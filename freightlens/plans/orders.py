@@ -725,7 +725,7 @@ def charge_category(charge: Column, categories: dict = config.CHARGE_CATEGORIES)
 def priced_items(costs: DataFrame, fx: DataFrame, fx_date=config.FX_DATE,
                  categories: dict = config.CHARGE_CATEGORIES) -> DataFrame:
     # One row per currency: at most the ISO 4217 codes (under 200 rows), whatever the data volume.
-    rates = F.broadcast(usd_rates(fx, fx_date))
+    rates = usd_rates(fx, fx_date)
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate"))
     priced = F.col("currency").isNotNull() & rate.isNotNull()
     # (23,8) x (14,8) keeps every digit: the product fits decimal(38,16).
@@ -801,7 +801,8 @@ def collapse_to_freight_order(lines: DataFrame, links: DataFrame, fos: DataFrame
     """
     live = fos.filter(F.col("deleted_at").isNull()).select("fo_id")
     extra = [c for c in carry if c not in ("line_id", "po_no", "need_by")]
-    rows = (distinct_links(links).join(lines.select("line_id", "po_no", "need_by", *extra), "line_id")
+    rows = (distinct_links(links).select("line_id", "fo_id", "quantity")
+            .join(lines.select("line_id", "po_no", "need_by", *extra), "line_id")
             .join(live, "fo_id", "left_semi"))
     primary = F.min(F.struct(F.col("need_by").isNull().alias("n"), "need_by", "line_id", "po_no", *extra))
     agg = rows.groupBy("fo_id").agg(
@@ -942,7 +943,7 @@ def country_sla(fos: DataFrame, country_days: DataFrame | None = None) -> DataFr
     rows = rows.filter(F.col("delivery").isNotNull())
     if country_days is not None:
         # One row per country after reduction: at most the ISO country codes.
-        rows = rows.join(F.broadcast(day_targets(country_days, "country", "origin_country", "days")),
+        rows = rows.join(day_targets(country_days, "country", "origin_country", "days"),
                          "origin_country", "left")
     else:
         rows = rows.withColumn("days", F.lit(None).cast("int"))

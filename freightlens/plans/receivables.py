@@ -290,12 +290,12 @@ def receivables_view(ledger: DataFrame, invoices: DataFrame, shipments: DataFram
     rows = rows.join(credit_note_totals(ledger), ACCOUNT + ["voucher"], "left").withColumn(
         "credit_notes", F.when(~F.col("auto") & ~_contains(F.col("invoice"), "-CN-"),
                                F.coalesce(F.col("credit_notes"), F.lit(0)).cast(DEC)))
-    ship = invoice_shipments(shipments).withColumnRenamed("invoice", "_inv")
-    rows = (rows.withColumn("_inv", normalize_invoice_no(F.col("invoice")))
-            .join(ship, "_inv", "left").drop("_inv"))
-    issued = invoices.select(F.col("serial_no").alias("invoice"), F.col("invoice_id").alias("issued_invoice_id"),
-                             F.col("total").alias("issued_total"), F.col("voided").alias("issued_voided")) \
-        .dropDuplicates(["invoice"])
+    # both sides carry the number as issued; cutting it to six digits would give different invoices one number
+    rows = rows.join(invoice_shipments(shipments), "invoice", "left")
+    first = F.min(F.struct("invoice_id", "total", "voided"))
+    issued = invoices.groupBy(F.col("serial_no").alias("invoice")).agg(first.alias("i")).select(
+        "invoice", F.col("i.invoice_id").alias("issued_invoice_id"), F.col("i.total").alias("issued_total"),
+        F.col("i.voided").alias("issued_voided"))
     rows = rows.join(issued, "invoice", "left").withColumn("block", F.lit("INVOICE"))
     dup = inv.groupBy(*ACCOUNT, "invoice").agg(F.count(F.lit(1)).alias("duplicate_count"))
     rows = rows.join(dup, ACCOUNT + ["invoice"], "left")

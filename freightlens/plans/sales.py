@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from freightlens import config
 from freightlens.functions.dates import as_date, completed_months
 from freightlens.functions.text import normalize_person_name
-from freightlens.operators.relational import broadcast_if_bounded, intervals, join_interval
+from freightlens.operators.relational import broadcast_if_bounded, intervals, join_interval, left_join_spreading_nulls
 from freightlens.plans.receivables import settlement_lines_filter
 
 DEC = "decimal(18,4)"
@@ -55,7 +55,7 @@ def with_usd(journal: DataFrame, fx: DataFrame) -> DataFrame:
     ISO currencies (under 200) times the days covered (about 73,000 rows per
     year), independent of the journal, so it is broadcast.
     """
-    rates = F.broadcast(same_day_usd_rates(fx))
+    rates = same_day_usd_rates(fx)
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate"))
     usd = F.when(rate.isNotNull(), F.round(F.col("amount") * rate, 3)).otherwise(F.round(F.col("amount_reporting"), 3))
     return (journal.join(rates, ["currency", "accounting_date"], "left")
@@ -79,9 +79,14 @@ def shipment_per_job(shipments: DataFrame) -> DataFrame:
         F.col("s")["account_manager"].alias("account_manager"), F.col("s")["client"].alias("client"))
 
 
-def with_manager_at_posting(journal: DataFrame, shipments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Join each entry to its shipment and to the manager in force at 00:00 of its accounting date."""
-    rows = journal.join(shipment_per_job(shipments), "job_no", "inner")
+def with_manager_at_posting(journal: DataFrame, shipments: DataFrame, changes: DataFrame,
+                            keep_unshipped: bool = False) -> DataFrame:
+    """Join each entry to its shipment and to the manager in force at 00:00 of its accounting date.
+
+    Entries without a shipment have no manager; they go unless ``keep_unshipped``.
+    """
+    jobs = shipment_per_job(shipments)
+    rows = left_join_spreading_nulls(journal, jobs, "job_no", ["record_id"]) if keep_unshipped else journal.join(jobs, "job_no")
     rows = rows.withColumn("_posted_at", F.col("accounting_date").cast("timestamp_ntz"))
     log = intervals(changes.select("client_id", "change_id", "changed_at", "new_manager"), "client_id",
                     "changed_at", "change_id").select("client_id", "valid_from", "valid_to", "new_manager")
@@ -162,7 +167,7 @@ def gp_contribution(journal: DataFrame, shipments: DataFrame, changes: DataFrame
     """
     roster = broadcast_if_bounded(sales_roster(journal), config.BROADCAST_MAX_ROWS)
     rows = with_usd(journal.filter(revenue_or_cost() & (F.col("accounting_date") >= as_date(since))), fx)
-    rows = with_manager_at_posting(rows, shipments, changes)
+    rows = with_manager_at_posting(rows, shipments, changes, keep_unshipped=True)
     rows = (rows.withColumn("seller_key", normalize_person_name(F.col("seller")))
             .withColumn("manager_key", normalize_person_name(F.col("manager"))))
     seller = roster.select(F.col("normalized").alias("seller_key"), F.col("seller_no"))

@@ -386,7 +386,6 @@ def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, p
     rows = with_port_names(with_carrier(rows, airlines, carriers), ports)
     rows = rows.select("*", *[v.alias(k) for k, v in share_columns().items()])
     rows = rows.withColumn("tracking_state", F.when(F.col("loading").isNull(), "Initialized").otherwise("Loaded"))
-    rows = rows.withColumn("local_handling", F.col("origin_port") == F.col("destination_port"))
     return rows.drop("cargo", "equipment_details", "packing_lists", "co2", "feed_missing_data")
 
 
