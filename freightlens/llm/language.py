@@ -174,10 +174,10 @@ class LanguageModel:
             self._lattice = Lattice(self.pieces)
         return self._lattice
 
-    def judge(self):
-        """A function from texts to their languages and scores, with a memory for words."""
+    def judge(self, words_held: int = 300_000):
+        """A function from texts to their languages and scores, with a memory for so many words."""
         table, names = np.zeros((0, len(self.languages))), np.array([*self.languages, UNDETERMINED])
-        memo = Memo(lambda words: range(0))
+        memo = Memo(lambda words: range(0), words_held)
 
         def solve(words: list[str]) -> range:
             nonlocal table
@@ -217,6 +217,7 @@ def learn(docs: DataFrame, pieces: list[str], docs_per_language: int = 200, doc_
     return LanguageModel.fit(pieces, words)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language",
+             words_held: int = 300_000) -> DataFrame:
     """``docs`` with a struct column ``into``: ``lang`` and its probability ``score`` among the model's languages."""
-    return annotate(docs, model.judge, "lang string, score double", text, into)
+    return annotate(docs, lambda: model.judge(words_held), "lang string, score double", text, into)

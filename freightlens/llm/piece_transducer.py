@@ -169,15 +169,16 @@ class PieceTransducer:
         return b"".join(map(self.bytes.__getitem__, pieces.tolist())).decode("utf-8", "replace")[1:]
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "encoded") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "encoded",
+                  words_held: int = 400_000) -> DataFrame:
     """``docs`` with a struct column ``into``.
 
     ``pieces`` holds the ids, ``n_pieces`` their number, and ``restored`` tells
-    whether decoding them gives the text back. It does unless the text holds
+    whether decoding them gives the text back. A task remembers ``words_held`` words: fewer take less memory and more time. It does unless the text holds
     ``▁`` itself, which the model cannot tell from a space.
     """
     def judge():
-        transducer = PieceTransducer(model)
+        transducer = PieceTransducer(model, words_held=words_held)
 
         def say(texts: pa.Array) -> pa.StructArray:
             given = texts.to_pylist()
