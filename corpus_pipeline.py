@@ -16,12 +16,15 @@ from freightlens.llm import language, leaks, near_duplicates, piece_transducer,
 from freightlens.llm.columns import free_name
 from freightlens.llm.queries import PIECE_MODEL, tokenizer_file
 
+#: Words that a task remembers: few, because the stages share their executors' processes.
+WORDS_HELD = 80_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without a recognisable language (no letters); fill in missing ``lang`` values."""
     model = language.learn(docs, language.pieces_of(tokenizer_file(PIECE_MODEL)))
     found = free_name(docs, "_language")
-    kept = language.identify(docs, model, into=found).filter(F.col(f"{found}.lang") != language.UNDETERMINED)
+    kept = language.identify(docs, model, into=found, words_held=WORDS_HELD).filter(F.col(f"{found}.lang") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", f"{found}.lang")).select(*docs.columns)
 
 
@@ -56,7 +59,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Encode the texts as SentencePiece ids: column ``encoded`` with ``pieces``, ``n_pieces`` and ``restored``."""
-    return piece_transducer.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    return piece_transducer.encode_pieces(docs, tokenizer_file(PIECE_MODEL), words_held=WORDS_HELD)
 
 
 def with_text(docs: DataFrame, text, changed) -> DataFrame:

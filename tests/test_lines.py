@@ -75,8 +75,8 @@ def test_exception_rollup_rules(spark):
 
 
 def test_collapse_prefers_dated_line(spark):
-    lines = table(spark, "po_lines", [{"line_id": 1, "po_no": "B", "need_by": None},
-                                      {"line_id": 2, "po_no": "A", "need_by": d("2025-05-01")}])
+    lines = table(spark, "po_lines", [{"line_id": 1, "po_no": "B", "item_code": "X", "need_by": None},
+                                      {"line_id": 2, "po_no": "A", "item_code": "Y", "need_by": d("2025-05-01")}])
     links = table(spark, "po_links", [{"line_id": 1, "fo_id": 10, "company_id": 1, "quantity": dec("1")},
                                       {"line_id": 2, "fo_id": 10, "company_id": 1, "quantity": dec("2")},
                                       {"line_id": 2, "fo_id": 10, "company_id": 1, "quantity": dec("2")}])
@@ -84,7 +84,7 @@ def test_collapse_prefers_dated_line(spark):
     r = o.collapse_to_freight_order(lines, links, fos).collect()[0]
     assert (r["primary_line_id"], r["other_po_nos"], r["line_count"], r["total_shipped"]) == (2, "B", 2, dec("3"))
     q = o.quantity_label(lines, links).collect()[0]
-    assert q["label"] == "A - None - 2, B - None - 1" or q["links"] == 2
+    assert q["label"] == "A - Y - 2, B - X - 1"
 
 
 def test_day_target_masters_never_multiply_pairs(spark):
@@ -110,7 +110,7 @@ def test_null_keys_spread_but_never_match(spark):
 
     fact = spark.createDataFrame([(i, None if i % 2 else i % 5) for i in range(40)], "row long, key long")
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(5)] + [(None, "null key")], "key long, value string")
-    got = left_join_spreading_nulls(fact, dim, "key", ["row"], buckets=8)
+    got = left_join_spreading_nulls(fact, dim, "key", ["row"])
     plain = fact.join(dim, "key", "left")
     assert sorted(map(tuple, got.select("row", "key", "value").collect())) == \
         sorted(map(tuple, plain.select("row", "key", "value").collect()))
