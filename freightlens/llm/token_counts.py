@@ -18,6 +18,7 @@ and other columns pass through untouched.
 
 from __future__ import annotations
 
+import os
 import re
 import unicodedata
 
@@ -47,6 +48,7 @@ class TokenCounter:
     """Token counts of texts, equal to those of the tokenizer defined in ``definition`` (its JSON text)."""
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
