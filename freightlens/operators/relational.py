@@ -48,22 +48,18 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order_col: str, out: s
     it. The per-bucket counts are a small aggregate, so the only window over a
     whole group runs on at most one row per bucket.
     """
-    bucket = F.shiftright(F.col(order_col), bucket_bits)
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
-    inner = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order_col))
-    ranked = with_bucket.withColumn("_inner", inner)
-    cond = [ranked[k].eqNullSafe(offsets[k]) for k in keys] + [ranked["_bucket"] == offsets["_bucket"]]
-    joined = ranked.join(offsets, cond, "inner")
-    return joined.select(
-        *[ranked[c] for c in df.columns],
-        (joined["_offset"] + joined["_inner"]).cast("int").alias(out),
-    )
+    # Nulls form a group of their own. The group's columns are never null, so the window and the join
+    # below ask for the same partitioning and the rows are shuffled once.
+    group = [f"_group_{i}" for i in range(2 * len(keys))]
+    parts = [part for k in keys for part in (F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit("")))]
+    rows = df.select("*", *[part.alias(name) for part, name in zip(parts, group)],
+                     F.shiftright(F.col(order_col), bucket_bits).alias("_bucket"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        *group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inner = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(order_col))
+    return rows.withColumn("_inner", inner).join(offsets, [*group, "_bucket"]).select(
+        *df.columns, (F.col("_offset") + F.col("_inner")).cast("int").alias(out))
 
 
 def concat_agg(col: Column | str, sep: str, distinct: bool = True) -> Column:

@@ -5,9 +5,8 @@ credited to the account manager in force at posting, and tagged with the
 client's lifecycle: NEW, MATURE 12-36 or MATURE 36+.
 
 Scale notes: one client may own a third of all shipments. Lifecycle windows
-therefore run on one row per (client, manager, day) or (client, day), which
-is bounded by the calendar, and the results are joined back; the first
-shipment per client is an aggregate, not a window.
+therefore run on one row per (client, manager, day), which is bounded by the
+calendar, and the results are joined back on all three.
 """
 
 from __future__ import annotations
@@ -104,31 +103,47 @@ def manager_at_posting(journal: DataFrame, shipments: DataFrame, changes: DataFr
 # --------------------------------------------------------------------------------------------
 
 
+def client_days(shipments: DataFrame) -> DataFrame:
+    """One row per client, manager and shipping day, with the client's history up to that day.
+
+    ``previous`` is the last earlier day under the same manager, ``trigger``
+    marks a return after eight completed months, and ``recent`` a trigger in
+    the trailing 12 calendar months. The windows run here, where the calendar
+    bounds a client's rows, and not on the client's shipments.
+    """
+    rows = shipments.filter(F.col("client_id").isNotNull() & F.col("operational_date").isNotNull()).select(
+        "client_id", "account_manager", "operational_date").distinct()
+    rows = rows.withColumn("first_shipment", F.min("operational_date").over(Window.partitionBy("client_id")))
+    manager = Window.partitionBy("client_id", "account_manager").orderBy("operational_date")
+    rows = rows.withColumn("previous", F.lag("operational_date").over(manager))
+    trigger = F.coalesce(completed_months(F.col("operational_date"), F.col("previous")) >= 8, F.lit(False))
+    return rows.withColumn("trigger", trigger).withColumn("recent", F.expr(
+        "max(trigger) over (partition by client_id order by operational_date "
+        "range between interval 12 months preceding and current row)"))
+
+
+def with_client_history(shipments: DataFrame) -> DataFrame:
+    """Dated shipments with the history of their client on their day.
+
+    Shipments meet it on client, manager and day together, so a client with
+    a large share of all shipments is spread over its days.
+    """
+    days_ = client_days(shipments).withColumnsRenamed(
+        {"client_id": "_c", "account_manager": "_m", "operational_date": "_d"})
+    same = ((F.col("client_id") == F.col("_c")) & F.col("account_manager").eqNullSafe(F.col("_m"))
+            & (F.col("operational_date") == F.col("_d")))
+    return shipments.select("shipment_id", "client_id", "account_manager", "operational_date").join(days_, same).drop(
+        "account_manager", "_c", "_m", "_d")
+
+
 def client_dormancy(shipments: DataFrame) -> DataFrame:
     """First shipment per client, previous shipping day per (client, manager) and the 8-month trigger."""
-    dated = shipments.filter(F.col("operational_date").isNotNull())
-    first = dated.groupBy("client_id").agg(F.min("operational_date").alias("first_shipment"))
-    # One row per (client, manager, day): the lag window is bounded by the calendar, not by the client's volume.
-    days_ = dated.select(F.col("client_id").alias("_c"), F.col("account_manager").alias("_m"),
-                         F.col("operational_date").alias("_d")).distinct()
-    prev = days_.withColumn("previous", F.lag("_d").over(Window.partitionBy("_c", "_m").orderBy("_d")))
-    cond = ((F.col("client_id") == F.col("_c")) & F.col("account_manager").eqNullSafe(F.col("_m"))
-            & (F.col("operational_date") == F.col("_d")))
-    rows = dated.join(prev, cond).select("shipment_id", "client_id", "operational_date", "previous")
-    trigger = F.coalesce(completed_months(F.col("operational_date"), F.col("previous")) >= 8, F.lit(False))
-    return rows.join(first, "client_id").select("shipment_id", "client_id", "operational_date", "first_shipment",
-                                                 "previous", trigger.alias("trigger"))
+    return with_client_history(shipments).drop("recent")
 
 
 def client_lifecycle(shipments: DataFrame, as_of=config.AS_OF) -> DataFrame:
     """NEW, MATURE 12-36, MATURE 36+ or NA per shipment (exactly 36 months is NA)."""
-    dorm = client_dormancy(shipments)
-    # Per (client, day): any trigger that day, then whether one falls in the trailing 12 calendar months.
-    per_day = dorm.groupBy("client_id", "operational_date").agg(F.max(F.col("trigger").cast("int")).alias("_t"))
-    recent = per_day.withColumn("recent", F.expr(
-        "max(_t) over (partition by client_id order by operational_date "
-        "range between interval 12 months preceding and current row) = 1"))
-    rows = dorm.join(recent.select("client_id", "operational_date", "recent"), ["client_id", "operational_date"])
+    rows = with_client_history(shipments)
     age = completed_months(as_date(as_of), F.col("first_shipment"))
     lifecycle = (F.when((age <= 12) | F.col("recent"), "NEW").when((age > 12) & (age < 36), "MATURE 12-36")
                  .when(age > 36, "MATURE 36+").otherwise("NA"))
@@ -222,13 +237,13 @@ def commission_invoices(invoices: DataFrame, ledger: DataFrame, max_year: int =
 
     lines = settlement_lines(ledger).groupBy(F.col("invoice").alias("serial_no")).agg(
         F.sum("amount").alias("_settled"), F.max("last_settlement").alias("last_settled"),
-        F.collect_list("last_settlement").alias("_dates"))
+        F.min("last_settlement").alias("_first_settled"))
     due = guarded_date(F.col("due_date"), max_year)
     rows = invoices.withColumn("due", due).join(lines, "serial_no", "left")
     settled_total = F.coalesce(F.col("_settled"), F.lit(0)).cast(DEC)
     fully = (F.col("total") + settled_total) == 0
     within = F.coalesce(fully & (F.datediff(F.col("last_settled"), F.col("due")) <= 60), F.lit(False))
-    paid = F.coalesce(F.exists(F.col("_dates"), lambda d: F.datediff(d, F.col("due")) <= 60), F.lit(False))
+    paid = F.coalesce(F.datediff(F.col("_first_settled"), F.col("due")) <= 60, F.lit(False))
     out = rows.select(
         "invoice_id", settled_total.alias("settled_total"), fully.alias("fully_settled"),
         within.alias("settled_within_60"), paid.alias("paid_within_60"),
