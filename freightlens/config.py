@@ -10,6 +10,7 @@ import datetime as dt
 
 AS_OF = dt.date(2025, 12, 31)
 TRACKER_SINCE = dt.date(2025, 5, 1)
+SLICE_FROM = dt.date(2025, 6, 1)
 RECEIPTS_SINCE = dt.date(2025, 1, 1)
 GP_SINCE = dt.date(2023, 1, 1)
 FX_DATE = dt.date(2025, 12, 31)

@@ -17,6 +17,7 @@ from freightlens.plans import intercompany as ic
 from freightlens.plans import orders as o
 from freightlens.plans import receivables as r
 from freightlens.plans import measures as m
+from freightlens.plans import performance as pf
 from freightlens.plans import sales as s
 from freightlens.plans import tracking as tr
 from freightlens.plans import views as v
@@ -462,3 +463,21 @@ def client_skus(spark: SparkSession, base: str) -> DataFrame:
 
 def aging_summary(spark: SparkSession, base: str) -> DataFrame:
     return r.aging_summary(r.receivables_view(*_t(spark, base, "ledger_entries", "invoices", "shipments")))
+
+
+# Performance ------------------------------------------------------------------------------------
+
+def lane_performance(spark: SparkSession, base: str) -> DataFrame:
+    return pf.lane_performance(*_t(spark, base, "tracker", "transit_targets"))
+
+
+def carrier_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return pf.carrier_scorecard(*_t(spark, base, "tracker", "carriers"))
+
+
+def slice_report(spark: SparkSession, base: str) -> DataFrame:
+    return m.slice_report(*_t(spark, base, "tracker"))
+
+
+def slice_rows(spark: SparkSession, base: str) -> DataFrame:
+    return m.slice_rows(*_t(spark, base, "tracker"))

@@ -18,7 +18,7 @@ from freightlens import config
 from freightlens.functions.dates import as_date
 from freightlens.functions.text import present
 from freightlens.operators.relational import concat_agg
-from freightlens.plans.tracking import cargo_columns, sku_view, tracker_scope
+from freightlens.plans.tracking import cargo_columns, mode_of, sku_view, tracker_scope
 
 DEC = "decimal(18,4)"
 _ID = re.compile(r"^[0-9]+$")
@@ -178,16 +178,58 @@ def select_fields(tracker: DataFrame, labels: Sequence[str], role: str = "auto",
     return rows.groupBy(*dims).agg(*aggs) if dims else rows.agg(*aggs)
 
 
-def slice_report(df: DataFrame, values: dict[str, Sequence] | None = None,
-                 ranges: dict[str, tuple] | None = None, search: dict[str, str] | None = None) -> DataFrame:
-    """Slicer filters: value lists, inclusive date ranges and case-insensitive text search."""
-    for col, allowed in (values or {}).items():
-        df = df.filter(F.col(col).isin(list(allowed)))
-    for col, (lo, hi) in (ranges or {}).items():
-        df = df.filter((F.col(col) >= as_date(lo)) & (F.col(col) <= as_date(hi)))
-    for col, text in (search or {}).items():
-        df = df.filter(F.contains(F.lower(F.col(col)), F.lit(text.lower())))
-    return df
+#: Columns that a report's user can search for a text, and what it picks and searches at first.
+SEARCHED = ("job_no", "house_no", "master_no")
+DEFAULT_VALUES = {"line_of_business": ("Freight Forwarding",), "mode": ("SEA", "AIR")}
+DEFAULT_SEARCH = {"house_no": "hb"}
+
+
+def pickers() -> dict[str, Column]:
+    """The report's pickers: what each offers of a tracker row, as text."""
+    names = ("line_of_business", "origin_port", "destination_port", "operational_status", "client_id")
+    return {name: F.col(name).cast("string") for name in names} | {"mode": mode_of(F.col("service"))}
+
+
+def searched_rows(tracker: DataFrame, search: dict[str, str], role: str, date_choice: str, date_from, date_to) -> DataFrame:
+    """In-scope rows in the date range whose numbers contain the searched texts, ignoring case."""
+    if not set(search) <= set(SEARCHED):
+        raise ValueError(f"only {SEARCHED} can be searched")
+    rows = date_role(tracker_scope(tracker), role, date_choice, date_from, date_to)
+    for name, text in search.items():
+        rows = rows.filter(present(F.col(name)) & F.contains(F.lower(F.col(name)), F.lit(text.lower())))
+    return rows
+
+
+def picked(values: dict[str, Sequence]) -> dict[str, Column]:
+    """For each picker with a list of allowed values, whether a row has one of them."""
+    offered = pickers()
+    return {name: present(offered[name]) & offered[name].isin([str(v) for v in allowed]) for name, allowed in values.items()}
+
+
+def slice_rows(tracker: DataFrame, values: dict[str, Sequence] = DEFAULT_VALUES, search: dict[str, str] = DEFAULT_SEARCH,
+               role: str = "man", date_choice: str = "eta", date_from=config.SLICE_FROM, date_to=config.AS_OF) -> DataFrame:
+    """Tracker rows that pass the dates, the searches and every picker's list."""
+    rows = searched_rows(tracker, search, role, date_choice, date_from, date_to)
+    for passes in picked(values).values():
+        rows = rows.filter(passes)
+    return rows
+
+
+def slice_report(tracker: DataFrame, values: dict[str, Sequence] = DEFAULT_VALUES, search: dict[str, str] = DEFAULT_SEARCH,
+                 role: str = "man", date_choice: str = "eta", date_from=config.SLICE_FROM, date_to=config.AS_OF) -> DataFrame:
+    """The values that each picker still offers, with their shipment counts.
+
+    A picker's own list never narrows what it offers; the lists of all others
+    do. A row is read once: it counts for every picker if it passes all
+    lists, and for one picker alone if it fails only that picker's list.
+    """
+    rows = searched_rows(tracker, search, role, date_choice, date_from, date_to)
+    failed = F.array_compact(F.array(*[F.when(~passes, F.lit(name)) for name, passes in picked(values).items()],
+                                     F.lit(None).cast("string")))
+    offers = F.array(*[F.struct(F.lit(name).alias("picker"), value.alias("value")) for name, value in pickers().items()])
+    shown = rows.select("job_no", failed.alias("failed"), F.explode(offers).alias("offer")).filter(
+        present(F.col("offer")["value"]) & (F.size(F.array_remove("failed", F.col("offer")["picker"])) == 0))
+    return shown.groupBy("offer.picker", "offer.value").agg(shipment_count().alias("shipments"))
 
 
 def visibility_window(tracker: DataFrame, visibility: DataFrame, default_from=None) -> DataFrame:

@@ -67,6 +67,8 @@ SCHEMAS: dict[str, str] = {
     ),
     "manager_changes": "change_id bigint, client_id bigint, new_manager string, changed_at timestamp_ntz",
     "fx_rates": f"from_currency string, to_currency string, rate_date date, value {RATE}",
+    "carriers": "carrier_id bigint, code string, name string, master_carrier string",
+    "transit_targets": "target_id bigint, mode string, origin_port string, destination_port string, days int",
 }
 
 
