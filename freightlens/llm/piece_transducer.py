@@ -174,8 +174,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
     """``docs`` with a struct column ``into``.
 
     ``pieces`` holds the ids, ``n_pieces`` their number, and ``restored`` tells
-    whether decoding them gives the text back. A task remembers ``words_held`` words: fewer take less memory and more time. It does unless the text holds
-    ``▁`` itself, which the model cannot tell from a space.
+    whether decoding them gives the text back. It does unless the text holds
+    ``▁`` itself, which the model cannot tell from a space. A task remembers
+    ``words_held`` words: fewer take less memory and more time.
     """
     def judge():
         transducer = PieceTransducer(model, words_held=words_held)
