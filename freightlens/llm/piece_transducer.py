@@ -21,7 +21,7 @@ taken whole; the composition is linear in their length.
 from __future__ import annotations
 
 from array import array
-from collections import defaultdict
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -34,23 +34,42 @@ SPACE = "▁"
 _BYTES = -1  # state after a character that is written as bytes
 
 
-class _Arcs(dict):
-    """Lengths of the pieces that end in given characters (three, or fewer at a word's start), longest first."""
+class _Endings:
+    """Which pieces end at each character, for a text read from left to right.
+
+    What matters of the text so far is its longest end that begins a piece. Each such ending is built when it is first
+    met, and at most ``held`` steps between endings are remembered.
+    """
 
     def __init__(self, pieces: dict[str, int], held: int = 200_000):
-        super().__init__()
         self.pieces, self.held = pieces, held
-        lengths = defaultdict(set)
-        for piece in pieces:
-            if len(piece) > 2:
-                lengths[piece[-3:]].add(len(piece))
-        for ending, found in lengths.items():
-            self[ending] = (*sorted(found, reverse=True), *self[ending])
-
-    def __missing__(self, ending: str) -> tuple[int, ...]:
-        found = tuple(n for n in (2, 1) if n <= len(ending) and ending[-n:] in self.pieces)
-        if len(self) < self.held:
-            self[ending] = found
+        self.beginnings = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
+        self.known: dict[str, _Ending] = {}
+        self.start = self.of("")
+
+    def of(self, text: str) -> _Ending:
+        while text and text not in self.beginnings:
+            text = text[1:]
+        if text not in self.known:
+            self.known[text] = _Ending(text, self)
+        return self.known[text]
+
+
+class _Ending(dict):
+    """The next ending by the character read; ``arcs`` has the length and id of each piece that ends here, longest first."""
+
+    __slots__ = ("text", "endings", "arcs")
+
+    def __init__(self, text: str, endings: _Endings):
+        super().__init__()
+        self.text, self.endings = text, endings
+        self.arcs = tuple((len(text) - i, endings.pieces[text[i:]]) for i in range(len(text)) if text[i:] in endings.pieces)
+
+    def __missing__(self, character: str) -> _Ending:
+        found = self.endings.of(self.text + character)
+        if self.endings.held > 0:
+            self.endings.held -= 1
+            self[character] = found
         return found
 
 
@@ -77,20 +96,24 @@ class PieceTransducer:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece of this model runs from a word into the next space")
         self.name = {i: p for p, i in self.ids.items()}
-        self.arcs = _Arcs(self.ids)
+        self.endings = _Endings(self.ids)
         self.stable: dict[tuple[int, int], bool] = {}
         self.pairs_held = pairs_held
         self.memo = Memo(self.shortest_paths, words_held)
 
     def merges(self, text: str) -> list[str]:
         """``text`` after the model's merges: the best-scored neighbours first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.score.get(parts[i] + parts[i + 1], -np.inf), -i) for i in range(len(parts) - 1))
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+        parts, score = list(text), self.score.get
+        while True:
+            best, at, left = -inf, 0, ""
+            for i, right in enumerate(parts):
+                found = score(left + right, -inf) if i else -inf
+                if found > best:
+                    best, at = found, i
+                left = right
+            if best == -inf:
+                return parts
+            parts[at - 1:at + 1] = [parts[at - 1] + parts[at]]
 
     def follows(self, a: int, b: int) -> bool:
         """Whether the arc from piece ``a`` to piece ``b`` has a finite weight."""
@@ -110,25 +133,26 @@ class PieceTransducer:
         Words are taken in order, so that each keeps the states of the
         beginning that it shares with the word before.
         """
-        get, arcs, stable, follows = self.ids.get, self.arcs, self.stable.get, self.follows
-        state, back, before, paths = [_BYTES], [0], "", {}
+        stable, follows = self.stable.get, self.follows
+        state, back, read, before, paths = [_BYTES], [0], [self.endings.start], "", {}
         for word in sorted(words):
             shared = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
                 shared += 1
-            del state[shared + 1:], back[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for length in arcs[word[end - 3 if end > 3 else 0:end]]:
-                    start = end - length
-                    piece = get(word[start:end]) if start >= 0 else None
-                    if piece is not None:
-                        finite = stable((state[start], piece))
-                        if finite or finite is None and follows(state[start], piece):
-                            state.append(piece)
-                            back.append(start)
-                            break
+            del state[shared + 1:], back[shared + 1:], read[shared + 1:]
+            ending = read[shared]
+            for end, character in enumerate(word[shared:], shared + 1):
+                ending = ending[character]
+                read.append(ending)
+                for length, piece in ending.arcs:
+                    last = state[end - length]
+                    finite = stable((last, piece))
+                    if finite or finite is None and follows(last, piece):
+                        state.append(piece)
+                        back.append(end - length)
+                        break
                 else:
                     state.append(_BYTES)
                     back.append(end - 1)
