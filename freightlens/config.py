@@ -66,8 +66,8 @@ LAND_HUB = "Jebel Ali"
 # Base (office) currency of customs values; rates to it and to USD are in the rate table.
 BASE_CURRENCY = "AED"
 
-# Largest dimension, in rows, that a job broadcasts to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest dimension, in bytes of its rows' values, that a job broadcasts to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 # First day of the report calendar, and its week start (Spark weekday numbering: Monday 0 ... Sunday 6;
 # the reports start weeks on Thursday).

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens import config
+
 
 def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """``DISTINCT`` over the given columns (all columns when none are given)."""
@@ -98,18 +100,18 @@ def anti(l: DataFrame, r: DataFrame, on) -> DataFrame:
     return l.join(r, on, "left_anti")
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = config.BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its rows hold at most ``max_bytes``, else leave it to a shuffle join.
 
     The dimension is checkpointed first (into the cluster's checkpoint
-    folder) when one is configured, so counting it and then joining it
+    folder) when one is configured, so measuring it and then joining it
     computes it once, and a lost executor re-reads it instead of recomputing
-    its lineage. The bound keeps a table that grew with the data from being
-    shipped whole to every task.
+    its lineage. The size is that of the rows as JSON, names included, so wide rows count
+    for more than narrow ones. The result is the same either way.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    df = computed_once(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def left_join_spreading_nulls(fact: DataFrame, dim: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

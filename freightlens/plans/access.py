@@ -17,19 +17,18 @@ from freightlens.functions.text import normalize_person_name, present
 from freightlens.operators.relational import broadcast_if_bounded
 
 
-def geo_entitlements(roles: DataFrame, offices: DataFrame, extra: DataFrame | None = None,
-                     max_offices: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def geo_entitlements(roles: DataFrame, offices: DataFrame, extra: DataFrame | None = None) -> DataFrame:
     """Offices each user may see.
 
     ``roles``: (email, level, regions array<string>, offices array<string>).
     Level 0 sees every office, level 1 the offices of its regions, level 2
     its listed offices. ``offices``: (office, region), the office dimension,
-    bounded by the company's footprint and broadcast when it has at most
-    ``max_offices`` rows. ``extra``: manual (email, office) grants. A global
+    bounded by the company's footprint and broadcast when it is
+    small (``broadcast_if_bounded``). ``extra``: manual (email, office) grants. A global
     user is entitled to every office, so that block is the product of the
     global users and the office dimension, which is the result itself.
     """
-    dim = broadcast_if_bounded(offices.select("office", "region").distinct(), max_offices)
+    dim = broadcast_if_bounded(offices.select("office", "region").distinct())
     everyone = roles.filter(F.col("level") == 0).select("email").distinct().crossJoin(dim.select("office"))
     regional = (roles.filter(F.col("level") == 1).select("email", F.explode("regions").alias("region"))
                 .join(dim, "region").select("email", "office"))
@@ -48,12 +47,11 @@ def ic_entities(ledger: DataFrame) -> DataFrame:
 
 
 def ic_entitlements(spark: SparkSession, ledger: DataFrame,
-                    grants: Sequence[tuple[str, str]] | DataFrame = config.IC_GRANTS,
-                    max_entities: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                    grants: Sequence[tuple[str, str]] | DataFrame = config.IC_GRANTS) -> DataFrame:
     """Ordered entity pairs each user may see in the intercompany report.
 
     The entity set is the group's legal entities (tens of codes, not a data
-    volume), so it is broadcast when it has at most ``max_entities`` rows.
+    volume), so it is broadcast when it is small (``broadcast_if_bounded``).
     The result is a set of ordered pairs by definition. Global users (entity 'ALL') get every ordered
     pair; a local user gets the pairs with its entity on either side, built as
     two equi-joins rather than a filtered product.
@@ -61,7 +59,7 @@ def ic_entitlements(spark: SparkSession, ledger: DataFrame,
     if not isinstance(grants, DataFrame):
         grants = spark.createDataFrame(list(grants), "email string, entity string")
     grants = grants.distinct()
-    ent = broadcast_if_bounded(ic_entities(ledger), max_entities)
+    ent = broadcast_if_bounded(ic_entities(ledger))
     a = ent.select(F.col("entity").alias("entity_a"))
     b = ent.select(F.col("entity").alias("entity_b"))
     everyone = grants.filter(F.col("entity") == "ALL").select("email").crossJoin(a).crossJoin(b)
@@ -106,16 +104,15 @@ def ocr_turnaround(requests: DataFrame) -> DataFrame:
                       F.when(seconds.isNotNull(), label).alias("turnaround"))
 
 
-def category_entitlements(roles: DataFrame, catalog: DataFrame, all_access: DataFrame | None = None,
-                          max_categories: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def category_entitlements(roles: DataFrame, catalog: DataFrame, all_access: DataFrame | None = None) -> DataFrame:
     """Line-of-business (or service-group) names each user may see.
 
     ``roles``: (email, category_ids array<bigint>); ``catalog``:
     (category_id, name); ``all_access``: (email) of users who see every
     category. Ids expand by an equi-join on the catalog; the catalog is a
-    short master, broadcast when it has at most ``max_categories`` rows.
+    short master, broadcast when it is small (``broadcast_if_bounded``).
     """
-    names = broadcast_if_bounded(catalog.select("category_id", "name").distinct(), max_categories)
+    names = broadcast_if_bounded(catalog.select("category_id", "name").distinct())
     listed = (roles.select("email", F.explode("category_ids").alias("category_id"))
               .join(names, "category_id").select("email", F.col("name").alias("category")))
     out = listed
@@ -125,22 +122,20 @@ def category_entitlements(roles: DataFrame, catalog: DataFrame, all_access: Data
     return out.filter(F.col("category").isNotNull()).distinct()
 
 
-def portal_entitlements(users: DataFrame, offices: DataFrame, max_offices: int = config.BROADCAST_MAX_ROWS
-                        ) -> DataFrame:
+def portal_entitlements(users: DataFrame, offices: DataFrame) -> DataFrame:
     """Offices each portal user may see: global users every office, active listed users their own.
 
     ``users``: (email, office, active, is_global); ``offices``: (office).
     Inactive users get nothing.
     """
-    dim = broadcast_if_bounded(offices.select("office").distinct(), max_offices)
+    dim = broadcast_if_bounded(offices.select("office").distinct())
     active = users.filter(F.coalesce(F.col("active"), F.lit(False)))
     everyone = active.filter(F.coalesce(F.col("is_global"), F.lit(False))).select("email").distinct().crossJoin(dim)
     own = active.filter(~F.coalesce(F.col("is_global"), F.lit(False))).select("email", "office")
     return everyone.unionByName(own).filter(present(F.col("office"))).distinct()
 
 
-def sales_entitlements(roster: DataFrame, users: DataFrame, all_access: DataFrame | None = None,
-                       max_sellers: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def sales_entitlements(roster: DataFrame, users: DataFrame, all_access: DataFrame | None = None) -> DataFrame:
     """Seller numbers each user may see in the gross-profit report.
 
     ``roster``: (normalized, seller_no) from ``sales_roster``; ``users``:
@@ -151,5 +146,5 @@ def sales_entitlements(roster: DataFrame, users: DataFrame, all_access: DataFram
            .join(roster.select("normalized", "seller_no"), "normalized").select("email", "seller_no"))
     if all_access is None:
         return own.distinct()
-    numbers = broadcast_if_bounded(roster.select("seller_no").distinct(), max_sellers)
+    numbers = broadcast_if_bounded(roster.select("seller_no").distinct())
     return own.unionByName(all_access.select("email").distinct().crossJoin(numbers)).distinct()

@@ -177,10 +177,10 @@ def gp_contribution(journal: DataFrame, shipments: DataFrame, changes: DataFrame
     """Revenue and cost entries since ``since`` credited to a rostered seller or manager, with lifecycle.
 
     The roster (one row per seller) is computed once, checkpointed and
-    broadcast when within ``config.BROADCAST_MAX_ROWS``; both the seller and
+    broadcast when within ``config.BROADCAST_MAX_BYTES``; both the seller and
     the manager look-up read that one result.
     """
-    roster = broadcast_if_bounded(sales_roster(journal), config.BROADCAST_MAX_ROWS)
+    roster = broadcast_if_bounded(sales_roster(journal))
     rows = with_usd(journal.filter(revenue_or_cost() & (F.col("accounting_date") >= as_date(since))), fx)
     rows = with_manager_at_posting(rows, shipments, changes, keep_unshipped=True)
     rows = (rows.withColumn("seller_key", normalize_person_name(F.col("seller")))

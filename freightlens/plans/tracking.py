@@ -234,7 +234,7 @@ def with_carrier(rows: DataFrame, airlines: DataFrame | None = None, carriers: D
     air = mode_of(F.col("service")) == "AIR"
     if dim is None:
         return rows.withColumn(out, F.lit("NA"))
-    dim = broadcast_if_bounded(dim.withColumnRenamed("code", "_code"), config.BROADCAST_MAX_ROWS)
+    dim = broadcast_if_bounded(dim.withColumnRenamed("code", "_code"))
     joined = rows.join(dim, F.trim(rows["carrier"]) == dim["_code"], "left")
     name = F.when(air, F.col("airline_name")).otherwise(F.coalesce(F.col("master_name"), F.col("carrier_name")))
     resolved = joined.withColumn("_resolved", F.coalesce(name, F.lit("NA")))
@@ -310,7 +310,7 @@ def with_port_names(rows: DataFrame, ports: DataFrame | None) -> DataFrame:
                 f"{role}_country", F.lit(None).cast("string"))
         return rows
     # Ports of the world are a bounded dimension: computed once, size-checked and broadcast to all three look-ups.
-    dim = broadcast_if_bounded(one_port_per_code(ports), config.BROADCAST_MAX_ROWS)
+    dim = broadcast_if_bounded(one_port_per_code(ports))
     rows = rows.withColumn("_mode", F.upper(mode_of(F.col("service"))))
     for role in roles:
         named = dim.select(F.col("mode").alias("_mode"), F.col("code").alias(role),
