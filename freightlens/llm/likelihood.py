@@ -1,12 +1,16 @@
 """Score documents by masked pseudo-likelihood: how well each token follows from the tokens on both its sides.
 
-Tokens are words, numbered by how frequent they are in the whole corpus; words
-beyond the vocabulary share ``RARE`` numbers by hash. A small network reads the two tokens before and the two
+Tokens are words. The most frequent words of the corpus have a number each; all others
+share ``RARE`` numbers by hash. A small network reads the two tokens before and the two
 after a masked place and predicts the number there, one digit to the
 base ``BASE`` after the other, so a prediction costs two short softmaxes instead of one
-over the whole vocabulary. A document's score is the sum of the
+over the whole vocabulary. A word's probability is that of its number times the word's share
+of all occurrences of that number in the corpus, so every counted word has a probability of its own, and together
+they have no more than 1. A document's score is the sum of the
 log-probabilities of all its tokens, each masked in turn.
 
+The counts behind the shares grow with the corpus's vocabulary: scoring tasks hold 12 bytes for each word that occurs more than once.
+
 Training goes over every document. Each task starts from the same weights, masks one token
 in eight at random and descends over its rows; Spark then averages the tasks' weights,
 in pieces, by the number of predictions behind them. Only the average, of
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.columns import annotate, struct, text_slices
-from freightlens.llm.words import NOT_SPACE, split
+from freightlens.llm.words import NOT_SPACE, Words, split
 
 BASE = 64
 RARE = 1024
@@ -37,10 +41,29 @@ BATCH = 4096
 
 
 class Vocabulary:
-    """Numbers of words by hash. 0 stands for the places beyond a text's ends."""
+    """Numbers of words by hash, and the words' shares of them. 0 stands for the places beyond a text's ends.
+
+    ``repeated`` are the hashes of words with a count above 1 in ``counts``; other words count as 1.
+    ``totals`` has the occurrences of each shared number.
+    """
 
-    def __init__(self, frequent: np.ndarray):
+    def __init__(self, frequent: np.ndarray, repeated: np.ndarray = np.zeros(0, np.uint64), counts: np.ndarray = np.zeros(0),
+                 totals: np.ndarray = np.ones(RARE)):
         self.hashes = np.sort(frequent)
+        order = np.argsort(repeated)
+        self.repeated, self.log_counts = repeated[order], np.log(counts[order]).astype(np.float32)
+        self.log_totals = np.log(np.maximum(totals, 1))
+
+    def log_shares(self, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Log of each word's share of the occurrences of its number: 0 for words with a number of their own."""
+        out = np.zeros(len(hashes))
+        shared = np.flatnonzero(numbers <= RARE)
+        words = hashes[shared]
+        out[shared] = -self.log_totals[numbers[shared] - 1]
+        if len(self.repeated):
+            at = np.minimum(np.searchsorted(self.repeated, words), len(self.repeated) - 1)
+            out[shared] += np.where(self.repeated[at] == words, self.log_counts[at], 0)
+        return out
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         rare = 1 + (hashes % np.uint64(RARE)).astype(np.int64)
@@ -49,14 +72,14 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, 1 + RARE + at, rare)
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of all tokens with two empty places around each text, the tokens' places, and each text's first token."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+        """Numbers of all tokens with two empty places around each text, the tokens' places, and the words themselves."""
         words = split(texts, NOT_SPACE, lower=True)
         owner = np.repeat(np.arange(len(texts)), np.diff(words.of))
         places = np.arange(len(words.starts)) + 2 * (owner + 1)
         numbers = np.zeros(len(words.starts) + 2 * len(texts) + 2, np.int64)
         numbers[places] = self.number(words.hashes)
-        return numbers, places, words.of
+        return numbers, places, words
 
 
 class WindowNetwork:
@@ -126,21 +149,28 @@ def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
-    """The most frequent words of all documents; equal counts go by hash."""
+    """The words of all documents; of equally frequent ones, those with the smaller hash come first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, text):
                 words, counts = np.unique(split(part.column(text), NOT_SPACE, lower=True).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    counts = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    number = F.col("word").bitwiseAND(F.lit(RARE - 1))
+    totals = np.zeros(RARE)
+    for row in counts.groupBy(number.alias("number")).agg(F.sum("n").alias("n")).collect():
+        totals[row["number"]] = row["n"]
     top = counts.orderBy(F.desc("n"), "word").limit(BASE * BASE - RARE - 1).collect()
-    return Vocabulary(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+    frequent = np.array([r["word"] for r in top], np.int64)
+    np.subtract.at(totals, frequent & (RARE - 1), [r["n"] for r in top])
+    repeated = counts.filter("n > 1").toArrow()
+    return Vocabulary(frequent.view(np.uint64), repeated["word"].to_numpy().view(np.uint64), repeated["n"].to_numpy(), totals)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text: str = "text") -> WindowNetwork:
     """A network trained on every document, ``rounds`` times over."""
-    network = WindowNetwork()
+    network, vocabulary = WindowNetwork(), Vocabulary(vocabulary.hashes)  # training needs the numbers only
     for _ in range(rounds):
         network = _averaged(docs.select(text), vocabulary, network, text)
     return network
@@ -187,9 +217,10 @@ def _averaged(docs: DataFrame, vocabulary: Vocabulary, start: WindowNetwork, tex
 def score(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, text: str = "text", into: str = "likelihood") -> DataFrame:
     """``docs`` with a struct column ``into``: ``n_tokens``, the sum ``log_likelihood`` and its ``mean`` a token."""
     def say(texts: pa.Array) -> pa.StructArray:
-        numbers, places, of = vocabulary.read(texts)
-        total = np.concatenate([[0], np.cumsum(network.log_probabilities(numbers, places))])
-        n, sums = np.diff(of).astype(np.int64), np.diff(total[of])
+        numbers, places, words = vocabulary.read(texts)
+        chances = network.log_probabilities(numbers, places) + vocabulary.log_shares(words.hashes, numbers[places])
+        total = np.concatenate([[0], np.cumsum(chances)])
+        n, sums = np.diff(words.of).astype(np.int64), np.diff(total[words.of])
         return struct(n_tokens=n, log_likelihood=sums, mean=pa.array(sums / np.maximum(n, 1), mask=n == 0))
 
     return annotate(docs, lambda: say, "n_tokens long, log_likelihood double, mean double", text, into)
