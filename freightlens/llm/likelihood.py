@@ -11,8 +11,8 @@ log-probabilities of all its tokens, each masked in turn.
 
 The counts behind the shares grow with the corpus's vocabulary: scoring tasks hold 12 bytes for each word that occurs more than once.
 
-Training goes over every document. Each task starts from the same weights, masks one token
-in eight at random and descends over its rows; Spark then averages the tasks' weights,
+Training predicts every token of every document. Each task starts from the same weights
+and descends over its rows; Spark then averages the tasks' weights,
 in pieces, by the number of predictions behind them. Only the average, of
 fixed size, comes to the driver.
 
@@ -35,8 +35,6 @@ BASE = 64
 RARE = 1024
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
-#: Share of tokens that are masked in a round of training.
-MASKED = 1 / 8
 BATCH = 4096
 
 
@@ -142,7 +140,7 @@ class WindowNetwork:
 
 def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the sums of their values."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # numbers are below BASE ** 2, and short integers sort fastest
     rows = rows[order]
     firsts = np.flatnonzero(np.diff(rows, prepend=-1))
     return rows[firsts], np.add.reduceat(values[order], firsts)
@@ -169,7 +167,7 @@ def learn_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text: str = "text") -> WindowNetwork:
-    """A network trained on every document, ``rounds`` times over."""
+    """A network trained on every token of every document, ``rounds`` times over."""
     network, vocabulary = WindowNetwork(), Vocabulary(vocabulary.hashes)  # training needs the numbers only
     for _ in range(rounds):
         network = _averaged(docs.select(text), vocabulary, network, text)
@@ -181,11 +179,9 @@ def _averaged(docs: DataFrame, vocabulary: Vocabulary, start: WindowNetwork, tex
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = WindowNetwork({k: w.copy() for k, w in start.weights.items()}), 0
-        draw = np.random.default_rng(3)
         for batch in batches:
             for part in text_slices(batch, text):
                 numbers, places, _ = vocabulary.read(part.column(text))
-                places = places[draw.random(len(places)) < MASKED]
                 for i in range(0, len(places), BATCH // 4):
                     network.step(numbers, places[i:i + BATCH // 4])
                 seen += len(places)
