@@ -13,7 +13,8 @@ The counts behind the shares grow with the corpus's vocabulary: scoring tasks ho
 
 Training predicts every token of every document. Each task starts from the same weights
 and descends over its rows; Spark then averages the tasks' weights,
-in pieces, by the number of predictions behind them. Only the average, of
+in pieces. A row of weights that belongs to one number counts by the predictions that changed it, so what one task
+learns of words that no other task meets is kept whole; weights that every prediction changes count by all of a task's predictions. Only the average, of
 fixed size, comes to the driver.
 
 Null, empty and wordless texts have 0 tokens, a sum of 0 and a null mean.
@@ -138,6 +139,13 @@ class WindowNetwork:
             weight[rows] -= rate * slope * len(places) ** 0.5 / np.sqrt(square[rows])
 
 
+    def predictions(self, numbers: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
+        """How many of the predictions at ``places`` change each row of each weight."""
+        high = np.bincount(numbers[places] // BASE, minlength=BASE)
+        out = {k: np.full(w.shape[:-1], len(places)) for k, w in self.weights.items()}
+        return out | {"given": high, "second_bias": high, "side": np.array([np.bincount(numbers[places + s], minlength=BASE * BASE) for s in SIDES])}
+
+
 def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the sums of their values."""
     order = np.argsort(rows.astype(np.uint16), kind="stable")  # numbers are below BASE ** 2, and short integers sort fastest
@@ -177,31 +185,37 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, text: str =
 def _averaged(docs: DataFrame, vocabulary: Vocabulary, start: WindowNetwork, text: str) -> WindowNetwork:
     names, piece = list(start.weights), 1 << 14
 
+    def flattened(values: dict[str, np.ndarray]) -> list[bytes]:
+        flat = np.concatenate([np.broadcast_to(values[k], start.weights[k].shape).ravel() for k in names]).astype(np.float32)
+        return [flat[i:i + piece].tobytes() for i in range(0, len(flat), piece)]
+
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork({k: w.copy() for k, w in start.weights.items()}), 0
+        network = WindowNetwork({k: w.copy() for k, w in start.weights.items()})
+        seen = {k: np.zeros(w.shape[:-1], np.int64) for k, w in start.weights.items()}
         for batch in batches:
             for part in text_slices(batch, text):
                 numbers, places, _ = vocabulary.read(part.column(text))
                 for i in range(0, len(places), BATCH // 4):
                     network.step(numbers, places[i:i + BATCH // 4])
-                seen += len(places)
-        if seen:
-            flat = np.concatenate([network.weights[k].ravel() for k in names])
-            pieces = [flat[i:i + piece].tobytes() for i in range(0, len(flat), piece)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array([float(seen)] * len(pieces)),
+                for name, n in network.predictions(numbers, places).items():
+                    seen[name] = seen[name] + n
+        if seen["first"].any():
+            pieces, counts = flattened(network.weights), flattened({k: n[..., None] for k, n in seen.items()})
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(counts, pa.binary()),
                                               pa.array(pieces, pa.binary())], ["piece", "seen", "weights"])
 
     def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, list] = {}
         for batch in batches:
             for i, seen, weights in zip(*(c.to_pylist() for c in batch.columns)):
-                held = totals.setdefault(i, [0.0, 0.0])
-                held[0] += seen
-                held[1] = held[1] + seen * np.frombuffer(weights, np.float32).astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([(t / n).astype(np.float32).tobytes() for n, t in totals.values()], pa.binary())],
-                                         ["piece", "weights"])
-
-    rows = docs.mapInArrow(descend, "piece int, seen double, weights binary").repartition("piece").mapInArrow(
+                seen, weights = (np.frombuffer(x, np.float32).astype(float) for x in (seen, weights))
+                held = totals.setdefault(i, [0.0, 0.0, weights])
+                held[0] = held[0] + seen
+                held[1] = held[1] + seen * weights
+        means = [np.where(n > 0, t / np.maximum(n, 1), unmet).astype(np.float32).tobytes() for n, t, unmet in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(means, pa.binary())], ["piece", "weights"])
+
+    rows = docs.mapInArrow(descend, "piece int, seen binary, weights binary").repartition("piece").mapInArrow(
         mean, "piece int, weights binary").collect()
     if not rows:
         return start
