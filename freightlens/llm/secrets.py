@@ -6,7 +6,8 @@ Three forms are matched as they stand: values after a password-like word
 assignments of literals to names, in the syntax common to most languages
 (``name = "x"``, ``name: x``, ``"name": "x"``, ``name => x``). A name assigned
 another name stands for that name's literal, so in ``k = "x7..."; password =
-k`` the literal of ``k`` is found. A literal's score adds up how sensitive
+k`` the literal of ``k`` is found. Assignments inside a value are read too, as in connection strings,
+URL parameters and nested settings; their values end at ``;`` and ``&``. A literal's score adds up how sensitive
 its target's name is and how much the literal looks drawn at random; from
 ``THRESHOLD`` on it is a ``literal`` span.
 
@@ -40,6 +41,7 @@ SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3,
              "accesskey": 3, "secretkey": 3, "credential": 3, "credentials": 3, "auth": 1, "key": 1, "signature": 1, "salt": 1}
 THRESHOLD = 4.0
 _VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""")
+_INNER_VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"';&]+))""")
 _NAME = re.compile(r"[A-Za-z_][\w.-]*\Z", re.A)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 _OPERATOR = re.compile("[:=]")
@@ -52,20 +54,21 @@ def sensitivity(name: str) -> int:
     return max((SENSITIVE.get("".join(words[i:]), 0) for i in range(len(words))), default=0)
 
 
-def randomness(value: str) -> float:
-    """0 for short, spaced or repetitive literals, up to 3 for long ones of many different characters."""
-    if len(value) < 8 or any(c.isspace() for c in value):
+def randomness(letters: Counter) -> float:
+    """0 for short, spaced or repetitive literals, up to 3 for long ones of many different characters; a literal is given by its characters' counts."""
+    size = letters.total()
+    if size < 8 or any(c.isspace() for c in letters):
         return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    kinds = sum(any(test(c) for c in value) for test in (str.islower, str.isupper, str.isdigit))
-    return min(1.0, bits / 4) + (kinds > 1) + min(1.0, len(value) / 20)
+    bits = -sum(n / size * math.log2(n / size) for n in letters.values())
+    kinds = sum(any(test(c) for c in letters) for test in (str.islower, str.isupper, str.isdigit))
+    return min(1.0, bits / 4) + (kinds > 1) + min(1.0, size / 20)
 
 
 def assignments(text: str):
-    """``(name, value, start, end, quoted)`` for each assignment, in order; start and end are the value's."""
-    done = 0
+    """``(name, start, end, quoted, inner)`` for each assignment, in order; start and end are the value's, inner ones lie in another's value."""
+    begun = outer = run = 0  # where the last value begins, the outermost one ends, and the last unquoted inner one ends
     for operator in _OPERATOR.finditer(text):
-        if operator.start() < done:
+        if operator.start() < begun:
             continue
         end = operator.start()
         while end and text[end - 1] in " \t":
@@ -78,24 +81,46 @@ def assignments(text: str):
         while start and text[start - 1] in _NAME_CHARACTERS:
             start -= 1
         name = _NAME.search(text[start:end])
+        if not name:
+            continue
         after = operator.end() + (text[operator.end():operator.end() + 1] in ("=", ">"))
-        value = _VALUE.match(text, after)
-        if name and value:
+        inner = operator.start() < outer
+        if inner and after < run:  # ends where the value around it does, which is not searched for again
+            yield name[0], after, run, False, True
+            begun = after
+            continue
+        value = _INNER_VALUE.match(text, after, outer) if inner else _VALUE.match(text, after)
+        if value:
             group = value.lastindex
-            yield name[0], value[group], value.start(group), value.end(group), group < 3
-            done = value.end()
+            begun = value.start(group)
+            yield name[0], begun, value.end(group), group < 3, inner
+            if not inner:
+                outer = value.end(group)
+            elif group == 3:
+                run = value.end()
 
 
 def literal_spans(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    literal: dict[str, tuple[str, int, int]] = {}
-    found = set()
-    for name, value, start, end, quoted in assignments(text):
-        held = literal.get(value, (value, start, end)) if not quoted else (value, start, end)
-        literal[name] = held
+    literal: dict[str, tuple[int, int]] = {}
+    found, longest = set(), 0
+    letters, counted = Counter(), (0, 0)
+    for name, start, end, quoted, inner in assignments(text):
+        held = start, end
+        if not quoted and end - start <= longest:
+            held = literal.get(text[start:end], held)
+        if not inner or name not in literal:  # a field of a text does not replace a constant
+            literal[name] = held
+            longest = max(longest, len(name))
         risk = sensitivity(name)
-        if risk and risk + randomness(held[0]) >= THRESHOLD:
-            found.add(held[1:])
+        if risk and held not in found:
+            if held[1] == counted[1] and held[0] >= counted[0]:  # the rest of the last literal
+                letters -= Counter(text[counted[0]:held[0]])
+            else:
+                letters = Counter(text[slice(*held)])
+            counted = held
+            if risk + randomness(letters) >= THRESHOLD:
+                found.add(held)
     return sorted(found)
 
 
