@@ -21,10 +21,11 @@ WORDS_HELD = 80_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language (no letters); fill in missing ``lang`` values."""
+    """Drop documents without a recognisable language (no letters, or none that the model has learnt); fill in missing ``lang`` values."""
     model = language.learn(docs, language.pieces_of(tokenizer_file(PIECE_MODEL)))
     found = free_name(docs, "_language")
-    kept = language.identify(docs, model, into=found, words_held=WORDS_HELD).filter(F.col(f"{found}.lang") != language.UNDETERMINED)
+    told = language.identify(docs, model, into=found, words_held=WORDS_HELD, learnt_only=True)
+    kept = told.filter(F.col(f"{found}.lang") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", f"{found}.lang")).select(*docs.columns)
 
 

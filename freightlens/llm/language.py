@@ -174,8 +174,12 @@ class LanguageModel:
             self._lattice = Lattice(self.pieces)
         return self._lattice
 
-    def judge(self, words_held: int = 300_000):
-        """A function from texts to their languages and scores, with a memory for so many words."""
+    def judge(self, words_held: int = 300_000, learnt_only: bool = False):
+        """A function from texts to their languages and scores, with a memory for so many words.
+
+        With ``learnt_only``, a text is undetermined if no letter of it is in a piece that any language has.
+        """
+        learnt = {c for piece, chance in zip(self.pieces, self.chances) if chance.any() for c in piece}
         table, names = np.zeros((0, len(self.languages))), np.array([*self.languages, UNDETERMINED])
         memo = Memo(lambda words: range(0), words_held)
 
@@ -194,7 +198,7 @@ class LanguageModel:
                               for w in words]).reshape(len(words), -1)
             best = total.argmax(axis=1) if self.languages else np.zeros(len(words), int)
             chance = 1 / np.exp(total - total.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1) if self.languages else 0
-            empty = np.array([not w for w in words], bool) | (not self.languages)
+            empty = np.array([all(map(learnt.isdisjoint, w)) if learnt_only else not w for w in words], bool) | (not self.languages)
             return struct(lang=names[np.where(empty, len(self.languages), best)].tolist(),
                           score=np.where(empty, 0.0, chance))
 
@@ -218,6 +222,9 @@ def learn(docs: DataFrame, pieces: list[str], docs_per_language: int = 200, doc_
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language",
-             words_held: int = 300_000) -> DataFrame:
-    """``docs`` with a struct column ``into``: ``lang`` and its probability ``score`` among the model's languages."""
-    return annotate(docs, lambda: model.judge(words_held), "lang string, score double", text, into)
+             words_held: int = 300_000, learnt_only: bool = False) -> DataFrame:
+    """``docs`` with a struct column ``into``: ``lang`` and its probability ``score`` among the model's languages.
+
+    With ``learnt_only``, texts in letters that the model has not learnt are ``UNDETERMINED`` too.
+    """
+    return annotate(docs, lambda: model.judge(words_held, learnt_only), "lang string, score double", text, into)
