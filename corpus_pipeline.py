@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import language, leaks, near_duplicates, piece_transducer, secrets
@@ -30,16 +30,17 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates (five-word shingles, 80 % alike).
+    """Keep one document of each group of near duplicates (five-word shingles, 80 % alike): the one with the smallest id.
 
-    Rows that share an id are one document. Rows without an id are kept.
+    Every row is a document of its own, whether its id is missing or another row has it too. The rows are
+    stored with a key each, because a key made anew for each reading could change between them.
     """
-    groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
-    later = groups.filter("component_id <> doc_id").select("doc_id").distinct()
     row = free_name(docs, "_row")
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return docs.join(later, "doc_id", "left_anti").withColumn(row, F.row_number().over(same)).filter(
-        F.col(row).eqNullSafe(1) | F.col("doc_id").isNull()).select(*docs.columns)
+    keyed = stored(spark, docs.withColumn(row, F.monotonically_increasing_id()), new_folder(spark))
+    groups = near_duplicates.near_duplicates(keyed, size=5, percent=80, doc_id=row).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.join(keyed.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return keyed.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -73,6 +74,17 @@ def with_text(docs: DataFrame, text, changed) -> DataFrame:
     return docs.withColumn("text", F.col(new))
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A name for a new folder under the one in ``spark.checkpoint.dir``."""
+    return f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+
+
+def stored(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs``, written to ``folder`` and read again."""
+    docs.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 STAGES = [
     ("language", known_language),
     ("near duplicates", one_of_each),
@@ -84,9 +96,8 @@ STAGES = [
 
 def run(spark: SparkSession, base: str) -> DataFrame:
     """The encoded documents of ``base``; each stage's result is stored under the folder in ``spark.checkpoint.dir``."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark)
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, base).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = stored(spark, stage(spark, docs, base), f"{folder}/{number}")
     return docs
