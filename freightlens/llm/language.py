@@ -31,7 +31,6 @@ from freightlens.llm.memo import Memo
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST_PIECE = 8
 #: Probability of a letter that no piece of a language covers.
 UNSEEN = 1e-7
 
@@ -42,7 +41,7 @@ def pieces_of(model: bytes) -> list[str]:
 
     source = SentencePieceProcessor(model_proto=model)
     names = (source.id_to_piece(i).lstrip("▁").lower() for i in range(source.get_piece_size()))
-    return sorted({n for n in names if LETTERS.fullmatch(n) and len(n) <= LONGEST_PIECE})
+    return sorted({n for n in names if LETTERS.fullmatch(n)})
 
 
 class Lattice:
@@ -50,12 +49,11 @@ class Lattice:
 
     def __init__(self, pieces: list[str]):
         self.tables = {}
-        for n in range(1, LONGEST_PIECE + 1):
+        for n in sorted({len(p) for p in pieces}):
             ids = [i for i, p in enumerate(pieces) if len(p) == n]
-            if ids:
-                keys = self.keys(self.letters([pieces[i] for i in ids]), n)[:, 0]
-                order = np.argsort(keys)
-                self.tables[n] = keys[order], np.array(ids)[order]
+            keys = self.keys(self.letters([pieces[i] for i in ids]), n)[:, 0]
+            order = np.argsort(keys)
+            self.tables[n] = keys[order], np.array(ids)[order]
 
     @staticmethod
     def letters(words: list[str]) -> np.ndarray:
