@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import language, leaks, likelihood, near_duplicates, piece_transducer, repeats, secrets, token_counts
+from freightlens.llm import language, leaks, lexical_search, likelihood, near_duplicates, piece_transducer, repeats, secrets, token_counts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +85,8 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether they decode to its text."""
     encoded = piece_transducer.encode_pieces(documents(spark, base), tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", "encoded.*")
+
+
+def benchmark_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their words."""
+    return lexical_search.top_documents(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
