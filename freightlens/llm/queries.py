@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import collocations, language, leaks, lexical_search, likelihood, near_duplicates, piece_transducer, repeats, secrets, token_counts
+from freightlens.llm import chosen_paths, collocations, language, leaks, lexical_search, likelihood, near_duplicates, piece_transducer, repeats, secrets, token_counts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -92,6 +92,11 @@ def benchmark_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return lexical_search.top_documents(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
 
 
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and the one of each group to keep."""
+    return chosen_paths.similar_documents(documents(spark, base), size=3, percent=85)
+
+
 def document_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 phrases of two and three words of each language whose words belong together most."""
     return collocations.collocations(spark.read.parquet(f"{base}/documents.parquet"))
