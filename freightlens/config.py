@@ -63,6 +63,9 @@ IC_GRANTS = (("global@example.com", "ALL"), ("local@example.com", "GAE1"))
 # Fixed hub that names land shipments' ports, countries and regions.
 LAND_HUB = "Jebel Ali"
 
+# Last day whose rates convert customs values.
+CUSTOMS_FX_DATE = dt.date(2025, 9, 30)
+
 # Base (office) currency of customs values; rates to it and to USD are in the rate table.
 BASE_CURRENCY = "AED"
 

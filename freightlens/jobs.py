@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlens import config
 
 from freightlens.plans import access as ac
+from freightlens.plans import cash as ca
 from freightlens.plans import clients as cl
+from freightlens.plans import exports as ex
 from freightlens.plans import intercompany as ic
+from freightlens.plans import masters as ms
 from freightlens.plans import orders as o
 from freightlens.plans import receivables as r
 from freightlens.plans import measures as m
 from freightlens.plans import performance as pf
+from freightlens.plans import portal as pt
+from freightlens.plans import references as rf
 from freightlens.plans import sales as s
 from freightlens.plans import tracking as tr
 from freightlens.plans import views as v
@@ -122,18 +127,6 @@ def expected_delivery(spark: SparkSession, base: str) -> DataFrame:
     return o.expected_delivery(*_t(spark, base, "po_lines", "po_links", "freight_orders"))
 
 
-def committed_lead_time(spark: SparkSession, base: str) -> DataFrame:
-    return o.committed_lead_time(*_t(spark, base, "po_lines", "po_links", "freight_orders"))
-
-
-def health_check(spark: SparkSession, base: str) -> DataFrame:
-    return o.health_check(*_t(spark, base, "po_lines", "po_links", "freight_orders"))
-
-
-def delay_reason(spark: SparkSession, base: str) -> DataFrame:
-    return o.delay_reason(*_t(spark, base, "po_lines", "po_links", "freight_orders"))
-
-
 def charge_rollup(spark: SparkSession, base: str) -> DataFrame:
     return o.charge_rollup(*_t(spark, base, "cost_items", "fx_rates"))
 
@@ -150,14 +143,6 @@ def quantity_label(spark: SparkSession, base: str) -> DataFrame:
     return o.quantity_label(*_t(spark, base, "po_lines", "po_links"))
 
 
-def country_sla(spark: SparkSession, base: str) -> DataFrame:
-    return o.country_sla(*_t(spark, base, "freight_orders"))
-
-
-def supplier_sla(spark: SparkSession, base: str) -> DataFrame:
-    return o.supplier_sla(*_t(spark, base, "po_lines", "po_links", "freight_orders"))
-
-
 def po_view(spark: SparkSession, base: str) -> DataFrame:
     return v.po_view(*_t(spark, base, "po_lines", "po_links", "freight_orders", "cost_items", "fx_rates", "invoices"))
 
@@ -175,6 +160,32 @@ def ingest_freight_orders(spark: SparkSession, base: str) -> DataFrame:
     return v.ingest_freight_orders(spark, *_t(spark, base, "freight_orders"))
 
 
+def order_documents(spark: SparkSession, base: str) -> DataFrame:
+    return pt.order_documents(*_t(spark, base, "po_lines", "po_links", "freight_orders"))
+
+
+def sla_worklist(spark: SparkSession, base: str) -> DataFrame:
+    return pt.sla_worklist(*_t(spark, base, "po_lines", "po_links", "freight_orders", "sla_rules"))
+
+
+# Master data ------------------------------------------------------------------------------------
+
+def resolve_carrier(spark: SparkSession, base: str) -> DataFrame:
+    return ms.resolve_carrier(*_t(spark, base, "freight_orders", "carriers"))
+
+
+def sla_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    return ms.sla_thresholds(*_t(spark, base, "po_lines", "po_links", "freight_orders", "sla_rules"))
+
+
+def customs_value(spark: SparkSession, base: str) -> DataFrame:
+    return ms.customs_value(*_t(spark, base, "customs_declarations", "fx_rates"))
+
+
+def broken_references(spark: SparkSession, base: str) -> DataFrame:
+    return rf.broken_references(read_tables(spark, base, *{c.split(".")[0] for pair in rf.REFERENCES.items() for c in pair}))
+
+
 # Receivables ------------------------------------------------------------------------------------
 
 def link_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -226,6 +237,10 @@ def receivables_view(spark: SparkSession, base: str) -> DataFrame:
     return r.receivables_view(*_t(spark, base, "ledger_entries", "invoices", "shipments"))
 
 
+def apply_receipts(spark: SparkSession, base: str) -> DataFrame:
+    return ca.apply_receipts(*_t(spark, base, "ledger_entries"))
+
+
 def guarded_invoice_dates(spark: SparkSession, base: str) -> DataFrame:
     return r.guarded_invoice_dates(*_t(spark, base, "invoices"))
 
@@ -240,6 +255,10 @@ def ic_client_side(spark: SparkSession, base: str) -> DataFrame:
     return ic.ic_client_side(*_t(spark, base, "ledger_entries"))
 
 
+def ic_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return ic.ic_reconciliation(*_t(spark, base, "ledger_entries"))
+
+
 def ic_adjustments(spark: SparkSession, base: str) -> DataFrame:
     return ic.ic_adjustments(*_t(spark, base, "ledger_entries"))
 
@@ -307,6 +326,10 @@ def gp_per_shipment(spark: SparkSession, base: str) -> DataFrame:
     return s.gp_per_shipment(*_t(spark, base, "journal", "shipments", "fx_rates"))
 
 
+def commission_summary(spark: SparkSession, base: str) -> DataFrame:
+    return s.commission_summary(*_t(spark, base, "journal", "shipments", "fx_rates", "invoices", "ledger_entries"))
+
+
 # Clients ----------------------------------------------------------------------------------------
 
 def client_shipments(spark: SparkSession, base: str) -> DataFrame:
@@ -333,7 +356,7 @@ def shipment_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def canonical_carrier(spark: SparkSession, base: str) -> DataFrame:
-    return tr.canonical_carrier(*_t(spark, base, "tracker"))
+    return tr.canonical_carrier(*_t(spark, base, "tracker", "carriers"))
 
 
 def feed_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -348,10 +371,6 @@ def change_recency(spark: SparkSession, base: str) -> DataFrame:
     return tr.change_recency(*_t(spark, base, "tracker", "date_changes"))
 
 
-def shipment_links(spark: SparkSession, base: str) -> DataFrame:
-    return tr.shipment_links(*_t(spark, base, "tracker"))
-
-
 def tracker_quality(spark: SparkSession, base: str) -> DataFrame:
     return tr.tracker_quality(*_t(spark, base, "tracker"))
 
@@ -368,16 +387,8 @@ def sku_view(spark: SparkSession, base: str) -> DataFrame:
     return tr.sku_view(*_t(spark, base, "tracker"))
 
 
-def tracker_view(spark: SparkSession, base: str) -> DataFrame:
-    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile="client")
-
-
-def tracker_view_app(spark: SparkSession, base: str) -> DataFrame:
-    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile="app")
-
-
-def tracker_view_demo(spark: SparkSession, base: str) -> DataFrame:
-    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile="demo")
+def sku_export(spark: SparkSession, base: str) -> DataFrame:
+    return ex.sku_export(spark, *_t(spark, base, "tracker"))
 
 
 def packing_list_uploads(spark: SparkSession, base: str) -> DataFrame:

@@ -48,6 +48,27 @@ def ic_client_side(ledger: DataFrame) -> DataFrame:
     return _side(ledger, "vendor", "Vendor", "account", "company")
 
 
+def ic_reconciliation(ledger: DataFrame) -> DataFrame:
+    """Each intercompany document as seller and buyer book it: rows and amounts of both sides, and whether they agree.
+
+    A side's rows of a document are added up before the sides are compared. Both sides book an invoice with the same sign.
+    """
+    sides = {"vendor": ic_vendor_side(ledger), "client": ic_client_side(ledger)}
+    rows = [side.select("document", "vendor", "client", "amount_reporting", F.lit(name).alias("side")) for name, side in sides.items()]
+
+    def own(name: str) -> list[Column]:
+        mine = F.col("side") == name
+        return [F.count_if(mine).alias(f"{name}_rows"),
+                F.coalesce(F.sum(F.when(mine, F.col("amount_reporting"))), F.lit(0)).cast("decimal(28,4)").alias(f"{name}_amount")]
+
+    both = rows[0].unionByName(rows[1]).groupBy("document", "vendor", "client").agg(*own("vendor"), *own("client"))
+    difference = (F.col("vendor_amount") - F.col("client_amount")).cast("decimal(28,4)")
+    status = (F.when(F.col("client_rows") == 0, "vendor only").when(F.col("vendor_rows") == 0, "client only")
+              .when(difference == 0, "equal").otherwise("different"))
+    return both.select("document", "vendor", "client", "vendor_rows", "client_rows", "vendor_amount", "client_amount",
+                       difference.alias("difference"), status.alias("status"))
+
+
 def ic_adjustments(ledger: DataFrame) -> DataFrame:
     """Credit-note totals of manual documents; settlement sums of automatic LOG documents."""
     key = ["company", "account", "voucher"]
@@ -81,7 +102,7 @@ def ic_document_links(ledger: DataFrame, invoices: DataFrame, file_template: str
     invoice by id, else to their credit note's number. Templates are prefixes.
     """
     docs = ic_vendor_side(ledger)
-    issued = invoices.select(F.col("serial_no").alias("document"), "invoice_id").dropDuplicates(["document"])
+    issued = invoices.groupBy(F.col("serial_no").alias("document")).agg(F.min("invoice_id").alias("invoice_id"))
     in_store = F.col("document").startswith("FTI") | F.col("credit_note")
     link = (F.when(in_store, F.concat(F.lit(file_template), F.col("document")))
             .when(F.col("invoice_id").isNotNull(), F.concat(F.lit(invoice_template), F.col("invoice_id").cast("string"))))

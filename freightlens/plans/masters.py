@@ -1,8 +1,7 @@
 """Master-data look-ups of freight orders: geography, carriers, SLA rules and customs values.
 
 Each job takes its master tables as DataFrames (ports, countries, carriers,
-rules, declarations), because they live in other systems than the order
-extracts. Every master is first reduced to one row per look-up key, so a
+rules, declarations). Every master is first reduced to one row per look-up key, so a
 join can never multiply fact rows, whatever duplicates the master holds.
 
 Scale notes: the masters are dimensions (ports of the world, carriers,
@@ -15,18 +14,22 @@ freight orders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens import config
+from freightlens.functions.dates import as_date
+from freightlens.functions.text import present
 from freightlens.operators.relational import left_join_spreading_nulls
 from freightlens.plans.orders import attribute_columns, link_pairs, with_document
 
-DEC = "decimal(18,4)"
 RATE = "decimal(18,8)"
 
 SEVERITIES = ("green", "yellow", "red")
 EXCEPTIONS = ("booking", "transit", "customs")
+# What the rules call each exception, and what a rule of it depends on.
+RULE_NAMES = {"booking": "Booking Performance", "transit": "Transit Delay", "customs": "Customs Clearance & Delivery"}
+RULE_KEYS = {"booking": ["company_id"], "transit": ["company_id", "mode"], "customs": ["company_id", "mode", "port"]}
 
 
 # --------------------------------------------------------------------------------------------
@@ -109,32 +112,27 @@ def resolve_geography(fos: DataFrame, tracker: DataFrame, ports: DataFrame, coun
 # --------------------------------------------------------------------------------------------
 
 
-def carrier_names(sea: DataFrame, airlines: DataFrame) -> DataFrame:
-    """One row per carrier code with its sea-carrier and airline names (smallest name per kind)."""
-    stacked = (sea.select("code", "name", F.lit("SEA").alias("kind"))
-               .unionByName(airlines.select("code", "name", F.lit("AIR").alias("kind"))))
-    return stacked.filter(F.col("code").isNotNull()).groupBy("code").agg(
-        F.min(F.when(F.col("kind") == "SEA", F.col("name"))).alias("sea_name"),
-        F.min(F.when(F.col("kind") == "AIR", F.col("name"))).alias("air_name"))
+def master_names(carriers: DataFrame) -> DataFrame:
+    """Carrier code -> master carrier, else the carrier's own name; of several rows the smallest id counts."""
+    first = F.min(F.struct("carrier_id", "master_carrier", "name"))
+    rows = carriers.filter(present(F.col("code"))).groupBy(F.col("code").alias("carrier")).agg(first.alias("c"))
+    master, name = F.col("c")["master_carrier"], F.col("c")["name"]
+    return rows.select("carrier", F.when(present(master), master).when(present(name), name).alias("master"))
 
 
-def resolve_carrier(fos: DataFrame, sea: DataFrame, airlines: DataFrame) -> DataFrame:
+def resolve_carrier(fos: DataFrame, carriers: DataFrame) -> DataFrame:
     """Carrier name of each freight order's shipment from the document's carrier code.
 
-    ``sea``: (code, name), possibly several rows per code, of which one is
-    kept; ``airlines``: (code, name). Both are stacked into one row per code.
-    Air orders prefer the airline and other modes the sea carrier; a code
-    known to only one list still resolves. Orders without a document or
-    code, or with an unknown code, get a null name.
+    ``carriers``: (carrier_id, code, name, master_carrier) of sea carriers and airlines. A code may have several
+    rows, of which the named one with the smallest id counts. Orders without a document or code, or with an unknown code, get a null name.
     """
     a = attribute_columns(F.col("doc"))
     rows = with_document(fos.select("fo_id", "job_no", "service", "origin_port", "origin_country",
                                     "destination_port", "destination_country", "requisition_date", "payload"))
-    rows = rows.select("fo_id", F.upper(a["mode"]).alias("mode"), F.trim(a["carrier_code"]).alias("code"))
-    named = rows.join(carrier_names(sea, airlines), "code", "left")
-    name = F.when(F.col("mode") == "AIR", F.coalesce(F.col("air_name"), F.col("sea_name"))).otherwise(
-        F.coalesce(F.col("sea_name"), F.col("air_name")))
-    return named.select("fo_id", "mode", F.col("code").alias("carrier_code"), name.alias("carrier_name"))
+    rows = rows.select("fo_id", F.upper(a["mode"]).alias("mode"), F.trim(a["carrier_code"]).alias("carrier_code"))
+    names = carriers.filter(present(F.col("code")) & present(F.col("name"))).groupBy(F.col("code").alias("carrier_code")).agg(
+        F.min_by("name", "carrier_id").alias("carrier_name"))
+    return left_join_spreading_nulls(rows, names, "carrier_code", ["fo_id"]).select("fo_id", "mode", "carrier_code", "carrier_name")
 
 
 # --------------------------------------------------------------------------------------------
@@ -142,42 +140,45 @@ def resolve_carrier(fos: DataFrame, sea: DataFrame, airlines: DataFrame) -> Data
 # --------------------------------------------------------------------------------------------
 
 
-def pivot_rules(rules: DataFrame, keys: list[str]) -> DataFrame:
-    """Active rules to one row per key, with min and max days per severity as columns."""
-    cols = []
-    for sev in SEVERITIES:
-        hit = F.lower(F.col("severity")) == sev
-        cols += [F.min(F.when(hit, F.col("min_days"))).alias(f"{sev}_min"),
-                 F.max(F.when(hit, F.col("max_days"))).alias(f"{sev}_max")]
-    return rules.groupBy(*keys).agg(*cols)
+def pivot_rules(rules: DataFrame, exception: str) -> DataFrame:
+    """Active rules of an exception to one row per key, with min and max days per severity as columns ``<exception>_<severity>_min`` and ``_max``.
 
+    Of several rules for a key and severity the one with the smallest id counts.
+    """
+    active = rules.filter((F.col("active") == "Yes") & (F.col("exception") == RULE_NAMES[exception]))
+    keyed = active.select("company_id", F.upper("mode").alias("mode"), F.col("destination_port").alias("port"), "rule_id", "severity", "min_days", "max_days")
+    first = [F.min(F.when(F.col("severity") == s.capitalize(), F.struct("rule_id", "min_days", "max_days"))).alias(s) for s in SEVERITIES]
+    days = [F.col(s)[f"{end}_days"].alias(f"{exception}_{s}_{end}") for s in SEVERITIES for end in ("min", "max")]
+    return keyed.groupBy(*RULE_KEYS[exception]).agg(*first).select(*RULE_KEYS[exception], *days)
 
-def sla_thresholds(lines: DataFrame, links: DataFrame, fos: DataFrame, rules: DataFrame) -> DataFrame:
-    """Active minimum and maximum days per PO line x freight order, exception and severity.
-
-    ``rules``: (company_id, exception, severity, mode, port, min_days,
-    max_days, active). Booking rules apply per company, transit rules per
-    company and mode, customs rules per company, mode and destination port.
-    Inactive rules are ignored, and a missing rule leaves its columns null,
-    so it never matches. Rules are pivoted to one row per key before the
-    joins, so each pair gets exactly one row.
+
+def company_limits(rows: DataFrame, rules: DataFrame) -> tuple[DataFrame, dict[str, dict[str, Column]]]:
+    """Rows with the day limits of their company, and for each exception its limits as columns of those rows.
+
+    ``rows`` has ``company_id``, ``mode`` and ``port``; ``rules``: (rule_id, company_id, exception, mode, destination_port, severity,
+    min_days, max_days, active). Booking rules apply per company, transit rules per company and mode, customs rules per
+    company, mode and destination port; modes compare without case. A missing rule leaves its limits null, so no comparison with them holds.
     """
+    if "mode" in rows.columns:
+        rows = rows.withColumn("_mode", F.upper("mode"))
+    for exception in EXCEPTIONS:
+        found = pivot_rules(rules, exception).withColumnRenamed("mode", "_mode")
+        rows = rows.join(found, ["_mode" if k == "mode" else k for k in RULE_KEYS[exception]], "left")
+    limits = {e: {"green_max": F.col(f"{e}_green_max"), "yellow_min": F.col(f"{e}_yellow_min"), "yellow_max": F.col(f"{e}_yellow_max"),
+                  "red_min": F.col(f"{e}_red_min")} for e in EXCEPTIONS}
+    return rows.drop("_mode"), limits
+
+
+def sla_thresholds(lines: DataFrame, links: DataFrame, fos: DataFrame, rules: DataFrame) -> DataFrame:
+    """Minimum and maximum days in force per PO line x freight order, exception and severity (see ``company_limits``)."""
     a = attribute_columns(F.col("doc"))
     orders = with_document(fos.select("fo_id", "job_no", "service", "origin_port", "origin_country",
                                       "destination_port", "destination_country", "requisition_date", "payload"))
     orders = orders.select("fo_id", F.upper(a["mode"]).alias("mode"), a["destination_port"].alias("port"))
     pairs = (link_pairs(links).join(lines.select("line_id", "company_id"), "line_id", "inner")
              .join(orders, "fo_id", "inner"))
-    active = rules.filter(F.coalesce(F.col("active"), F.lit(False))).withColumn(
-        "exception", F.lower(F.col("exception"))).withColumn("mode", F.upper(F.col("mode")))
-    keys = {"booking": ["company_id"], "transit": ["company_id", "mode"], "customs": ["company_id", "mode", "port"]}
-    out = pairs
-    for exc in EXCEPTIONS:
-        piv = pivot_rules(active.filter(F.col("exception") == exc), keys[exc])
-        piv = piv.select(*keys[exc], *[F.col(c).alias(f"{exc}_{c}") for c in piv.columns if c not in keys[exc]])
-        out = out.join(piv, keys[exc], "left")
     thresholds = [f"{exc}_{sev}_{end}" for exc in EXCEPTIONS for sev in SEVERITIES for end in ("min", "max")]
-    return out.select("line_id", "fo_id", "company_id", "mode", "port", *thresholds)
+    return company_limits(pairs, rules)[0].select("line_id", "fo_id", "company_id", "mode", "port", *thresholds)
 
 
 # --------------------------------------------------------------------------------------------
@@ -185,58 +186,25 @@ def sla_thresholds(lines: DataFrame, links: DataFrame, fos: DataFrame, rules: Da
 # --------------------------------------------------------------------------------------------
 
 
-def daily_rates(fx: DataFrame, to_currency: str) -> DataFrame:
-    """Rate to ``to_currency`` per currency and calendar day, carrying the last known rate forward.
+def latest_rates(fx: DataFrame, to_currency: str, on) -> DataFrame:
+    """Rate to ``to_currency`` per currency on its latest day up to ``on``; of several that day the largest."""
+    known = fx.filter((F.col("to_currency") == to_currency) & (F.col("rate_date") <= as_date(on)))
+    return known.groupBy(F.col("from_currency").alias("currency")).agg(F.max(F.struct("rate_date", "value"))["value"].alias("rate"))
 
-    Rates are missing on some days, so each day takes the latest rate on or
-    before it, up to the last day of the table. The rate table is a fixed daily series (currencies x days),
-    so the gap filling runs on a bounded input: the days of one currency
-    form one window partition.
-    """
-    known = (fx.filter(F.col("to_currency") == to_currency)
-             .groupBy(F.col("from_currency").alias("currency"), "rate_date").agg(F.max("value").alias("rate")))
-    # Each currency's series runs from its first rate to the last day the table covers for any currency.
-    last_day = fx.select(F.max("rate_date")).scalar()
-    spans = known.groupBy("currency").agg(F.min("rate_date").alias("lo"))
-    days = spans.select("currency", F.explode(F.sequence(F.col("lo"), last_day)).alias("rate_date"))
-    w = Window.partitionBy("currency").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, 0)
-    filled = days.join(known, ["currency", "rate_date"], "left").withColumn(
-        "rate", F.last("rate", ignorenulls=True).over(w))
-    return filled.select("currency", "rate_date", "rate")
-
-
-def customs_value(declarations: DataFrame, fx: DataFrame, base_currency: str = config.BASE_CURRENCY) -> DataFrame:
-    """Customs declaration values per shipment in the base currency and in USD.
-
-    ``declarations``: (shipment_id, value, currency, declared_on). Only
-    declarations with a value, a date and a currency count. Each converts at
-    the rate of its date (the latest earlier rate when the day has none):
-    to USD directly, and to the base currency directly, else through USD.
-    A shipment may have several declarations; their values are summed, and
-    ``unconverted`` counts those no rate could convert.
+
+def customs_value(declarations: DataFrame, fx: DataFrame, fx_date=config.CUSTOMS_FX_DATE, base_currency: str = config.BASE_CURRENCY) -> DataFrame:
+    """Customs declaration values per shipment in the base currency and in USD, at the latest rates up to ``fx_date``.
+
+    Only declarations with a value, a date and a currency count. A shipment's values are added up and
+    then rounded; ``unrated`` counts its declarations that lack either rate.
     """
-    valid = declarations.filter(F.col("value").isNotNull() & F.col("declared_on").isNotNull()
-                                & F.col("currency").isNotNull()).select(
-        "shipment_id", F.col("value").cast(DEC).alias("value"), F.upper(F.trim(F.col("currency"))).alias("currency"),
-        F.col("declared_on").alias("rate_date"))
-    usd = daily_rates(fx, "USD").withColumnRenamed("rate", "to_usd")
-    base = daily_rates(fx, base_currency).withColumnRenamed("rate", "to_base")
-    base_in_usd = usd.filter(F.col("currency") == base_currency).select(
-        "rate_date", F.col("to_usd").alias("base_to_usd"))
-    rows = (valid.join(usd, ["currency", "rate_date"], "left").join(base, ["currency", "rate_date"], "left")
-            .join(base_in_usd, "rate_date", "left"))
-    one = F.lit(1).cast(RATE)
-    to_usd = F.when(F.col("currency") == "USD", one).otherwise(F.col("to_usd"))
-    to_base = (F.when(F.col("currency") == base_currency, one).otherwise(
-        F.coalesce(F.col("to_base"), F.try_divide(to_usd, F.col("base_to_usd")))))
-    # (18,4) x (18,8) is exact in decimal(37,12); round once at the end.
-    value_usd = F.col("value") * to_usd.cast(RATE)
-    value_base = F.col("value") * to_base.cast(RATE)
-    converted = rows.select("shipment_id", "value", value_usd.alias("usd"), value_base.alias("base"))
-    return converted.groupBy("shipment_id").agg(
-        F.count(F.lit(1)).alias("declarations"),
-        F.sum("value").cast(DEC).alias("declared_value"),
-        F.round(F.sum("base"), 4).cast(DEC).alias("value_base"),
-        F.round(F.sum("usd"), 4).cast(DEC).alias("value_usd"),
-        F.count_if(F.col("usd").isNull() | F.col("base").isNull()).alias("unconverted"),
-    )
+    rows = declarations.filter("value is not null and entry_date is not null and currency is not null")
+    for name, target in (("base", base_currency), ("usd", "USD")):
+        rows = rows.join(latest_rates(fx, target, fx_date).withColumnRenamed("rate", name), "currency", "left")
+        rows = rows.withColumn(name, F.when(F.col("currency") == target, F.lit(1).cast(RATE)).otherwise(F.col(name)))
+
+    def total(rate: str) -> Column:
+        return F.round(F.sum(F.col("value") * F.col(rate).cast("decimal(14,8)")), 4).cast("decimal(28,4)").alias(f"{rate}_value")
+
+    return rows.groupBy("shipment_id").agg(F.count("*").alias("declarations"), total("base"), total("usd"),
+                                           F.count_if(F.col("base").isNull() | F.col("usd").isNull()).alias("unrated"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from freightlens import config
 from freightlens.functions.dates import as_date
 from freightlens.functions.text import present
+from freightlens.plans.masters import master_names
 from freightlens.plans.tracking import mode_of
 
 LANE = ("mode", "origin_port", "destination_port")
@@ -46,14 +47,6 @@ def lane_performance(tracker: DataFrame, targets: DataFrame) -> DataFrame:
                                    (F.col("late") / F.col("shipments")).alias("late_share"))
 
 
-def master_names(carriers: DataFrame) -> DataFrame:
-    """Carrier code -> master carrier, else the carrier's own name; of several rows the smallest id counts."""
-    first = F.min(F.struct("carrier_id", "master_carrier", "name"))
-    rows = carriers.filter(present(F.col("code"))).groupBy(F.col("code").alias("carrier")).agg(first.alias("c"))
-    master, name = F.col("c")["master_carrier"], F.col("c")["name"]
-    return rows.select("carrier", F.when(present(master), master).when(present(name), name).alias("master"))
-
-
 def carrier_scorecard(tracker: DataFrame, carriers: DataFrame, as_of=config.AS_OF) -> DataFrame:
     """Per master carrier and month of creation: shipments, tracked share, ETA slip and transit exceptions.
 

@@ -179,14 +179,15 @@ def fx_revaluation(ledger: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
+def serial_list(serials: Column) -> Column:
+    """The invoice numbers in a text such as ``A, B / note``, without blanks."""
+    return F.filter(F.transform(F.split(F.substring_index(serials, " / ", 1), ", "), lambda s: F.trim(s)), lambda s: s != "")
+
+
 def invoice_shipments(shipments: DataFrame) -> DataFrame:
     """Per invoice serial: the shipments carrying it, their jobs and their largest attributes."""
-    head = F.when(F.instr("invoice_serials", " / ") > 0,
-                  F.substring_index("invoice_serials", " / ", 1)).otherwise(F.col("invoice_serials"))
-    serial = F.trim(F.col("serial"))
-    exploded = (shipments.select("shipment_id", "job_no", "client", "sales_user", "account_manager",
-                                 F.explode(F.split(head, ", ")).alias("serial"))
-                .withColumn("invoice", serial).filter(F.col("invoice") != ""))
+    exploded = shipments.select("shipment_id", "job_no", "client", "sales_user", "account_manager",
+                                F.explode(serial_list(F.col("invoice_serials"))).alias("invoice"))
     jobs = F.array_sort(F.collect_set("job_no"))
     return exploded.groupBy("invoice").agg(
         F.count_distinct("shipment_id").alias("shipments"),

@@ -18,7 +18,7 @@ from freightlens import config
 from freightlens.functions.dates import as_date, completed_months
 from freightlens.functions.text import normalize_person_name
 from freightlens.operators.relational import broadcast_if_bounded, intervals, join_interval, left_join_spreading_nulls
-from freightlens.plans.receivables import settlement_lines_filter
+from freightlens.plans.receivables import serial_list, settlement_lines_filter
 
 DEC = "decimal(18,4)"
 USD = "decimal(18,3)"
@@ -50,9 +50,8 @@ def same_day_usd_rates(fx: DataFrame) -> DataFrame:
 def with_usd(journal: DataFrame, fx: DataFrame) -> DataFrame:
     """Add ``usd`` (amount x same-day rate, else the reporting amount, 3 decimals) and ``rated``.
 
-    The FX table is a daily series per currency: its size is bounded by the
-    ISO currencies (under 200) times the days covered (about 73,000 rows per
-    year), independent of the journal, so it is broadcast.
+    The FX table is a daily series per currency, independent of the journal, so adaptive execution
+    broadcasts it once it has measured it.
     """
     rates = same_day_usd_rates(fx)
     rate = F.when(F.col("currency") == "USD", F.lit(1).cast("decimal(18,8)")).otherwise(F.col("rate"))
@@ -90,8 +89,9 @@ def with_manager_at_posting(journal: DataFrame, shipments: DataFrame, changes: D
     log = intervals(changes.select("client_id", "change_id", "changed_at", "new_manager"), "client_id",
                     "changed_at", "change_id").select("client_id", "valid_from", "valid_to", "new_manager")
     joined = join_interval(rows, log, "client_id", "_posted_at", "valid_from", "valid_to")
-    return joined.withColumn("manager", F.coalesce(F.col("new_manager"), F.col("account_manager"))) \
-        .drop("_posted_at", "valid_from", "valid_to", "new_manager")
+    # a change to no manager is in force like any other; the shipment's own manager counts only where no change is
+    manager = F.when(F.col("valid_from").isNotNull(), F.col("new_manager")).otherwise(F.col("account_manager"))
+    return joined.withColumn("manager", manager).drop("_posted_at", "valid_from", "valid_to", "new_manager")
 
 
 def manager_at_posting(journal: DataFrame, shipments: DataFrame, changes: DataFrame) -> DataFrame:
@@ -251,3 +251,34 @@ def commission_invoices(invoices: DataFrame, ledger: DataFrame, max_year: int =
     )
     return out if slim else out.join(invoices.select("invoice_id", "serial_no", "account", "total", "due_date"),
                                      "invoice_id")
+
+
+def shipments_paid_in_time(shipments: DataFrame, invoices: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per shipment with issued invoices: whether all of them were settled, and all paid, within sixty days of due.
+
+    A shipment may have several invoices and an invoice several shipments; voided invoices don't count.
+    """
+    state = commission_invoices(invoices, ledger).filter(~F.coalesce("void", F.lit(False)))
+    # invoices that share a number are judged together, so a number joins its shipments once
+    state = state.groupBy("serial_no").agg(F.bool_and("settled_within_60").alias("settled"), F.bool_and("paid_within_60").alias("paid"))
+    serials = shipments.select("shipment_id", F.explode(F.array_distinct(serial_list(F.col("invoice_serials")))).alias("serial_no"))
+    return serials.join(state, "serial_no").groupBy("shipment_id").agg(F.bool_and("settled").alias("settled"), F.bool_and("paid").alias("paid"))
+
+
+def commission_summary(journal: DataFrame, shipments: DataFrame, fx: DataFrame, invoices: DataFrame, ledger: DataFrame,
+                       as_of=config.AS_OF) -> DataFrame:
+    """Gross profit per account manager, month and client lifecycle, and how much of it was settled or paid in time.
+
+    Each shipment's profit counts once, however many invoices it has; it is in time if all of them are.
+    """
+    month = F.trunc("accounting_date", "month")
+    profit = gp_per_shipment(journal, shipments, fx).groupBy("shipment_id", "manager", month.alias("month")).agg(F.sum("gp").alias("gp"))
+    rows = (profit.join(client_lifecycle(shipments, as_of).select("shipment_id", "lifecycle"), "shipment_id", "left")
+            .join(shipments_paid_in_time(shipments, invoices, ledger), "shipment_id", "left"))
+
+    def total(counts: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(counts, F.col("gp"))), F.lit(0)).cast("decimal(28,3)").alias(name)
+
+    return rows.groupBy("manager", "month", F.coalesce("lifecycle", F.lit("NA")).alias("lifecycle")).agg(
+        F.count_distinct("shipment_id").alias("shipments"), total(F.lit(True), "gp"), total(F.col("settled"), "gp_settled_60"),
+        total(F.col("paid"), "gp_paid_60"))

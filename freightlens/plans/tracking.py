@@ -21,7 +21,7 @@ from freightlens.functions.dates import as_date, days
 from freightlens.functions.docs import CARGO, CO2, EQUIPMENT, FEED_ERRORS, PACKING_LISTS, parse, parse_list
 from freightlens.functions.text import present
 from freightlens.operators.relational import broadcast_if_bounded, concat_agg, left_join_spreading_nulls
-from freightlens.plans.masters import one_port_per_code
+from freightlens.plans.masters import master_names, one_port_per_code
 
 DEC = "decimal(18,4)"
 
@@ -199,53 +199,24 @@ def sku_view(tracker: DataFrame, since=config.TRACKER_SINCE) -> DataFrame:
     )
 
 
-def carrier_dimension(airlines: DataFrame | None, carriers: DataFrame | None) -> DataFrame | None:
-    """One row per carrier code: airline name, subcontractor name and master carrier name.
-
-    ``airlines``: (code, name); ``carriers``: (code, name, master_name). Each
-    master may repeat a code; the smallest name per code is kept.
-    """
-    parts = []
-    if airlines is not None:
-        parts.append(airlines.select("code", F.col("name").alias("airline_name"),
-                                     F.lit(None).cast("string").alias("carrier_name"),
-                                     F.lit(None).cast("string").alias("master_name")))
-    if carriers is not None:
-        parts.append(carriers.select("code", F.lit(None).cast("string").alias("airline_name"),
-                                     F.col("name").alias("carrier_name"), F.col("master_name")))
-    if not parts:
-        return None
-    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return stacked.filter(F.col("code").isNotNull()).groupBy("code").agg(
-        F.min("airline_name").alias("airline_name"), F.min("carrier_name").alias("carrier_name"),
-        F.min("master_name").alias("master_name"))
-
-
-def with_carrier(rows: DataFrame, airlines: DataFrame | None = None, carriers: DataFrame | None = None,
-                 out: str = "carrier_name") -> DataFrame:
+def with_carrier(rows: DataFrame, carriers: DataFrame | None = None, out: str = "carrier_name") -> DataFrame:
     """Add the master carrier name of each row's ``carrier`` code.
 
-    Air rows take the airline's name; other modes the master carrier, else
-    the subcontractor's name; anything unresolved is 'NA'. The dimension has
-    one row per code, so rows are never multiplied; it is size-checked and
-    broadcast, so the rows are not shuffled for it.
+    ``carriers``: (carrier_id, code, name, master_carrier). A code without a master carrier gives the carrier's own
+    name, an unknown or missing one 'NA'. The dimension has one row per code, so rows are never multiplied; it is
+    size-checked and broadcast, so the rows are not shuffled for it.
     """
-    dim = carrier_dimension(airlines, carriers)
-    air = mode_of(F.col("service")) == "AIR"
-    if dim is None:
+    if carriers is None:
         return rows.withColumn(out, F.lit("NA"))
-    dim = broadcast_if_bounded(dim.withColumnRenamed("code", "_code"))
-    joined = rows.join(dim, F.trim(rows["carrier"]) == dim["_code"], "left")
-    name = F.when(air, F.col("airline_name")).otherwise(F.coalesce(F.col("master_name"), F.col("carrier_name")))
-    resolved = joined.withColumn("_resolved", F.coalesce(name, F.lit("NA")))
-    return resolved.drop("_code", "airline_name", "carrier_name", "master_name").withColumnRenamed("_resolved", out)
-
-
-def canonical_carrier(tracker: DataFrame, airlines: DataFrame | None = None,
-                      carriers: DataFrame | None = None) -> DataFrame:
-    """Master carrier name per tracker row from the airline or subcontractor code (see ``with_carrier``)."""
-    rows = tracker.select("shipment_id", "container_no", "service", "carrier")
-    return with_carrier(rows, airlines, carriers, out="_carrier").select(
+    names = broadcast_if_bounded(master_names(carriers).withColumnsRenamed({"carrier": "_code", "master": "_master"}))
+    joined = rows.join(names, F.trim(rows["carrier"]) == names["_code"], "left")
+    return joined.withColumn(out, F.coalesce("_master", F.lit("NA"))).drop("_code", "_master")
+
+
+def canonical_carrier(tracker: DataFrame, carriers: DataFrame | None = None) -> DataFrame:
+    """Master carrier name per tracker row from its carrier code (see ``with_carrier``)."""
+    rows = tracker.select("shipment_id", "container_no", F.col("carrier"))
+    return with_carrier(rows, carriers, out="_carrier").select(
         "shipment_id", "container_no", F.col("carrier").alias("code"), F.col("_carrier").alias("carrier"))
 
 
@@ -324,15 +295,15 @@ PROFILES = ("client", "app", "demo")
 
 def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, profile: str = "client",
                  since=config.TRACKER_SINCE, as_of=config.AS_OF, aliases: DataFrame | None = None,
-                 airlines: DataFrame | None = None, carriers: DataFrame | None = None,
-                 attachments: DataFrame | None = None, ports: DataFrame | None = None) -> DataFrame:
+                 carriers: DataFrame | None = None, attachments: DataFrame | None = None,
+                 ports: DataFrame | None = None) -> DataFrame:
     """The enriched tracking fact in one of three profiles.
 
     ``client`` applies the client scope and the per-job roll-ups; ``app``
     applies only the cut-off and adds quality flags and staff; ``demo``
     applies the scope and replaces client names with ``aliases``
     (client_id, alias) where given. Every profile adds the master carrier
-    name (``with_carrier`` over ``airlines`` and ``carriers``), the share
+    name (``with_carrier`` over ``carriers``), the share
     and bill-of-lading links (``with_links`` over ``attachments``) and the
     port names and countries (``with_port_names`` over ``ports``); each
     enrichment joins a dimension with one row per key, so the fact's rows,
@@ -383,7 +354,7 @@ def tracker_view(tracker: DataFrame, changes: DataFrame, shipments: DataFrame, p
                            *[c for c in enrich.columns if c not in key_names])
     on = [rows[k].eqNullSafe(enrich[f"_k_{k}"]) for k in key_names]
     rows = rows.join(enrich, on, "left").drop(*[f"_k_{k}" for k in key_names])
-    rows = with_port_names(with_carrier(rows, airlines, carriers), ports)
+    rows = with_port_names(with_carrier(rows, carriers), ports)
     rows = rows.select("*", *[v.alias(k) for k, v in share_columns().items()])
     rows = rows.withColumn("tracking_state", F.when(F.col("loading").isNull(), "Initialized").otherwise("Loaded"))
     return rows.drop("cargo", "equipment_details", "packing_lists", "co2", "feed_missing_data")

@@ -35,6 +35,16 @@ def materialize(df: DataFrame, target: str, partition_by: list[str] | None = Non
     return path
 
 
+def refresh_target(spark: SparkSession, target: str | None, name: str) -> str:
+    """Where a job publishes its result: under ``target``, else under the shared folder in ``spark.checkpoint.dir``."""
+    if target:
+        return f"{target.rstrip('/')}/{name}"
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("name a target folder that all executors share, or set spark.checkpoint.dir")
+    return f"{base.rstrip('/')}/freightlens/{name}"
+
+
 def latest_version(spark: SparkSession, target: str) -> str | None:
     """Path of the newest complete version under ``target``, or None when there is none.
 

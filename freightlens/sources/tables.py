@@ -67,6 +67,9 @@ SCHEMAS: dict[str, str] = {
     ),
     "manager_changes": "change_id bigint, client_id bigint, new_manager string, changed_at timestamp_ntz",
     "fx_rates": f"from_currency string, to_currency string, rate_date date, value {RATE}",
+    "customs_declarations": f"declaration_id bigint, shipment_id bigint, entry_date date, currency string, type string, value {DEC}",
+    "sla_rules": ("rule_id bigint, company_id bigint, exception string, mode string, destination_port string, severity string, "
+                  "min_days int, max_days int, active string"),
     "carriers": "carrier_id bigint, code string, name string, master_carrier string",
     "transit_targets": "target_id bigint, mode string, origin_port string, destination_port string, days int",
 }

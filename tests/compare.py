@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("shipments", "po_lines", "po_links", "freight_orders", "cost_items", "tracker", "date_changes",
-          "ledger_entries", "invoices", "journal", "manager_changes", "fx_rates", "carriers", "transit_targets")
+          "ledger_entries", "invoices", "journal", "manager_changes", "fx_rates", "carriers", "transit_targets",
+          "customs_declarations", "sla_rules")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

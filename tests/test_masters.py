@@ -1,6 +1,7 @@
 """Master-data look-up jobs on hand-built orders and masters (all values are made up for the test)."""
 
 from freightlens.plans import masters as ms
+from freightlens.plans import tracking as tr
 from tests.rows import d, dec, doc, table
 
 
@@ -51,20 +52,35 @@ def test_resolve_geography_modes_hub_and_fallbacks(spark):
     assert len(r) == 5
 
 
+def carriers(spark):
+    return table(spark, "carriers", [
+        {"carrier_id": 3, "code": "MAEU", "name": "Second"}, {"carrier_id": 1, "code": "MAEU", "master_carrier": "Group"},
+        {"carrier_id": 2, "code": "MAEU", "name": "First"}, {"carrier_id": 4, "code": "EK", "name": "Airline", "master_carrier": ""},
+        {"carrier_id": 5, "code": "", "name": "Nobody"}])
+
+
 def test_resolve_carrier_one_name_per_code(spark):
     fos = table(spark, "freight_orders", [
         {"fo_id": 1, "job_no": "J1", "payload": doc(service="SEA_IMPORT", carrier="MAEU")},
-        {"fo_id": 2, "job_no": "J2", "payload": doc(service="AIR_IMPORT", carrier="EK")},
-        {"fo_id": 3, "job_no": "J3", "payload": doc(service="AIR_IMPORT", carrier="MAEU")},  # only a sea name
-        {"fo_id": 4, "job_no": "J4", "payload": doc(service="SEA_IMPORT", carrier="ZZZZ")},
-        {"fo_id": 5, "job_no": None, "service": "SEA_IMPORT", "payload": None},
+        {"fo_id": 2, "job_no": "J2", "payload": doc(service="AIR_IMPORT", carrier=" EK ")},
+        {"fo_id": 3, "job_no": "J3", "payload": doc(service="SEA_IMPORT", carrier="ZZZZ")},
+        {"fo_id": 4, "service": "SEA_IMPORT"},
+        {"fo_id": 5, "job_no": "J5", "payload": doc(service="SEA_IMPORT", carrier="")},
     ])
-    sea = spark.createDataFrame([("MAEU", "Maersk B"), ("MAEU", "Maersk A"), ("EK", "Sea EK")], "code string, name string")
-    air = spark.createDataFrame([("EK", "Emirates"), ("EK", "Emirates")], "code string, name string")
-    r = by(ms.resolve_carrier(fos, sea, air), "fo_id")
-    assert len(r) == 5
-    assert r[1]["carrier_name"] == "Maersk A" and r[2]["carrier_name"] == "Emirates"
-    assert r[3]["carrier_name"] == "Maersk A" and r[4]["carrier_name"] is None and r[5]["carrier_name"] is None
+    r = ms.resolve_carrier(fos, carriers(spark)).collect()
+    assert {x["fo_id"]: x["carrier_name"] for x in r} == {1: "First", 2: "Airline", 3: None, 4: None, 5: None} and len(r) == 5
+
+
+def test_canonical_carrier_prefers_the_master_carrier(spark):
+    codes = ["MAEU", "EK", " EK", "ZZZZ", "", None, "MAEU"]
+    tracker = table(spark, "tracker", [{"shipment_id": i, "carrier": c, "service": "SEA_IMPORT"} for i, c in enumerate(codes)])
+    r = by(tr.canonical_carrier(tracker, carriers(spark)), "shipment_id")
+    assert [r[i]["carrier"] for i in range(len(codes))] == ["Group", "Airline", "Airline", "NA", "NA", "NA", "Group"]
+
+
+def rule(rule_id, exception, severity, lo, hi, company=10, mode=None, port=None, active="Yes"):
+    return {"rule_id": rule_id, "company_id": company, "exception": exception, "severity": severity, "min_days": lo, "max_days": hi,
+            "mode": mode, "destination_port": port, "active": active}
 
 
 def test_sla_thresholds_keys_and_inactive_rules(spark):
@@ -75,48 +91,35 @@ def test_sla_thresholds_keys_and_inactive_rules(spark):
         {"line_id": 2, "fo_id": 7, "company_id": 20, "quantity": dec("1")},
     ])
     fos = table(spark, "freight_orders", [{"fo_id": 7, "service": "SEA_IMPORT", "destination_port": "AEJEA"}])
-    rules = spark.createDataFrame([
-        (10, "booking", "green", None, None, 0, 7, True),
-        (10, "booking", "red", None, None, 10, None, True),
-        (10, "Transit", "yellow", "sea", None, 1, 3, True),
-        (10, "transit", "yellow", "AIR", None, 5, 9, True),  # other mode
-        (10, "customs", "green", "SEA", "AEJEA", 0, 2, True),
-        (10, "customs", "green", "SEA", "OMSOH", 0, 9, True),  # other port
-        (20, "booking", "green", None, None, 0, 5, False),  # inactive: never matches
-    ], "company_id long, exception string, severity string, mode string, port string, min_days int, "
-       "max_days int, active boolean")
+    rules = table(spark, "sla_rules", [
+        rule(5, "Booking Performance", "Green", 0, 9), rule(2, "Booking Performance", "Green", 0, 7),  # the smaller id counts
+        rule(1, "Booking Performance", "Green", 0, 5, active="No"), rule(3, "Booking Performance", "Red", 10, None, mode="Air"),
+        rule(6, "Transit Delay", "Yellow", 1, 3, mode="Sea"), rule(4, "Transit Delay", "Yellow", 5, 9, mode="Air"),
+        rule(8, "Customs Clearance & Delivery", "Green", 0, 2, mode="Sea", port="AEJEA"),
+        rule(7, "Customs Clearance & Delivery", "Green", 0, 9, mode="Sea", port="OMSOH"),
+        rule(9, "Booking Performance", "Green", 0, 5, company=20, active=None),
+    ])
     r = by(ms.sla_thresholds(lines, links, fos, rules), "line_id")
     assert len(r) == 2
     one = r[1]
     assert (one["booking_green_min"], one["booking_green_max"], one["booking_red_min"]) == (0, 7, 10)
     assert one["booking_red_max"] is None and one["booking_yellow_min"] is None
-    assert (one["transit_yellow_min"], one["transit_yellow_max"]) == (1, 3)
-    assert (one["customs_green_min"], one["customs_green_max"]) == (0, 2)
+    assert (one["transit_yellow_min"], one["transit_yellow_max"], one["customs_green_max"]) == (1, 3, 2)
     assert r[2]["booking_green_max"] is None
 
 
-def test_customs_value_carries_rates_forward(spark):
+def test_customs_value_takes_the_latest_rate_and_counts_the_unrated(spark):
+    rate = lambda a, b, day, value: {"from_currency": a, "to_currency": b, "rate_date": d(day), "value": dec(value)}
     fx = table(spark, "fx_rates", [
-        {"from_currency": "EUR", "to_currency": "USD", "rate_date": d("2025-01-01"), "value": dec("1.1")},
-        {"from_currency": "EUR", "to_currency": "USD", "rate_date": d("2025-01-01"), "value": dec("1.1")},
-        {"from_currency": "EUR", "to_currency": "USD", "rate_date": d("2025-01-04"), "value": dec("1.2")},
-        {"from_currency": "AED", "to_currency": "USD", "rate_date": d("2025-01-01"), "value": dec("0.25")},
-        {"from_currency": "USD", "to_currency": "AED", "rate_date": d("2025-01-01"), "value": dec("4")},
-    ])
-    decl = spark.createDataFrame([
-        (1, dec("100"), "EUR", d("2025-01-03")),  # no rate that day: the 1 January rate
-        (1, dec("100"), "eur", d("2025-01-04")),
-        (2, dec("50"), "USD", d("2025-01-02")),  # direct rate to AED carried forward
-        (3, dec("40"), "AED", d("2025-01-01")),
-        (4, dec("10"), "GBP", d("2025-01-01")),  # no rate at all
-        (5, None, "EUR", d("2025-01-01")),  # no value: not counted
-        (5, dec("10"), "EUR", None),  # no date: not counted
-    ], "shipment_id long, value decimal(18,4), currency string, declared_on date")
-    r = by(ms.customs_value(decl, fx, base_currency="AED"), "shipment_id")
-    assert r[1]["declarations"] == 2 and r[1]["value_usd"] == dec("230.0000")
-    # EUR -> AED goes through USD: 110 / 0.25 + 120 / 0.25
-    assert r[1]["value_base"] == dec("920.0000")
-    assert r[2]["value_usd"] == dec("50.0000") and r[2]["value_base"] == dec("200.0000")
-    assert r[3]["value_base"] == dec("40.0000") and r[3]["value_usd"] == dec("10.0000")
-    assert r[4]["unconverted"] == 1 and r[4]["value_usd"] is None
-    assert 5 not in r
+        rate("EUR", "USD", "2025-09-01", "1.1"), rate("EUR", "USD", "2025-09-28", "1.2"), rate("EUR", "USD", "2025-09-28", "1.3"),
+        rate("EUR", "USD", "2025-10-01", "9"), rate("EUR", "AED", "2025-09-01", "4"), rate("USD", "AED", "2025-09-30", "3.67"), rate("GBP", "USD", "2025-01-01", "1.5")])
+    row = lambda n, shipment, value, currency, day="2024-01-01": {
+        "declaration_id": n, "shipment_id": shipment, "value": value and dec(value), "currency": currency, "entry_date": day and d(day)}
+    declarations = table(spark, "customs_declarations", [
+        row(1, 1, "100", "EUR"), row(2, 1, "0.00005", "EUR"), row(3, 2, "50", "USD"), row(4, 3, "10", "GBP"), row(5, 3, "10", "eur"),
+        row(6, 4, None, "EUR"), row(7, 4, "1", None), row(8, 4, "1", "EUR", None)])
+    r = by(ms.customs_value(declarations, fx), "shipment_id")
+    assert set(r) == {1, 2, 3}
+    assert tuple(r[1])[1:] == (2, dec("400.0004"), dec("130.0001"), 0)
+    assert tuple(r[2])[1:] == (1, dec("183.5"), dec("50"), 0)
+    assert tuple(r[3])[1:] == (2, None, dec("15"), 2)
