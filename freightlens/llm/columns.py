@@ -41,15 +41,15 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def annotate(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], pa.Array]], result: str,
-             text: str = "text", into: str = "result") -> DataFrame:
+             text: str = "text", into: str = "result", known: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``into`` that holds what ``judge`` says of each text.
 
     ``judge()`` is called once per task and returns the function from a string
     array (nulls kept) to a struct array of the fields in ``result``, a DDL
-    schema. An existing column named ``into`` is replaced, as by ``withColumn``.
+    schema. An existing column named ``into``, in any case, is replaced, as by ``withColumn``. The function
+    also gets the column ``known``, if one is named.
     """
-    if into in docs.columns:
-        docs = docs.drop(into)
+    docs = docs.select(*[c for c in docs.columns if c.lower() != into.lower()])
     fields = T.StructType.fromDDL(result)
     schema = T.StructType([*docs.schema.fields, T.StructField(into, fields)])
 
@@ -57,8 +57,8 @@ def annotate(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], pa.Array]
         say = judge()
         for batch in batches:
             for part in text_slices(batch, text):
-                yield pa.RecordBatch.from_arrays([*part.columns, say(part.column(text))],
-                                                 names=[*part.schema.names, into])
+                given = [part.column(c) for c in (text, known) if c]
+                yield pa.RecordBatch.from_arrays([*part.columns, say(*given)], names=[*part.schema.names, into])
         del say
         gc.collect()  # what a judge remembers refers to itself, and the next task in this process needs the room
 

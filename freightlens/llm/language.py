@@ -44,6 +44,11 @@ def pieces_of(model: bytes) -> list[str]:
     return sorted({n for n in names if LETTERS.fullmatch(n)})
 
 
+def has_letter(run: str) -> bool:
+    """False for a run of numerals such as ``½`` or ``Ⅷ``, which regular expressions take for letters."""
+    return any(map(str.isalpha, run))
+
+
 class Lattice:
     """Which pieces can end at each letter of many words."""
 
@@ -196,7 +201,7 @@ class LanguageModel:
                               for w in words]).reshape(len(words), -1)
             best = total.argmax(axis=1) if self.languages else np.zeros(len(words), int)
             chance = 1 / np.exp(total - total.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1) if self.languages else 0
-            empty = np.array([all(map(learnt.isdisjoint, w)) if learnt_only else not w for w in words], bool) | (not self.languages)
+            empty = np.array([all(map(learnt.isdisjoint, w)) if learnt_only else not any(map(has_letter, w)) for w in words], bool) | (not self.languages)
             return struct(lang=names[np.where(empty, len(self.languages), best)].tolist(),
                           score=np.where(empty, 0.0, chance))
 

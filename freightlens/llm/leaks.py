@@ -24,11 +24,9 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from freightlens.llm.columns import annotate, free_name, struct
 from freightlens.llm.words import ALPHANUMERIC, split
@@ -39,19 +37,24 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 class Phrases:
     """Benchmark phrases as rows of word numbers, right-aligned and padded with 0."""
 
-    def __init__(self, items: list[tuple[str, str]], length: int):
+    def __init__(self, items: list[tuple[str | None, str]], length: int):
         words = split(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
         self.vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
-        numbers = numbers + 1
-        found: dict[tuple[int, ...], set[str]] = {}
-        for (item, _), a, b in zip(items, words.of[:-1].tolist(), words.of[1:].tolist()):
-            for i in range(a, max(a + 1, b - length + 1) if b > a else a):
-                found.setdefault(tuple(numbers[i:min(b, i + length)].tolist()), set()).add(item)
-        self.items = [sorted(i for i in ids if i is not None) for ids in found.values()]
-        self.sizes = np.array([len(p) for p in found], np.int64)
-        self.words = np.zeros((len(found), length), np.int64)
-        for row, phrase in zip(self.words, found):
-            row[length - len(phrase):] = phrase
+        of, counts = words.of[:-1], np.diff(words.of)
+        windows = np.where(counts > 0, np.maximum(counts - length + 1, 1), 0)
+        item = np.repeat(np.arange(len(items)), windows)
+        start = of[item] + np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows)
+        place = start[:, None] + np.arange(length) - np.maximum(length - counts[item], 0)[:, None]
+        rows = np.where(place >= start[:, None], numbers[np.maximum(place, 0)] + 1, 0).astype(np.int32) if len(item) else np.zeros((0, length), np.int32)
+        self.words, phrase = np.unique(rows, axis=0, return_inverse=True)
+        self.sizes = (self.words > 0).sum(axis=1)
+        self.names = [name for name, _ in items]
+        order = np.argsort(phrase.ravel(), kind="stable")
+        self.owners, self.first = item[order], np.concatenate([[0], np.cumsum(np.bincount(phrase.ravel(), minlength=len(self.words)))])
+
+    def items(self, phrase: int) -> set[str]:
+        """Ids of the items that hold a phrase."""
+        return {self.names[i] for i in self.owners[self.first[phrase]:self.first[phrase + 1]].tolist()} - {None}
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers by hash; 0 for words of no item."""
@@ -174,7 +177,7 @@ def hits(texts: pa.Array, phrases: Phrases) -> pa.StructArray:
             np.add.at(hit, at + phrases.sizes[found], -1)
             text = np.searchsorted(words.of, at, "right") - 1
             for t, p in np.unique(np.stack([text, found], axis=1), axis=0).tolist():
-                owners[t].update(phrases.items[p])
+                owners[t] |= phrases.items(p)
     marked = np.flatnonzero(np.cumsum(hit)[:-1] > 0)
     ends = np.searchsorted(marked, words.of)
     inside = marked - np.repeat(words.of[:-1], np.diff(ends))
@@ -183,26 +186,45 @@ def hits(texts: pa.Array, phrases: Phrases) -> pa.StructArray:
                   items=pa.array([sorted(o) for o in owners], pa.list_(pa.string())))
 
 
+def joined(found: pa.StructArray, before: pa.StructArray) -> pa.StructArray:
+    """Hits and items of the same texts from two blocks of phrases."""
+    both = {name: pa.array([sorted({*a, *b}) for a, b in zip(found.field(name).to_pylist(), before.field(name).to_pylist())], found.field(name).type)
+            for name in ("hit", "items")}
+    return struct(n_words=found.field("n_words"), **both)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 10, text: str = "text", into: str = "leaks",
-               item_id: str = "item_id", item_text: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+               item_id: str = "item_id", item_text: str = "text", block_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with a struct column ``into``.
 
-    ``n_words`` counts the text's words, ``hit`` holds the places (from 0) of
-    those inside a benchmark phrase, and ``items`` the ids, as strings, of the items they come from.
+    ``n_words`` counts the text's words, ``hit`` holds the places (from 0) of those inside a benchmark phrase,
+    ``items`` the ids, as strings, of the items they come from, and ``rest`` the text without its hit words, null where there are none.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
-    parts = []
+    blocks, before = 1 + size // block_bytes, None
+    fields = "n_words long, hit array<int>, items array<string>"
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
-        phrases = Phrases([tuple(r) for r in rows.collect()], length)
-        parts.append(into if not parts else free_name(docs, f"{into}_{block}"))
-        docs = annotate(docs, lambda phrases=phrases: lambda texts: hits(texts, phrases),
-                        "n_words long, hit array<int>, items array<string>", text, parts[-1])
-    for other in parts[1:]:
-        docs = docs.withColumn(into, F.struct(F.col(f"{into}.n_words").alias("n_words"), *(
-            F.array_union(f"{into}.{c}", f"{other}.{c}").alias(c) for c in ("hit", "items")))).drop(other)
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        phrases, last = Phrases([tuple(r) for r in rows.collect()], length), block == blocks - 1
+
+        def search(phrases=phrases, last=last):
+            def say(texts: pa.Array, known: pa.StructArray | None = None) -> pa.StructArray:
+                found = hits(texts, phrases) if known is None else joined(hits(texts, phrases), known)
+                if not last:
+                    return found
+                rest = [without_words(t, h) if h else None for t, h in zip(texts.to_pylist(), found.field("hit").to_pylist())]
+                return struct(**{n: found.field(n) for n in ("n_words", "hit", "items")}, rest=pa.array(rest, pa.string()))
+
+            return say
+
+        name = into if last else free_name(docs, "_found")
+        docs = annotate(docs, search, f"{fields}, rest string" if last else fields, text, name, before)
+        if before:
+            docs = docs.drop(before)
+        if not last:
+            docs = docs.checkpoint()  # one block is done, and its phrases are gone, before the next is read
+        before = name
     return docs
 
 
@@ -220,13 +242,3 @@ def without_words(text: str, hit: list[int]) -> str:
         kept.append(text[done:start])
         done = end
     return "".join([*kept, text[done:]])
-
-
-@F.pandas_udf(StringType())
-def _without_words(text: pd.Series, hit: pd.Series) -> pd.Series:
-    return pd.Series([t if t is None or h is None or not len(h) else without_words(t, h) for t, h in zip(text, hit)], dtype=object)
-
-
-def cut_leaks(text: Column | str, hit: Column | str) -> Column:
-    """The text column without its hit words."""
-    return _without_words(text, hit)

@@ -96,7 +96,7 @@ class PieceTransducer:
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("a piece of this model runs from a word into the next space")
         self.name = {i: p for p, i in self.ids.items()}
-        self.endings = _Endings(self.ids)
+        self.endings = _Endings(self.ids, words_held // 2)
         self.stable: dict[tuple[int, int], bool] = {}
         self.pairs_held = pairs_held
         self.memo = Memo(self.shortest_paths, words_held)
