@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from freightlens.llm import language, leaks, near_duplicates, piece_transducer, secrets
 from freightlens.llm.columns import free_name
 from freightlens.llm.queries import PIECE_MODEL, tokenizer_file
+from freightlens.sources.sinks import refresh_target
 
 #: Words that a task remembers: few, because the stages share their executors' processes.
 WORDS_HELD = 80_000
@@ -47,9 +48,9 @@ def without_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut benchmark passages out of the texts; documents of nothing else go."""
     found = free_name(docs, "_leaks")
     marked = leaks.find_leaks(docs, spark.read.parquet(f"{base}/benchmark.parquet"), into=found)
-    hit = F.size(f"{found}.hit")
+    hit, rest = F.size(f"{found}.hit"), F.col(f"{found}.rest")
     kept = marked.filter((hit == 0) | (hit < F.col(f"{found}.n_words")))
-    return with_text(kept, leaks.cut_leaks("text", f"{found}.hit"), hit > 0).select(*docs.columns)
+    return with_text(kept, rest, rest.isNotNull()).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -76,7 +77,7 @@ def with_text(docs: DataFrame, text, changed) -> DataFrame:
 
 def new_folder(spark: SparkSession) -> str:
     """A name for a new folder under the one in ``spark.checkpoint.dir``."""
-    return f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    return refresh_target(spark, None, f"corpus-{uuid.uuid4().hex}")
 
 
 def stored(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
