@@ -29,11 +29,6 @@ def after_first(col: Column, sep: str) -> Column:
     return F.when(pos > 0, F.substr(col, pos + F.lit(len(sep))))
 
 
-def blank_to_null(col: Column) -> Column:
-    """Null for null or empty text."""
-    return F.when(col != F.lit(""), col)
-
-
 def present(col: Column) -> Column:
     """True when text is neither null nor empty."""
     return F.coalesce(col != F.lit(""), F.lit(False))
@@ -65,14 +60,3 @@ def normalize_person_name(col: Column) -> Column:
     into ``_`` and upper-case: 'ann lee' -> 'ANN_LEE', 'ann  lee' -> 'ANNLEE'.
     """
     return F.upper(F.replace(F.replace(F.trim(col), F.lit("  "), F.lit("")), F.lit(" "), F.lit("_")))
-
-
-def initcap_words(col: Column) -> Column:
-    """Capitalise the first letter after any non-alphanumeric character and lower-case the rest.
-
-    Spark's own ``initcap`` only starts a new word after a space.
-    """
-    runs = F.regexp_extract_all(F.lower(col), F.lit(r"([0-9a-z]+|[^0-9a-z]+)"), 1)
-    return F.when(col.isNotNull(), F.array_join(
-        F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30))), ""
-    ))

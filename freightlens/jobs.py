@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlens import config
 
 from freightlens.plans import access as ac
+from freightlens.plans import alignment as al
 from freightlens.plans import cash as ca
 from freightlens.plans import clients as cl
 from freightlens.plans import exports as ex
@@ -143,17 +144,28 @@ def quantity_label(spark: SparkSession, base: str) -> DataFrame:
     return o.quantity_label(*_t(spark, base, "po_lines", "po_links"))
 
 
-def po_view(spark: SparkSession, base: str) -> DataFrame:
-    return v.po_view(*_t(spark, base, "po_lines", "po_links", "freight_orders", "cost_items", "fx_rates", "invoices"))
+ORDER_TABLES = ("po_lines", "po_links", "freight_orders", "cost_items", "fx_rates", "invoices")
 
 
-def freight_order_view(spark: SparkSession, base: str) -> DataFrame:
-    return v.freight_order_view(*_t(spark, base, "po_lines", "po_links", "freight_orders", "cost_items", "fx_rates"))
+def _order_masters(spark: SparkSession, base: str, more: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return read_tables(spark, base, "carriers", "sla_rules", "customs_declarations", "transit_targets") | more
 
 
-def materialize_order_views(spark: SparkSession, base: str) -> DataFrame:
-    tables = read_tables(spark, base, "po_lines", "po_links", "freight_orders", "cost_items", "fx_rates", "invoices")
-    return v.materialize_order_views(spark, tables)
+def po_view(spark: SparkSession, base: str, **masters: DataFrame) -> DataFrame:
+    """``masters``: further look-up tables that ``base`` doesn't hold, such as ``ports`` (see ``plans.order_details``)."""
+    return v.po_view(*_t(spark, base, *ORDER_TABLES), masters=_order_masters(spark, base, masters))
+
+
+def freight_order_view(spark: SparkSession, base: str, **masters: DataFrame) -> DataFrame:
+    return v.freight_order_view(*_t(spark, base, *ORDER_TABLES), masters=_order_masters(spark, base, masters))
+
+
+def view_alignment(spark: SparkSession, base: str, **masters: DataFrame) -> DataFrame:
+    return al.view_alignment(po_view(spark, base, **masters), freight_order_view(spark, base, **masters))
+
+
+def materialize_order_views(spark: SparkSession, base: str, **masters: DataFrame) -> DataFrame:
+    return v.materialize_order_views(spark, read_tables(spark, base, *ORDER_TABLES) | _order_masters(spark, base, masters))
 
 
 def ingest_freight_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -387,6 +399,12 @@ def sku_view(spark: SparkSession, base: str) -> DataFrame:
     return tr.sku_view(*_t(spark, base, "tracker"))
 
 
+def tracker_view(spark: SparkSession, base: str, profile: str = "client", **masters: DataFrame) -> DataFrame:
+    """``masters``: look-up tables that ``base`` doesn't hold: ``aliases``, ``attachments``, ``ports``."""
+    return tr.tracker_view(*_t(spark, base, "tracker", "date_changes", "shipments"), profile=profile,
+                           carriers=read_table(spark, base, "carriers"), **masters)
+
+
 def sku_export(spark: SparkSession, base: str) -> DataFrame:
     return ex.sku_export(spark, *_t(spark, base, "tracker"))
 

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from freightlens import config
 
 
-def dedupe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """``DISTINCT`` over the given columns (all columns when none are given)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Stack frames by column name, padding missing columns with nulls."""
     out = dfs[0]
@@ -28,16 +23,6 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    return union_all(*dfs).distinct()
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key group under a total ``order`` (``DISTINCT ON``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def position_in_group(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
                       bucket_bits: int = 16) -> DataFrame:
     """1-based position of ``order_col`` (a long, unique within a group) inside its key group.
@@ -92,10 +77,6 @@ def intervals(log: DataFrame, key: str, at: str, tiebreak: str, start: str = "va
     return log.withColumn(start, F.col(at)).withColumn(end, F.lead(at).over(w))
 
 
-def semi(l: DataFrame, r: DataFrame, on) -> DataFrame:
-    return l.join(r, on, "left_semi")
-
-
 def anti(l: DataFrame, r: DataFrame, on) -> DataFrame:
     return l.join(r, on, "left_anti")
 

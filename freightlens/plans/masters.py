@@ -72,39 +72,40 @@ def resolve_geography(fos: DataFrame, tracker: DataFrame, ports: DataFrame, coun
     rows = rows.select(
         "fo_id", "job_no", F.upper(a["mode"]).alias("mode"), F.upper(a["direction"]).alias("direction"),
         a["origin_port"].alias("origin_port"), a["destination_port"].alias("destination_port"),
-        a["destination_country"].alias("destination_country_code"))
-    dim = one_port_per_code(ports)
-    origin = dim.select("mode", F.col("code").alias("origin_port"), F.col("name").alias("o_name"),
-                        F.col("country").alias("o_country"), F.col("region").alias("o_region"))
-    dest = dim.select("mode", F.col("code").alias("destination_port"), F.col("name").alias("d_name"),
-                      F.col("region").alias("d_region"))
-    names = countries.filter(F.col("code").isNotNull()).groupBy(
-        F.col("code").alias("destination_country_code")).agg(F.max("name").alias("c_name"))
-    rows = (rows.join(origin, ["mode", "origin_port"], "left").join(dest, ["mode", "destination_port"], "left")
-            .join(names, "destination_country_code", "left"))
+        a["destination_country"].alias("destination_country"))
+    rows, names = with_geography(rows, ports, countries, land_hub)
     # Orders without a job yet are spread over the per-job join instead of meeting in one task.
     rows = left_join_spreading_nulls(rows, discharge_per_job(tracker), "job_no", ["fo_id"])
+    return rows.select(
+        "fo_id", "job_no", "mode", "origin_port", names["origin_port_name"].alias("origin_port_name"), names["origin_country_name"].alias("origin_country"),
+        names["origin_region"].alias("origin_region"), "destination_port", names["destination_port_name"].alias("destination_port_name"),
+        F.col("destination_country").alias("destination_country_code"), names["destination_country_name"].alias("destination_country"),
+        names["destination_region"].alias("destination_region"), "discharge_port")
 
-    looked_up = F.col("mode").isin("SEA", "AIR")
-    land = F.col("mode") == "LAND"
-    inbound = land & (F.col("direction") == "IMPORT")
-    hub = F.lit(land_hub)
 
-    def rule(found: Column, use_hub: Column) -> Column:
-        return F.upper(F.when(looked_up, found).when(use_hub, hub).otherwise(F.lit("TBA")))
+def with_geography(rows: DataFrame, ports: DataFrame, countries: DataFrame, land_hub: str = config.LAND_HUB) -> tuple[DataFrame, dict[str, Column]]:
+    """Rows joined to their ports and country, and the names that ``resolve_geography`` gives them, as columns of those rows.
 
-    return rows.select(
-        "fo_id", "job_no", "mode", "origin_port",
-        rule(F.col("o_name"), inbound).alias("origin_port_name"),
-        rule(F.col("o_country"), inbound).alias("origin_country"),
-        rule(F.col("o_region"), land).alias("origin_region"),
-        "destination_port",
-        rule(F.col("d_name"), land).alias("destination_port_name"),
-        "destination_country_code",
-        F.upper(F.col("c_name")).alias("destination_country"),
-        rule(F.col("d_region"), land).alias("destination_region"),
-        "discharge_port",
-    )
+    ``rows`` has ``mode``, ``direction``, ``origin_port``, ``destination_port`` and the code ``destination_country``.
+    """
+    dim = one_port_per_code(ports)
+    rows = rows.withColumn("_mode", F.upper("mode"))
+    for role in ("origin", "destination"):
+        port = dim.select(F.col("mode").alias("_mode"), F.col("code").alias(f"{role}_port"), F.struct("name", "country", "region").alias(f"_{role}"))
+        rows = rows.join(port, ["_mode", f"{role}_port"], "left")
+    names = countries.filter(F.col("code").isNotNull()).groupBy(F.col("code").alias("destination_country")).agg(F.max("name").alias("_country"))
+    rows = rows.join(names, "destination_country", "left")
+
+    looked_up = F.col("_mode").isin("SEA", "AIR")
+    land = F.col("_mode") == "LAND"
+    inbound = land & (F.upper("direction") == "IMPORT")
+
+    def rule(found: str, use_hub: Column) -> Column:
+        return F.upper(F.when(looked_up, F.col(found)).when(use_hub, F.lit(land_hub)).otherwise(F.lit("TBA")))
+
+    return rows, {
+        "origin_port_name": rule("_origin.name", inbound), "origin_country_name": rule("_origin.country", inbound), "origin_region": rule("_origin.region", land),
+        "destination_port_name": rule("_destination.name", land), "destination_country_name": F.upper("_country"), "destination_region": rule("_destination.region", land)}
 
 
 # --------------------------------------------------------------------------------------------
@@ -159,14 +160,13 @@ def company_limits(rows: DataFrame, rules: DataFrame) -> tuple[DataFrame, dict[s
     min_days, max_days, active). Booking rules apply per company, transit rules per company and mode, customs rules per
     company, mode and destination port; modes compare without case. A missing rule leaves its limits null, so no comparison with them holds.
     """
-    if "mode" in rows.columns:
-        rows = rows.withColumn("_mode", F.upper("mode"))
+    rows = rows.withColumn("_rule_mode", F.upper("mode"))
     for exception in EXCEPTIONS:
-        found = pivot_rules(rules, exception).withColumnRenamed("mode", "_mode")
-        rows = rows.join(found, ["_mode" if k == "mode" else k for k in RULE_KEYS[exception]], "left")
+        found = pivot_rules(rules, exception).withColumnRenamed("mode", "_rule_mode")
+        rows = rows.join(found, ["_rule_mode" if k == "mode" else k for k in RULE_KEYS[exception]], "left")
     limits = {e: {"green_max": F.col(f"{e}_green_max"), "yellow_min": F.col(f"{e}_yellow_min"), "yellow_max": F.col(f"{e}_yellow_max"),
                   "red_min": F.col(f"{e}_red_min")} for e in EXCEPTIONS}
-    return rows.drop("_mode"), limits
+    return rows.drop("_rule_mode"), limits
 
 
 def sla_thresholds(lines: DataFrame, links: DataFrame, fos: DataFrame, rules: DataFrame) -> DataFrame:

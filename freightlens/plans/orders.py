@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from freightlens import config
 from freightlens.functions.dates import as_date, days, text_date
 from freightlens.functions.docs import SHIPMENT_DOC, first_named, leading_int, milestone, parse, text_array
-from freightlens.functions.text import after_first, before_first, join_in_order, lookup, plain_decimal, sorted_join
-from freightlens.operators.relational import left_join_spreading_nulls, position_in_group
+from freightlens.functions.text import after_first, before_first, join_in_order, lookup, plain_decimal, present, sorted_join
+from freightlens.operators.relational import concat_agg, left_join_spreading_nulls, position_in_group
 
 DEC = "decimal(18,4)"
 
@@ -523,22 +523,27 @@ def shipment_status(fos: DataFrame, as_of=config.AS_OF) -> DataFrame:
     return _fo_dates(fos).select("fo_id", shipment_status_expr(as_of).alias("status"))
 
 
-def schedule_variance(fos: DataFrame) -> DataFrame:
+def schedule_variance_columns() -> dict[str, Column]:
+    """Slips of the feed against committed dates (0 before delivery), and of actual dates against planned and estimated ones."""
     delivered = F.col("delivery").isNotNull()
 
     def slip(feed: str, committed: str) -> Column:
         return F.when(delivered & F.col(feed).isNotNull() & F.col(committed).isNotNull(),
                       days(F.col(feed), F.col(committed))).otherwise(0)
 
+    return {
+        "feed_eta_slip": slip("eta_feed", "committed_eta"),
+        "feed_etd_slip": slip("etd_feed", "committed_etd"),
+        "arrival_vs_planned": days(F.col("arrival"), F.col("pta")),
+        "departure_vs_planned": days(F.col("departure"), F.col("ptd")),
+        "arrival_vs_estimate": days(F.col("arrival"), F.col("best_eta")),
+        "departure_vs_estimate": days(F.col("departure"), F.col("best_etd")),
+    }
+
+
+def schedule_variance(fos: DataFrame) -> DataFrame:
     return _fo_dates(fos.filter(F.col("payload").isNotNull())).select(
-        "fo_id",
-        slip("eta_feed", "committed_eta").alias("feed_eta_slip"),
-        slip("etd_feed", "committed_etd").alias("feed_etd_slip"),
-        days(F.col("arrival"), F.col("pta")).alias("arrival_vs_planned"),
-        days(F.col("departure"), F.col("ptd")).alias("departure_vs_planned"),
-        days(F.col("arrival"), F.col("best_eta")).alias("arrival_vs_estimate"),
-        days(F.col("departure"), F.col("best_etd")).alias("departure_vs_estimate"),
-    )
+        "fo_id", *[v.alias(k) for k, v in schedule_variance_columns().items()])
 
 
 # --------------------------------------------------------------------------------------------
@@ -791,30 +796,33 @@ def invoice_rollup(costs: DataFrame, invoices: DataFrame, categories: dict = con
 
 
 def collapse_to_freight_order(lines: DataFrame, links: DataFrame, fos: DataFrame,
-                              carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
+                              carry: tuple[str, ...] | list[str] = (), lists: dict[str, str] | None = None) -> DataFrame:
     """One row per live freight order, led by its line with the earliest need-by date.
 
     ``carry`` names further line columns to take from the primary line. They
     ride in the same ``min(struct)`` that picks it (the unique line id
     decides before any carried field), so no second join on the primary line
-    id is needed.
+    id is needed. ``lists`` maps a new column to the line column whose distinct
+    values, over all lines of the order, it joins with ' | '.
     """
+    lists = lists or {}
     live = fos.filter(F.col("deleted_at").isNull()).select("fo_id")
     extra = [c for c in carry if c not in ("line_id", "po_no", "need_by")]
     rows = (distinct_links(links).select("line_id", "fo_id", "quantity")
-            .join(lines.select("line_id", "po_no", "need_by", *extra), "line_id")
+            .join(lines.select("line_id", "po_no", "need_by", *extra, *[F.col(c).alias(f"_{name}") for name, c in lists.items()]), "line_id")
             .join(live, "fo_id", "left_semi"))
     primary = F.min(F.struct(F.col("need_by").isNull().alias("n"), "need_by", "line_id", "po_no", *extra))
     agg = rows.groupBy("fo_id").agg(
         primary.alias("p"), F.count_distinct("line_id").alias("line_count"),
         F.collect_set("po_no").alias("_po_nos"), F.sum("quantity").cast(DEC).alias("total_shipped"),
+        *[concat_agg(F.when(present(F.trim(f"_{name}")), F.trim(f"_{name}")), " | ").alias(name) for name in lists],
     )
     others = F.filter(F.col("_po_nos"), lambda x: ~x.eqNullSafe(F.col("p")["po_no"]))
     return agg.select(
         "fo_id", F.col("p")["line_id"].alias("primary_line_id"), F.col("p")["po_no"].alias("primary_po_no"),
         F.col("p")["need_by"].alias("primary_need_by"), "line_count",
         sorted_join(others, ", ").alias("other_po_nos"), "total_shipped",
-        *[F.col("p")[c].alias(c) for c in extra],
+        *[F.col("p")[c].alias(c) for c in extra], *lists,
     )
 
 

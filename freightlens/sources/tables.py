@@ -91,13 +91,6 @@ def read_tables(spark: SparkSession, base: str, *names: str) -> dict[str, DataFr
     return {name: read_table(spark, base, name) for name in names}
 
 
-def scan_query(spark: SparkSession, base: str, sql: str, *names: str) -> DataFrame:
-    """Register the named tables as temporary views and run ``sql`` over them."""
-    for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
 def conform(df: DataFrame, schema: str, fills: dict[str, object] | None = None,
             drops: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Retype ``df`` to a declared schema, drop helper columns and fill nulls, at the edge of a job.
