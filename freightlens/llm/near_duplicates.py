@@ -2,8 +2,9 @@
 
 Equal sets are one vertex, so copies cost nothing further. Vertices that can be similar meet in
 buckets: if two sets are that similar, they share one of the first few members
-under any common order (prefix filtering). Shingles of many letters come first in the order used
-here, because they are rare, which keeps buckets small. Buckets with the same
+under any common order (prefix filtering). The order used here puts shingles that many documents share last, so that a
+passage in a third of the corpus doesn't bring a third of the corpus together; among the others, those
+of many letters come first, because they are rare. Buckets with the same
 members count once.
 
 In a bucket, each set is a point whose coordinates count its shingles in ``GROUPS`` hash
@@ -35,7 +36,8 @@ GROUPS, MOST_GROUPS = 64, 4096
 LEAF = 32
 #: Points, and shingles, that are compared in one task; larger buckets are compared in tiles.
 TILE_POINTS, TILE_SHINGLES = 8192, 1_000_000
-_SET_BITS = np.uint64(2**40 - 1)
+#: Slots, by hash, in which the occurrences of shingles are counted: a fixed 8 MB a task, whatever the corpus.
+SLOTS, SLOT_PIECE = 1 << 20, 1 << 12
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -144,14 +146,46 @@ def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 
 
 def pack(shingles: np.ndarray) -> bytes:
-    """40 bits of each shingle, enough to tell the shingles of two documents apart."""
-    low = shingles & _SET_BITS
-    return low.astype("<u4").tobytes() + (low >> np.uint64(32)).astype(np.uint8).tobytes()
+    """Shingles as bytes, the same byte of all beside each other: they are sorted, so their first bytes compress well."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    n = len(packed) // 5
-    return np.frombuffer(packed, "<u4", n).astype(np.uint64) | np.frombuffer(packed, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(SLOTS)).astype(np.int64)
+
+
+def commonness(docs: DataFrame, size: int) -> np.ndarray:
+    """For each slot, how often its shingles occur: 0 up to twice the mean of all slots, then one more for each doubling."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found, n = np.unique(slots(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part.column("text"), size)])), return_counts=True)
+                totals[found] += n
+        pieces = [totals[i:i + SLOT_PIECE].tobytes() for i in range(0, SLOTS, SLOT_PIECE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([n.tobytes() for n in sums.values()], pa.binary())], ["piece", "counts"])
+
+    schema = "piece int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).collect()
+    totals = np.frombuffer(b"".join(bytes(r["counts"]) for r in sorted(rows)), np.int64) if rows else np.zeros(SLOTS)
+    return np.log2(np.maximum(totals / max(totals.mean(), 1), 1)).astype(np.uint8)
+
+
+def prefix(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The first members of a set, rare ones first, of which any set that is similar enough has at least one in its own prefix."""
+    most = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return shingles[np.argsort(common[slots(shingles)], kind="stable")[:most]]
 
 
 def _sets(docs: DataFrame, size: int, schema: str, rows) -> DataFrame:
@@ -178,7 +212,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     def prefixes(ids, sets):
         sets = [(n, s) for n, s in dict(zip(set_numbers(sets).tolist(), sets)).items() if len(s)]
-        heads = [s[:len(s) - -(-percent * len(s) // 100) + 1] for _, s in sets]
+        heads = [prefix(s, common, percent) for _, s in sets]
         keys = np.concatenate([np.zeros(0, np.uint64), *heads]).view(np.int64)
         return keys, np.repeat(np.array([n for n, _ in sets], np.int64), [len(h) for h in heads])
 
@@ -192,6 +226,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     summary = _sets(source, size, "id long, n_shingles long, vertex long", summaries).checkpoint()
     first = summary.filter("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"), F.max("n_shingles").alias("size"))
 
+    common = commonness(source, size)
     bucket = Window.partitionBy("key")
     keys = _sets(source, size, "key long, vertex long", prefixes).repartition("key")
     keys = keys.withColumn("other", F.min("vertex").over(bucket) != F.max("vertex").over(bucket)).filter("other")
