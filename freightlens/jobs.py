@@ -16,6 +16,7 @@ from freightlens.plans import alignment as al
 from freightlens.plans import cash as ca
 from freightlens.plans import clients as cl
 from freightlens.plans import exports as ex
+from freightlens.plans import extracts as xt
 from freightlens.plans import intercompany as ic
 from freightlens.plans import masters as ms
 from freightlens.plans import orders as o
@@ -453,6 +454,25 @@ def select_fields(spark: SparkSession, base: str) -> DataFrame:
     return m.select_fields(*_t(spark, base, "tracker"), labels)
 
 
+def container_extract(spark: SparkSession, base: str) -> DataFrame:
+    labels = ["Client ID", "Carrier", "Container type", "Shipments", "Containers", "Packages", "Weight", "Volume"]
+    return xt.container_extract(*_t(spark, base, "tracker"), labels)
+
+
+def item_extract(spark: SparkSession, base: str) -> DataFrame:
+    return xt.item_extract(*_t(spark, base, "tracker"), ["Client ID", "PO", "SKU", "Destination port", "Shipments", "Items", "Quantity"])
+
+
+def order_line_extract(spark: SparkSession, base: str, **masters: DataFrame) -> DataFrame:
+    labels = ["Supplier name", "Health", "Delay reason", "Orders", "Lines", "Quantity shipped", "Average end to end days"]
+    return xt.order_line_extract(po_view(spark, base, **masters), labels)
+
+
+def freight_order_extract(spark: SparkSession, base: str, **masters: DataFrame) -> DataFrame:
+    labels = ["Carrier name", "Mode", "Destination region", "Orders", "Orders delivered", "Quantity shipped"]
+    return xt.freight_order_extract(freight_order_view(spark, base, **masters), labels)
+
+
 # Access -----------------------------------------------------------------------------------------
 
 def ic_entitlements(spark: SparkSession, base: str) -> DataFrame:

@@ -97,14 +97,15 @@ def ic_document_links(ledger: DataFrame, invoices: DataFrame, file_template: str
                       invoice_template: str = "https://files.example.com/invoices/") -> DataFrame:
     """Link of each vendor-side document.
 
-    ``FTI`` invoice numbers and ``-CN-`` credit notes are stored in the file
-    store under their own number; other documents link to their issued
-    invoice by id, else to their credit note's number. Templates are prefixes.
+    Free-text invoices (second part of the number is ``FTI``) and credit notes (``CN``) are files named by their
+    number, in a folder for each issuing entity, the number's first part. Other documents link to their issued
+    invoice by id; of several with one number, the smallest. Templates are prefixes.
     """
     docs = ic_vendor_side(ledger)
     issued = invoices.groupBy(F.col("serial_no").alias("document")).agg(F.min("invoice_id").alias("invoice_id"))
-    in_store = F.col("document").startswith("FTI") | F.col("credit_note")
-    link = (F.when(in_store, F.concat(F.lit(file_template), F.col("document")))
+    part = F.split("document", "-")
+    in_store = F.upper(F.get(part, 1)).isin("FTI", "CN") | F.col("credit_note")
+    link = (F.when(in_store, F.concat(F.lit(file_template), F.get(part, 0), F.lit("/"), F.col("document"), F.lit(".pdf")))
             .when(F.col("invoice_id").isNotNull(), F.concat(F.lit(invoice_template), F.col("invoice_id").cast("string"))))
     return docs.join(issued, "document", "left").select("record_id", "document", "ic_key", "invoice_id",
                                                          link.alias("link"))

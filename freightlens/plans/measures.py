@@ -165,14 +165,21 @@ def role_fields(labels: Sequence[str], role: str) -> list[str]:
 def select_fields(tracker: DataFrame, labels: Sequence[str], role: str = "auto",
                   since=config.TRACKER_SINCE) -> DataFrame:
     """Group the in-scope fact by the chosen dimension labels and compute the chosen measures."""
+    return picked_fields(tracker_scope(tracker, since), labels, DIMENSIONS, measure_catalogue(), role)
+
+
+def picked_fields(rows: DataFrame, labels: Sequence[str], dimensions: dict[str, str], measures: dict[str, Column],
+                  role: str = "auto") -> DataFrame:
+    """``rows`` grouped by the dimensions among ``labels``, with the measures among them; distinct rows if there are none.
+
+    Both catalogues go by label. Labels hidden from the role are left out, unknown ones are an error.
+    """
     labels = role_fields(labels, role)
-    measures = measure_catalogue()
-    unknown = [label for label in labels if label not in DIMENSIONS and label not in measures]
+    unknown = [label for label in labels if label not in dimensions and label not in measures]
     if unknown:
         raise ValueError(f"unknown fields: {unknown}")
-    dims = [F.col(DIMENSIONS[label]).alias(label) for label in labels if label in DIMENSIONS]
+    dims = [F.col(dimensions[label]).alias(label) for label in labels if label in dimensions]
     aggs = [measures[label].alias(label) for label in labels if label in measures]
-    rows = tracker_scope(tracker, since)
     if not aggs:
         return rows.select(*dims).distinct()
     return rows.groupBy(*dims).agg(*aggs) if dims else rows.agg(*aggs)

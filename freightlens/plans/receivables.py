@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens import config
-from freightlens.functions.dates import as_date, days
+from freightlens.functions.dates import as_date, days, guarded_date
 from freightlens.operators.relational import union_all
 
 DEC = "decimal(18,4)"
@@ -102,10 +102,10 @@ def tolerance_days(past_due: Column) -> Column:
     return F.when((past_due >= 0) & (past_due <= 30), past_due).otherwise(31).cast("int")
 
 
-def aging_columns(as_of) -> dict[str, Column]:
+def aging_columns(as_of, due: str = "due") -> dict[str, Column]:
     as_of = as_date(as_of)
     age = days(as_of, F.col("voucher_date"))
-    past_due = days(as_of, F.col("due"))
+    past_due = days(as_of, F.col(due))
     return {"age_bucket": age_bucket(age), "due_bucket": due_bucket(past_due),
             "tolerance_days": tolerance_days(past_due)}
 
@@ -278,26 +278,29 @@ def receivables_view(ledger: DataFrame, invoices: DataFrame, shipments: DataFram
     """Overdue receivables: invoice rows, advance-only accounts and open journals in one table.
 
     Invoice rows carry aging, settlement status, credit notes, revaluation,
-    the shipments that carry the invoice and their owners. Every row carries
+    the shipments that carry the invoice and their owners. They are due (``due_on``) when the issued
+    invoice says so, else when the ledger does. Every row carries
     its account's first and last dates and a duplicate-invoice count. A row is
     bad debt when it is past due by more than ``bad_debt_days`` and unsettled;
     ``credit_limits`` (company, account, credit_limit) adds the limit.
     """
     inv = invoice_rows(ledger)
-    aging = aging_columns(as_of)
+    aging = aging_columns(as_of, "due_on")
     status = settlement_columns()
-    rows = inv.select("*", *[v.alias(k) for k, v in aging.items()], *[v.alias(k) for k, v in status.items()])
+    # a serial number used twice means its first invoice
+    first = F.min(F.struct("invoice_id", "total", "voided", guarded_date(F.col("due_date"), 9999).alias("due")))
+    issued = invoices.groupBy(F.col("serial_no").alias("invoice")).agg(first.alias("i")).select(
+        "invoice", F.col("i.invoice_id").alias("issued_invoice_id"), F.col("i.total").alias("issued_total"),
+        F.col("i.voided").alias("issued_voided"), F.col("i.due").alias("issued_due"))
+    dated = inv.join(issued, "invoice", "left").withColumn("due_on", F.coalesce("issued_due", "due"))
+    rows = dated.select("*", *[v.alias(k) for k, v in aging.items()], *[v.alias(k) for k, v in status.items()])
     rows = with_revaluation(rows, ledger)
     rows = rows.join(credit_note_totals(ledger), ACCOUNT + ["voucher"], "left").withColumn(
         "credit_notes", F.when(~F.col("auto") & ~_contains(F.col("invoice"), "-CN-"),
                                F.coalesce(F.col("credit_notes"), F.lit(0)).cast(DEC)))
     # both sides carry the number as issued; cutting it to six digits would give different invoices one number
     rows = rows.join(invoice_shipments(shipments), "invoice", "left")
-    first = F.min(F.struct("invoice_id", "total", "voided"))
-    issued = invoices.groupBy(F.col("serial_no").alias("invoice")).agg(first.alias("i")).select(
-        "invoice", F.col("i.invoice_id").alias("issued_invoice_id"), F.col("i.total").alias("issued_total"),
-        F.col("i.voided").alias("issued_voided"))
-    rows = rows.join(issued, "invoice", "left").withColumn("block", F.lit("INVOICE"))
+    rows = rows.withColumn("block", F.lit("INVOICE"))
     dup = inv.groupBy(*ACCOUNT, "invoice").agg(F.count(F.lit(1)).alias("duplicate_count"))
     rows = rows.join(dup, ACCOUNT + ["invoice"], "left")
     adv = advance_only_accounts(ledger, as_of).drop("rows", "open_payments")
@@ -308,7 +311,7 @@ def receivables_view(ledger: DataFrame, invoices: DataFrame, shipments: DataFram
                    ACCOUNT, "left")
     out = out.withColumn("reporting_total", (F.col("amount_reporting") + F.coalesce(F.col("revaluation"), F.lit(0)))
                          .cast(DEC))
-    past_due = days(as_date(as_of), F.col("due"))
+    past_due = days(as_date(as_of), F.coalesce("due_on", "due"))
     out = out.withColumn("bad_debt", F.coalesce((past_due > bad_debt_days)
                                                 & (F.col("status").isin("UNSETTLED", "PARTIALLY SETTLED")), F.lit(False)))
     if credit_limits is not None:
@@ -330,8 +333,6 @@ def settlement_lines_filter() -> Column:
 
 def guarded_invoice_dates(invoices: DataFrame, max_year: int = 2100) -> DataFrame:
     """Issue and due dates parsed from text, rejecting unparseable text and years above ``max_year``."""
-    from freightlens.functions.dates import guarded_date
-
     issue, due = guarded_date(F.col("issue_date"), max_year), guarded_date(F.col("due_date"), max_year)
     failed = ((F.col("issue_date").isNotNull() & issue.isNull()) | (F.col("due_date").isNotNull() & due.isNull()))
     return invoices.select("invoice_id", issue.alias("issue"), due.alias("due"), failed.alias("parse_failed"))
