@@ -101,16 +101,11 @@ def cargo_totals(tracker: DataFrame, since=config.TRACKER_SINCE) -> DataFrame:
 
 
 def list_measures(tracker: DataFrame, since=config.TRACKER_SINCE) -> DataFrame:
-    """Semicolon lists per client; each list is built from distinct values first."""
-    rows = tracker_scope(tracker, since)
-    out = None
-    for col, name in (("container_no", "containers"), ("container_type", "container_types"), ("job_no", "jobs"),
-                      ("vessel", "vessels")):
-        distinct = rows.select("client_id", F.col(col).alias("v")).filter(present(F.col("v"))).distinct()
-        part = distinct.groupBy("client_id").agg(concat_agg(F.col("v"), "; ", distinct=False).alias(name))
-        out = part if out is None else out.join(part, "client_id", "full")
-    clients = rows.select("client_id").distinct()
-    return clients.join(out, "client_id", "left")
+    """Semicolon lists per client; the distinct values of all lists are found first, in one pass."""
+    lists = {"containers": "container_no", "container_types": "container_type", "jobs": "job_no", "vessels": "vessel"}
+    offered = F.array(*[F.struct(F.lit(name).alias("list"), F.when(present(F.col(c)), F.col(c)).alias("value")) for name, c in lists.items()])
+    values = tracker_scope(tracker, since).select("client_id", F.explode(offered).alias("v")).select("client_id", "v.*").distinct()
+    return values.groupBy("client_id").agg(*[concat_agg(F.when(F.col("list") == name, F.col("value")), "; ", distinct=False).alias(name) for name in lists])
 
 
 def scoped_subtotals(tracker: DataFrame, since=config.TRACKER_SINCE) -> DataFrame:

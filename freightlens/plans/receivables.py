@@ -163,6 +163,15 @@ def revaluation_totals(ledger: DataFrame) -> DataFrame:
             .agg(F.sum("amount_reporting").alias("revaluation")))
 
 
+def voucher_totals(ledger: DataFrame) -> DataFrame:
+    """Revaluation and credit notes per (company, account, settled voucher), in one pass over the ledger."""
+    revalued, credited = F.col("type") == "Foreign currency revaluation", _contains(F.col("invoice"), "-CN-")
+    return (customer_rows(ledger).filter((revalued | credited) & F.col("last_settlement_voucher").isNotNull())
+            .groupBy(*ACCOUNT, F.col("last_settlement_voucher").alias("voucher"))
+            .agg(F.sum(F.when(revalued, F.col("amount_reporting"))).alias("revaluation"),
+                 F.sum(F.when(credited, F.col("amount"))).alias("credit_notes")))
+
+
 def with_revaluation(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     reval = F.coalesce(F.col("revaluation"), F.lit(0)).cast(DEC)
     return rows.join(revaluation_totals(ledger), ACCOUNT + ["voucher"], "left").withColumn("revaluation", reval)
@@ -234,9 +243,12 @@ def advance_only_accounts(ledger: DataFrame, as_of=config.AS_OF) -> DataFrame:
                     year_start.alias("voucher_date"), "rows", "open_payments"))
 
 
+def is_external_journal() -> Column:
+    return (F.col("type") == "General journal") & F.col("invoice").isNull() & (F.length("account") > 4)
+
+
 def external_journal_rows(ledger: DataFrame) -> DataFrame:
-    return customer_rows(ledger).filter((F.col("type") == "General journal") & F.col("invoice").isNull()
-                                        & (F.length("account") > 4))
+    return customer_rows(ledger).filter(is_external_journal())
 
 
 def journal_balances(ledger: DataFrame) -> DataFrame:
@@ -248,24 +260,20 @@ def journal_balances(ledger: DataFrame) -> DataFrame:
                        (F.col("amount_reporting") + F.col("revaluation")).cast(DEC).alias("reporting_amount"))
 
 
-def unbooked_receipts(ledger: DataFrame, since=config.RECEIPTS_SINCE, as_of=config.AS_OF) -> DataFrame:
-    """Unapplied cash in four (possibly overlapping) blocks."""
-    cust = customer_rows(ledger)
-    invoiced = cust.filter(is_invoice_row()).select(*ACCOUNT).distinct()
-    advance = advance_only_accounts(ledger, as_of).select(*ACCOUNT)
-    voucher = F.col("voucher")
-    open_receipt = (cust.filter((F.col("type") == "Payment") & (voucher.startswith("BCR") | voucher.startswith("CCR"))
-                                & (F.col("settled") != F.col("amount")))
-                    .join(invoiced, ACCOUNT, "left_semi").withColumn("block", F.lit("OPEN_RECEIPT")))
-    recent = (cust.filter(voucher.startswith("BVP") & (F.col("amount") < 0)
-                          & (F.col("voucher_date") >= as_date(since))).withColumn("block", F.lit("RECENT_PAYMENT")))
-    advances = (cust.filter(F.col("type") == "Payment").join(advance, ACCOUNT, "left_semi")
-                .withColumn("block", F.lit("ADVANCE_ACCOUNT")))
-    journals = (external_journal_rows(ledger).filter((F.col("amount") < 0) & (F.col("settled") == 0))
-                .withColumn("block", F.lit("OPEN_JOURNAL")))
-    cols = ["record_id", "block", "company", "account", "amount",
-            (F.col("amount") - F.col("settled")).cast(DEC).alias("net")]
-    return union_all(*[b.select(*cols) for b in (open_receipt, recent, advances, journals)])
+def unbooked_receipts(ledger: DataFrame, since=config.RECEIPTS_SINCE) -> DataFrame:
+    """Unapplied cash in four (possibly overlapping) blocks: a row appears once for each block that it belongs to."""
+    accounts = account_profile(ledger).select(*ACCOUNT, (F.col("_invoice_rows") > 0).alias("invoiced"),
+                                              ((F.col("_invoice_rows") == 0) & (F.col("_reval_rows") == 0)).alias("advance_only"))
+    voucher, payment = F.col("voucher"), F.col("type") == "Payment"
+    receipt = payment & (voucher.startswith("BCR") | voucher.startswith("CCR")) & (F.col("settled") != F.col("amount"))
+    recent = voucher.startswith("BVP") & (F.col("amount") < 0) & (F.col("voucher_date") >= as_date(since))
+    journal = is_external_journal() & (F.col("amount") < 0) & (F.col("settled") == 0)
+    blocks = {"OPEN_RECEIPT": receipt & F.col("invoiced"), "RECENT_PAYMENT": recent,
+              "ADVANCE_ACCOUNT": payment & F.col("advance_only"), "OPEN_JOURNAL": journal}
+    rows = customer_rows(ledger).filter(payment | recent | journal).join(accounts, ACCOUNT, "left")
+    member = F.array_compact(F.array(*[F.when(belongs, F.lit(name)) for name, belongs in blocks.items()]))
+    return rows.select("record_id", F.explode(member).alias("block"), "company", "account", "amount",
+                       (F.col("amount") - F.col("settled")).cast(DEC).alias("net"))
 
 
 # --------------------------------------------------------------------------------------------
@@ -294,8 +302,8 @@ def receivables_view(ledger: DataFrame, invoices: DataFrame, shipments: DataFram
         F.col("i.voided").alias("issued_voided"), F.col("i.due").alias("issued_due"))
     dated = inv.join(issued, "invoice", "left").withColumn("due_on", F.coalesce("issued_due", "due"))
     rows = dated.select("*", *[v.alias(k) for k, v in aging.items()], *[v.alias(k) for k, v in status.items()])
-    rows = with_revaluation(rows, ledger)
-    rows = rows.join(credit_note_totals(ledger), ACCOUNT + ["voucher"], "left").withColumn(
+    rows = rows.join(voucher_totals(ledger), ACCOUNT + ["voucher"], "left").withColumn(
+        "revaluation", F.coalesce(F.col("revaluation"), F.lit(0)).cast(DEC)).withColumn(
         "credit_notes", F.when(~F.col("auto") & ~_contains(F.col("invoice"), "-CN-"),
                                F.coalesce(F.col("credit_notes"), F.lit(0)).cast(DEC)))
     # both sides carry the number as issued; cutting it to six digits would give different invoices one number

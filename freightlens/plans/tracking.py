@@ -162,8 +162,7 @@ def travel_time(tracker: DataFrame) -> DataFrame:
 
 def container_view(tracker: DataFrame, since=config.TRACKER_SINCE) -> DataFrame:
     """One row per (shipment, equipment item with a number) of in-scope shipments."""
-    rows = tracker_scope(tracker, since).select("shipment_id", "equipment_details").distinct()
-    items = rows.select("shipment_id", F.explode(parse_list(F.col("equipment_details"), EQUIPMENT)).alias("e"))
+    items = tracker_scope(tracker, since).select("shipment_id", F.explode(parse_list(F.col("equipment_details"), EQUIPMENT)).alias("e"))
     items = items.filter(present(F.col("e")["equipment_no"]))
     return items.groupBy("shipment_id", F.col("e")["equipment_no"].alias("equipment_no")).agg(
         F.min(F.col("e")["container_type"]).alias("container_type"), F.max(F.col("e")["weight"]).alias("weight"),
