@@ -105,3 +105,49 @@ def test_commission_counts_history_of_shipments_not_invoiced(spark):
                                            ((1, "2020-01-01", None), (2, "2020-06-01", "Invoiced"), (3, "2020-11-01", "Closed"))])
     assert by(sales.commission_shipments(shipments, "2025-01-01"), "shipment_id", "age", "lifecycle", "closed") == {
         2: (60, "MATURE 36+", False), 3: (60, "MATURE 36+", True)}
+
+
+def test_commitments_of_an_order_and_the_first_segment_that_ran_late(spark):
+    document = doc(loading_date="2025-02-15", arrival_date="2025-03-07", delivery_date="2025-03-12",
+                   date_templates=[{"name": "Cargo Ready Date Actual", "value": "2025-02-10"}])
+    line = dict(company_id=1, po_no="P", qty_ordered=dec("1"), requisition_approved=d("2025-01-01"), po_approved=d("2025-01-01"))
+    lines = table(spark, "po_lines", [dict(line, line_id=1, supplier_id="S1"), dict(line, line_id=2, supplier_id="S2")])
+    links = table(spark, "po_links", [dict(line_id=i, fo_id=9, company_id=1, quantity=dec("1")) for i in (1, 2)])
+    fos = table(spark, "freight_orders", [dict(fo_id=9, origin_country="CN", service="SEA_FCL", payload=document)])
+    supplier_days = spark.createDataFrame([("S1", 10), ("S2", 60)], "supplier_id string, days int")
+    country_days = spark.createDataFrame([("CN", 5)], "country string, days int")
+    transit_days = spark.createDataFrame([("SEA", 25)], "mode string, days int")
+    given = lines, links, fos, supplier_days, country_days, transit_days
+    # 40 days to make the goods, 5 to load and 5 to deliver them; promised are the supplier's and the country's days and 15 more
+    assert by(orders.health_check(*given), "line_id", "actual_lead_time", "committed_lead_time", "health") == {1: (50, 30, "Minor"), 2: (50, 80, "Healthy")}
+    assert by(orders.delay_reason(*given), "line_id", "supplier_score", "transit_score", "delay_reason") == {1: (-3.0, 1.0, "Supplier"), 2: (1.0, 1.0, None)}
+    assert by(orders.supplier_sla(lines, links, fos, supplier_days), "line_id", "reaction_days", "variance", "sla") == {
+        1: (40, 30, "Breached"), 2: (40, -20, "Within")}
+
+
+def test_links_of_shipments(spark):
+    tracker = table(spark, "tracker", [dict(shipment_id=1, job_no="J1", container_no="B1", service="SEA_FCL", house_no="H"),
+                                       dict(shipment_id=2, job_no="J2", container_no="B2", service="AIR_X", master_no="M"),
+                                       dict(shipment_id=3, job_no=None, container_no=None, service="SEA_FCL")])
+    attachments = spark.createDataFrame([("J1", "house_bill", "d1", True), ("J1", "house_bill", "d2", True), ("J1", "house_bill", "d3", False),
+                                         ("J2", "master_bill", "d4", None)], "job_no string, kind string, document_id string, shared boolean")
+    found = tracking.shipment_links(tracker, "s/", attachments, "f/")
+    assert by(found, "shipment_id", "share_link", "booking_no", "house_bill_link", "master_bill_link") == {
+        1: ("s/B1", "H", "f/d2", None), 2: ("s/J2", "M", None, None), 3: (None, None, None, None)}
+
+
+def test_each_profile_of_the_tracking_view_shows_its_own_columns(spark):
+    row = dict(shipment_id=1, job_no="J1", client_id=5, office="O", created=d("2025-06-01"), line_of_business="Freight", service="SEA_FCL",
+               operational_status="Open", carrier="C1", loading=d("2025-06-02"), arrival=d("2025-06-11"))
+    tracker = table(spark, "tracker", [row, dict(row, shipment_id=2, job_no="J2", operational_status="Cancelled", carrier="?")])
+    shipments = table(spark, "shipments", [dict(shipment_id=1, job_no="J1", client="Real Name", client_id=5, sales_user="Ann Example")])
+    carriers = table(spark, "carriers", [dict(carrier_id=1, code="C1", name="Line One")])
+    aliases = spark.createDataFrame([(5, "Demo Co")], "client_id long, alias string")
+
+    def view(profile):
+        return tracking.tracker_view(tracker, table(spark, "date_changes", []), shipments, profile, carriers=carriers, aliases=aliases)
+
+    client, app, demo = (view(p) for p in ("client", "app", "demo"))
+    assert by(client, "shipment_id", "carrier_name", "travel_days", "tracking_state") == {1: ("Line One", 10, "Loaded")}
+    assert by(app, "shipment_id", "carrier_name", "sales_user") == {1: ("Line One", "Ann Example"), 2: ("NA", None)}
+    assert by(demo, "shipment_id", "client") == {1: "Demo Co"} and "sales_user" not in demo.columns
