@@ -236,8 +236,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     points = _sets(source, size, "id long, point binary", lambda ids, sets: (ids, [point(s, groups_for(len(s))).tobytes() for s in sets]))
     near = connected_components(_by_bucket(meeting.join(points, "id"), "point", possible))
-    near = near.withColumnRenamed("vertex", "id").join(first, "id").withColumn("n", F.sum("size").over(Window.partitionBy("component")))
-    sets = _sets(source, size, "id long, shingles binary", lambda ids, sets: (ids, [pack(s) for s in sets]))
+    near = near.withColumnRenamed("vertex", "id").join(first, "id").withColumn("n", F.sum("size").over(Window.partitionBy("component"))).checkpoint()
+    # Only texts whose slot holds a set that may be linked are read again: at most SLOTS numbers are broadcast.
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    wanted = source.withColumn("slot", slot).join(F.broadcast(near.select(slot.alias("slot")).distinct()), "slot", "left_semi").select("id", "text")
+    sets = _sets(wanted, size, "id long, shingles binary", lambda ids, sets: (ids, [pack(s) for s in sets]))
     found = _by_bucket(tiled(near, "component", TILE_SHINGLES).join(sets, "id"), "shingles", verified)
     component = connected_components(found)
     found = summary.join(first.select("vertex", F.col("id").alias("vertex_id")), "vertex", "left").join(
