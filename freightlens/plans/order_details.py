@@ -23,6 +23,9 @@ MASTERS = {
     "country_days": "country string, days int",
 }
 
+#: What the look-up tables are joined on.
+LOOKUP_KEYS = ("carrier_code", "mode", "direction", "origin_port", "destination_port", "origin_country", "destination_country", "supplier_id", "company_id")
+
 
 def shipment_money(costs: DataFrame, fx: DataFrame, invoices: DataFrame | None, declarations: DataFrame, fx_date) -> DataFrame:
     """Charges, invoices and customs values, one row per ``doc_shipment_id``, so that wide rows meet them in one join."""
@@ -47,11 +50,14 @@ def with_order_details(rows: DataFrame, masters: dict[str, DataFrame] | None = N
     * slips against committed, planned and estimated dates;
     * booking, transit and customs colours under the ordering company's own rules, where ``sla_rules`` is given.
 
-    Every look-up has one row per key, so rows are never multiplied.
+    Every look-up has one row per key, so rows are never multiplied. The rows have well over a hundred columns, and each
+    join would copy every one of them. They pass the joins as one struct beside their keys instead, and are unfolded once.
     """
     given = masters or {}
     m = {name: given.get(name) if name in given else rows.sparkSession.createDataFrame([], schema) for name, schema in MASTERS.items()}
     before = rows.columns
+    replaced = [f"{name}_exception" for name in ms.EXCEPTIONS] if "sla_rules" in given else []
+    rows = rows.select(F.struct(*[c for c in before if c not in replaced]).alias("_row"), *LOOKUP_KEYS)
     carriers = m["carriers"].groupBy(F.col("code").alias("_carrier")).agg(F.min_by("name", "carrier_id").alias("carrier_name"))
     rows = rows.withColumn("_carrier", F.trim("carrier_code")).join(carriers, "_carrier", "left")
     rows, names = ms.with_geography(rows, m["ports"], m["countries"])
@@ -62,5 +68,7 @@ def with_order_details(rows: DataFrame, masters: dict[str, DataFrame] | None = N
     added = {**names, **o.health_columns(), **o.schedule_variance_columns()}
     if "sla_rules" in given:
         rows, limits = ms.company_limits(rows.withColumn("port", F.col("destination_port")), given["sla_rules"])
+        rows = rows.drop("port")
         added |= {f"{name}_exception": colour for name, (_, colour) in company_exceptions(as_of, limits).items()}
+    rows = rows.select("_row.*", *[c for c in rows.columns if c not in ("_row", *LOOKUP_KEYS)])
     return rows.select(*[c for c in before if c not in added], "carrier_name", *[v.alias(k) for k, v in added.items()])
