@@ -145,13 +145,13 @@ def links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
                 yield int(tree.order[a]), int(tree.order[b])
 
 
-def pack(shingles: np.ndarray) -> bytes:
-    """Shingles as bytes, the same byte of all beside each other: they are sorted, so their first bytes compress well."""
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, the same byte of all beside each other: sorted shingles share their first bytes, and small counts have only one that isn't 0."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def unpack(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def slots(shingles: np.ndarray) -> np.ndarray:
@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
         return keys, np.repeat(np.array([n for n, _ in sets], np.int64), [len(h) for h in heads])
 
     def possible(ids, points):
-        points = [np.frombuffer(p, np.int32) for p in points]
+        points = [unpack(p, np.int32) for p in points]
         yield from ((int(ids[a]), int(ids[b])) for a, b in possible_links(points, percent))
 
     def verified(ids, packed):
@@ -234,7 +234,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     keys = keys.withColumn("members", F.bit_xor(F.xxhash64("vertex")).over(bucket)).withColumn("n", F.count("*").over(bucket))
     meeting = tiled(keys.select("members", "n", "vertex").distinct().join(first, "vertex"), "members", TILE_POINTS)
 
-    points = _sets(source, size, "id long, point binary", lambda ids, sets: (ids, [point(s, groups_for(len(s))).tobytes() for s in sets]))
+    points = _sets(source, size, "id long, point binary", lambda ids, sets: (ids, [pack(point(s, groups_for(len(s)))) for s in sets]))
     near = connected_components(_by_bucket(meeting.join(points, "id"), "point", possible))
     near = near.withColumnRenamed("vertex", "id").join(first, "id").withColumn("n", F.sum("size").over(Window.partitionBy("component"))).checkpoint()
     # Only texts whose slot holds a set that may be linked are read again: at most SLOTS numbers are broadcast.
