Token counts (op6_token_counts): send pre-tokens straight to the merges

Symptom: Counting tokens took 551 CPU seconds a GB over 0.51 GB, nearly all of it in Python (JVM 11, Python 539, GC 1).
Evidence: A profile put over half the time into encoding words that are no vocabulary entries: each pre-token, already normalized and cut, was encoded as a text of its own and so normalized and cut once more.
Fix: Call the tokenizer's merges directly for pre-tokens and for the list of whole tokens; only special tokens and words beyond Latin go through the whole tokenizer. A dotted capital I with a further combining mark now counts as the tokenizer counts it; normalizing it twice lost a token.
Effect: at 0.6 GB of input CPU 805 -> 497 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 64 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7027 -> 3817 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 174 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 330 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,9 @@ Most words of a text are vocabulary entries. For a vocabulary of whole words
 it can be proved once, before any text is read, which strings the tokenizer
 turns into exactly one token when they stand alone (``whole_tokens``). A text is then
 cut into words, each word into the tokenizer's pre-tokens; those in the proven
-set count one, and only the others go through the tokenizer's merges. Each
+set count one, and only the others go through the tokenizer's merges. These are
+called directly: the words are normalized and cut already, and encoding each
+pre-token as a text of its own costs several times as much. Each
 distinct word is counted once per task.
 
 Words can be counted apart because no pre-token of the supported tokenizers
@@ -40,8 +42,17 @@ _ODD_NUMBER = re.compile("[\xb2\xb3\xb9\xbc-\xbe]")
 def whole_tokens(tokenizer, end_of_word: str = "</w>") -> frozenset[str]:
     """The strings that ``tokenizer`` encodes, when they stand alone, as one token."""
     words = [w[:-len(end_of_word)] for w in tokenizer.get_vocab() if w.endswith(end_of_word)]
-    words = [w for w in words if w.isascii() and w and PRE_TOKEN.fullmatch(w)]
-    return frozenset(w for w, e in zip(words, tokenizer.encode_batch(words, add_special_tokens=False)) if len(e.ids) == 1)
+    merge = tokenizer.model.tokenize
+    return frozenset(w for w in words if w.isascii() and w and PRE_TOKEN.fullmatch(w) and len(merge(w)) == 1)
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte of a text in the vocabulary."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    text = "".join(map(chr, range(0xD800)))
+    [(letters, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(text)
+    return dict(zip(text.encode(), letters))
 
 
 class TokenCounter:
@@ -52,28 +63,30 @@ class TokenCounter:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")  # (?!) is found nowhere
         self.whole = whole_tokens(self.tokenizer)
+        self.merge, self.letters = self.tokenizer.model.tokenize, byte_letters()
         self.memo = Memo(self.solve)
 
-    def merged(self, strings: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch(strings, add_special_tokens=False)]
+    def encoded(self, texts: list[str]) -> list[int]:
+        """Token counts by the whole tokenizer."""
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def merged(self, part: str) -> int:
+        """Token count of one pre-token."""
+        return len(self.merge(part.encode().decode("latin-1").translate(self.letters)))
 
     def solve(self, words: list[str]) -> list[int]:
-        counts, rest, owners = [0] * len(words), [], []
+        counts, rest = [0] * len(words), []
         for i, word in enumerate(words):
-            if not word.isascii() and (max(word) >= _LATIN_END or _ODD_NUMBER.search(word)) or any(s in word for s in self.special):
-                rest.append(word)
-                owners.append(i)
+            if not word.isascii() and (max(word) >= _LATIN_END or _ODD_NUMBER.search(word)) or self.special.search(word):
+                rest.append(i)
                 continue
             for part in PRE_TOKEN.findall(unicodedata.normalize("NFC", word).lower()):
-                if part in self.whole:
-                    counts[i] += 1
-                else:
-                    rest.append(part)
-                    owners.append(i)
-        for i, n in zip(owners, self.merged(rest)):
-            counts[i] += n
+                counts[i] += 1 if part in self.whole else self.merged(part)
+        for i, n in zip(rest, self.encoded([words[i] for i in rest])):
+            counts[i] = n
         return counts
 
     def count(self, texts: list[str | None]) -> list[int]:
@@ -83,7 +96,7 @@ class TokenCounter:
             words[i] = []
         known = self.memo.of(words)
         counts = [sum(map(known.__getitem__, w)) for w in words]
-        for i, n in zip(odd, self.merged([texts[i] for i in odd])):
+        for i, n in zip(odd, self.encoded([texts[i] for i in odd])):
             counts[i] = n
         return counts
 
