@@ -158,8 +158,18 @@ def slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(SLOTS)).astype(np.int64)
 
 
+def levels(totals: np.ndarray) -> np.ndarray:
+    """How far the count of each slot stands out: 0 where it is about as usual, then one more for each doubling.
+
+    The measure is how much usual counts vary, not their size. They vary less and less, for their size, as a corpus grows,
+    so the repeats that make a shingle common grow far more slowly than the corpus.
+    """
+    low, middle = np.percentile(totals, [16, 50])  # common shingles only raise counts, so the lower half shows the usual spread
+    return np.log2(1 + np.maximum(totals - middle, 0) / max(middle - low, 1)).astype(np.uint8)
+
+
 def commonness(docs: DataFrame, size: int) -> np.ndarray:
-    """For each slot, how often its shingles occur: 0 up to twice the mean of all slots, then one more for each doubling."""
+    """For each slot, how common its shingles are (``levels``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(SLOTS, np.int64)
         for batch in batches:
@@ -179,7 +189,7 @@ def commonness(docs: DataFrame, size: int) -> np.ndarray:
     schema = "piece int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).collect()
     totals = np.frombuffer(b"".join(bytes(r["counts"]) for r in sorted(rows)), np.int64) if rows else np.zeros(SLOTS)
-    return np.log2(np.maximum(totals / max(totals.mean(), 1), 1)).astype(np.uint8)
+    return levels(totals)
 
 
 def prefix(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
